@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 def drop_copies(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
     """One row per set of identical rows.
 
-    When the source guarantees that rows equal on ``key`` are equal in every
-    column, passing ``key`` shuffles on the key only (no wide-row hashing).
-    Spark's grouping treats NaN as equal to NaN, as required for copies.
+    Planned as a hash aggregation keyed on every column, partial per task, so
+    copies collapse before the shuffle and nothing is sorted.  ``key`` names
+    the columns that already identify a row when the source promises that
+    rows equal on them are copies; the result is the same, and callers may
+    project to the key plus the columns they need before deduplicating.
+    Spark's grouping treats NaN as equal to NaN, as copies require.
     """
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
+    return df.distinct()
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str],

@@ -30,8 +30,9 @@ def zip_income_means(income: DataFrame) -> DataFrame:
 def distinct_readings(readings: DataFrame) -> DataFrame:
     """Daily readings with re-sent copies removed.
 
-    Copies agree on the monitor key, so the dedupe shuffles on that key only;
-    the key spreads evenly even when one county holds many monitors.
+    Copies agree on every column.  The shuffle is keyed on whole rows,
+    which include the monitor and day, so it spreads evenly even when one
+    county holds many monitors.
     """
     return drop_copies(readings, AIR_MONITOR_KEY)
 
@@ -47,7 +48,8 @@ def county_annual_means(readings: DataFrame, parameter: str | None = None,
     """
     if parameter is not None:
         readings = readings.where(F.col("parameter_name") == F.lit(parameter))
-    return (distinct_readings(readings)
+    needed = readings.select(*AIR_MONITOR_KEY, "state_name", "parameter_name", value)
+    return (distinct_readings(needed)
             .withColumn("year", F.year("date_local"))
             .groupBy("state_name", "county_code", "year", "parameter_name")
             .agg(F.avg(value).alias("mean"), F.count(value).alias("readings")))
