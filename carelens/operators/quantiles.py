@@ -1,11 +1,12 @@
 """Exact and approximate quantile cuts, and tiers from cuts.
 
-Exact cuts avoid gathering all values in one task.  A first pass computes
-the count and approximate quantiles that bracket each wanted rank; a second
-pass counts the values below each bracket and the distinct values inside
-it.  Only the bracketed values reach the driver, a small share of the rows,
-and the walk over them gives the exact cut.  If a bracket misses its rank,
-the bracket is widened and the second pass repeated.
+Exact cuts never gather a group's values in one task or on the driver.  An
+approximate sketch (partial per task) brackets each wanted rank; one pass
+counts the values below and inside every bracket; while a bracket still
+holds more than ``MAX_BRACKET_VALUES`` values, a sketch over only the rows
+inside it narrows it further.  Finally the distinct values inside the
+brackets, with their counts, are brought back and walked to the exact cut.
+A bracket that misses its rank is opened on that side and searched again.
 """
 
 from __future__ import annotations
@@ -16,11 +17,125 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
+MAX_BRACKET_VALUES = 200_000
+MAX_ROUNDS = 8
 
 
-def _target_ranks(n: int, probs: Sequence[tuple[int, int]]) -> list[int]:
+def _rank(n: int, a: int, b: int) -> int:
     """Smallest rank k with k >= n * a / b, in exact integer arithmetic."""
-    return [max(1, -(-n * a // b)) for a, b in probs]
+    return max(1, -(-n * a // b))
+
+
+def _lookup(table: dict, default=None) -> Column:
+    """Per-group literal lookup: element_at(map(group -> value), g)."""
+    items = [(g, v) for g, v in table.items() if v is not None]
+    if not items:
+        return F.lit(default)
+    return F.element_at(F.create_map(*[x for g, v in items for x in (F.lit(g), F.lit(v))]),
+                        F.col("g"))
+
+
+def _bounds(lo, hi) -> Column:
+    v = F.col("v")
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (v >= lo)
+    if hi is not None:
+        cond = cond & (v <= hi)
+    return cond
+
+
+def grouped_exact_cuts(df: DataFrame, group: str | None, value: str,
+                       probs: Sequence[tuple[int, int]],
+                       accuracy: int = SKETCH_ACCURACY) -> tuple[dict, dict]:
+    """Per group, for each probability a/b, the smallest v with #(<= v) >= n_g * a / b.
+
+    Returns ({group: n}, {(group, i): cut}); nulls are ignored.  With
+    ``group`` None the whole table is one group (key None).
+    """
+    g = F.col(group) if group else F.lit(0)
+    vals = df.select(g.alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
+    eps = 3.0 / accuracy
+    margins = []
+    for a, b in probs:
+        margins += [max(0.0, a / b - eps), min(1.0, a / b + eps)]
+    first = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"),
+                                  F.percentile_approx("v", margins, accuracy).alias("q")).collect()
+    sizes = {r["g"]: r["n"] for r in first}
+    state = {}
+    for r in first:
+        for i, (a, b) in enumerate(probs):
+            state[(r["g"], i)] = {"k": _rank(r["n"], a, b), "lo": r["q"][2 * i],
+                                  "hi": r["q"][2 * i + 1]}
+    for _ in range(MAX_ROUNDS):
+        _count_brackets(vals, state, len(probs))
+        wide = {key: s for key, s in state.items()
+                if s["below"] < s["k"] <= s["below"] + s["inside"]
+                and s["inside"] > MAX_BRACKET_VALUES}
+        missed = {key: s for key, s in state.items()
+                  if not s["below"] < s["k"] <= s["below"] + s["inside"]}
+        for s in missed.values():
+            if s["k"] <= s["below"]:
+                s["lo"] = None
+            else:
+                s["hi"] = None
+        if not wide and not missed:
+            break
+        if wide:
+            _narrow(vals, wide, accuracy)
+    cuts = _walk(vals, state, len(probs))
+    keyed = {(None if group is None else gk, i): c for (gk, i), c in cuts.items()}
+    return ({None if group is None else k: n for k, n in sizes.items()}, keyed)
+
+
+def _count_brackets(vals: DataFrame, state: dict, m: int) -> None:
+    aggs = []
+    for i in range(m):
+        lo = _lookup({gk: s["lo"] for (gk, j), s in state.items() if j == i})
+        hi = _lookup({gk: s["hi"] for (gk, j), s in state.items() if j == i})
+        has_lo = {gk for (gk, j), s in state.items() if j == i and s["lo"] is not None}
+        has_hi = {gk for (gk, j), s in state.items() if j == i and s["hi"] is not None}
+        lo_ok = F.col("g").isin(list(has_lo)) if has_lo else F.lit(False)
+        hi_ok = F.col("g").isin(list(has_hi)) if has_hi else F.lit(False)
+        below = lo_ok & (F.col("v") < lo)
+        inside = (~lo_ok | (F.col("v") >= lo)) & (~hi_ok | (F.col("v") <= hi))
+        aggs += [F.count_if(below).alias(f"b{i}"), F.count_if(inside).alias(f"i{i}")]
+    for r in vals.groupBy("g").agg(*aggs).collect():
+        for i in range(m):
+            s = state[(r["g"], i)]
+            s["below"], s["inside"] = r[f"b{i}"], r[f"i{i}"]
+
+
+def _narrow(vals: DataFrame, wide: dict, accuracy: int) -> None:
+    """Replace each too-wide bracket by one from a sketch of its own rows."""
+    eps = 3.0 / accuracy
+    for (gk, i), s in wide.items():
+        p = (s["k"] - s["below"]) / s["inside"]
+        rows = vals.where((F.col("g") == F.lit(gk)) & _bounds(s["lo"], s["hi"]))
+        q = rows.agg(F.percentile_approx("v", [max(0.0, p - eps), min(1.0, p + eps)],
+                                         accuracy)).first()[0]
+        s["lo"], s["hi"] = q[0], q[1]
+
+
+def _walk(vals: DataFrame, state: dict, m: int) -> dict:
+    """Bring back the distinct values inside each bracket and walk to the cut."""
+    cuts = {}
+    for i in range(m):
+        keys = {gk: s for (gk, j), s in state.items() if j == i}
+        if not keys:
+            continue
+        cond = F.lit(False)
+        for gk, s in keys.items():
+            cond = cond | ((F.col("g") == F.lit(gk)) & _bounds(s["lo"], s["hi"]))
+        seen = {gk: s["below"] for gk, s in keys.items()}
+        for r in vals.where(cond).groupBy("g", "v").count().orderBy("g", "v").toLocalIterator():
+            gk = r["g"]
+            if (gk, i) in cuts:
+                continue
+            seen[gk] += r["count"]
+            if seen[gk] >= keys[gk]["k"]:
+                cuts[(gk, i)] = r["v"]
+    return cuts
 
 
 def exact_cuts(df: DataFrame, column: str, probs: Sequence[tuple[int, int]]) -> tuple[int, list]:
@@ -28,46 +143,9 @@ def exact_cuts(df: DataFrame, column: str, probs: Sequence[tuple[int, int]]) ->
 
     Returns (n, cuts); nulls are ignored; cuts are None when n is 0.
     """
-    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
-    eps = 1.0 / SKETCH_ACCURACY
-    margins = []
-    for a, b in probs:
-        p = a / b
-        margins += [max(0.0, p - 3 * eps), min(1.0, p + 3 * eps)]
-    row = values.agg(F.count(F.lit(1)).alias("n"),
-                     F.percentile_approx("v", margins, SKETCH_ACCURACY).alias("q")).first()
-    n = row["n"]
-    if n == 0:
-        return 0, [None] * len(probs)
-    ranks = _target_ranks(n, probs)
-    brackets = [(row["q"][2 * i], row["q"][2 * i + 1]) for i in range(len(probs))]
-    cuts: list = []
-    for k, (lo, hi) in zip(ranks, brackets):
-        cut = _cut_in_bracket(values, k, lo, hi)
-        if cut is None:
-            cut = _cut_in_bracket(values, k, None, None)
-        cuts.append(cut)
-    return n, cuts
-
-
-def _cut_in_bracket(values: DataFrame, k: int, lo, hi):
-    v = F.col("v")
-    inside = F.lit(True)
-    if lo is not None:
-        inside = inside & (v >= F.lit(lo))
-    if hi is not None:
-        inside = inside & (v <= F.lit(hi))
-    below = 0
-    if lo is not None:
-        below = values.agg(F.count_if(v < F.lit(lo))).first()[0]
-    if below >= k:
-        return None
-    seen = below
-    for r in values.where(inside).groupBy("v").count().orderBy("v").toLocalIterator():
-        seen += r["count"]
-        if seen >= k:
-            return r["v"]
-    return None
+    sizes, cuts = grouped_exact_cuts(df, None, column, probs)
+    n = sizes.get(None, 0)
+    return n, [cuts.get((None, i)) for i in range(len(probs))]
 
 
 def approx_cuts(df: DataFrame, column: str, probs: Sequence[float],

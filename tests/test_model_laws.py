@@ -59,3 +59,18 @@ def test_saved_model_scores_are_probabilities(spark, small):
         probs = [r.p_low, r.p_medium, r.p_high]
         assert math.isclose(sum(probs), 1.0, rel_tol=1e-9)
         assert r.predicted_tier == max(range(3), key=lambda i: (probs[i], -i))
+
+
+def test_outlier_thresholds_are_exact(spark, small):
+    rows = segment_jobs.provider_outlier_flags(spark, small).collect()
+    by_cluster = {}
+    for r in rows:
+        by_cluster.setdefault(r.cluster, []).append(r)
+    for cluster, members in by_cluster.items():
+        d = sorted(r.distance for r in members)
+        k = max(1, -(-len(d) * 99 // 100))
+        assert all(r.threshold == d[k - 1] for r in members)
+        flagged = sum(r.flagged for r in members)
+        assert flagged <= len(d) // 100
+        if len(d) == 1:
+            assert flagged == 0

@@ -62,3 +62,13 @@ def test_grouped_exact_cut(spark):
     for g in range(3):
         assert got[g] == _brute([v for gg, v in rows if gg == g], 99, 100)
     assert F is not None
+
+
+def test_narrowing_rounds_reach_the_exact_cut(spark, monkeypatch):
+    from carelens.operators import quantiles
+    monkeypatch.setattr(quantiles, "MAX_BRACKET_VALUES", 5)
+    rng = random.Random(11)
+    values = [float(rng.randint(0, 5000)) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "s double")
+    _, cuts = quantiles.exact_cuts(df, "s", TERTILES)
+    assert cuts == [_brute(values, 1, 3), _brute(values, 2, 3)]
