@@ -68,7 +68,9 @@ def spread_to_zips(county_means: DataFrame, crosswalk: DataFrame,
 
     Matches on exact state name and county_code = county_fips mod 1000.
     Columns: zip5, year, state_name, county_fips, parameter_name, ``value``.
-    Both sides are bounded by the number of counties and ZIPs.
+    The broadcast side is bounded by construction: crosswalk ZIPs are unique
+    and only those with a five-digit zip5 are kept, so it holds at most
+    100,000 rows of three short columns whatever the data volume.
     """
     zips = crosswalk_counties(crosswalk).where(F.col("zip5").isNotNull())
     means = county_means.where(F.col(value).isNotNull())

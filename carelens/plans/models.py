@@ -21,14 +21,12 @@ def save_model(model, path: str) -> None:
 
 def load_saved(loader: Callable, path: str):
     """The saved model at ``path``, or None when nothing has been saved there."""
+    spark = SparkSession.getActiveSession()
     try:
-        return loader(path)
-    except (AnalysisException, Exception) as err:  # missing path surfaces as a JVM error
-        text = str(err)
-        if "does not exist" in text or "Path does not exist" in text or "FileNotFound" in text \
-                or "not found" in text.lower():
-            return None
-        raise
+        spark.read.text(path.rstrip("/") + "/metadata").limit(1).collect()
+    except AnalysisException:
+        return None
+    return loader(path)
 
 
 def save_names(spark: SparkSession, path: str, names: list[str]) -> None:

@@ -55,9 +55,9 @@ def land_income(rows: DataFrame, target: str, quarantine: str) -> DataFrame:
 def land_crosswalk(rows: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Land the crosswalk with text ZIP keys and integer state and county codes."""
     total, distinct = rows.agg(F.count(F.lit(1)), F.count_distinct("zip")).first()
-    nulls = rows.where(F.col("zip").isNull()).limit(1).count()
-    if total != distinct + nulls or nulls:
-        raise ValueError("zip_crosswalk: zip values repeat or are missing")
+    if total != distinct:
+        raise ValueError("zip_crosswalk: zip is missing or repeated in "
+                         f"{total - distinct} rows")
     valid = F.col("county_fips").isNotNull()
     _quarantine(rows, valid, F.lit("no county"), quarantine)
     landed = rows.where(valid).select(

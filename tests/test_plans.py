@@ -24,3 +24,16 @@ def test_readings_scanned_once_with_pushed_filter(spark, data_root):
     assert plan.count("co_daily.parquet") == 1
     assert "EqualTo(parameter_name,Carbon monoxide)" in plan
     assert "SortAggregate" not in plan
+
+
+def test_scatter_sample_limits_each_cluster_before_the_shuffle(spark, data_root):
+    from carelens.plans import segment_jobs
+    data_dir = os.path.join(data_root, "sf0.001")
+    plan = _plan(segment_jobs.cluster_scatter_sample(spark, data_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_current_versions_keep_one_shuffle(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    plan = _plan(provider_jobs.load_panel(spark, data_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
