@@ -280,3 +280,30 @@ SELECT year, count(*) AS rows,
        CASE WHEN count(*) >= 2 AND var_pop(co_mean) > 0 AND var_pop(avg_hcc_risk_score) > 0
             THEN corr(co_mean, avg_hcc_risk_score) END AS correlation
 FROM panel_air WHERE avg_hcc_risk_score IS NOT NULL GROUP BY year"""
+
+
+def county_air_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers, mean risk score and CO mean per county and year of the CO-enriched panel.
+
+    The county comes from the ZIP's crosswalk row (state name and FIPS code).
+    The county-level view of the enriched panel: where monitored air and
+    provider risk can be compared side by side.
+    """
+    co = read_table(spark, data_dir, "co_daily")
+    crosswalk = read_table(spark, data_dir, "zip_crosswalk")
+    zip_co = co_zip_means(co, crosswalk)
+    enriched = join_dimension(load_panel(spark, data_dir),
+                              zip_co.select("zip5", "year", "state_name", "county_fips", "co_mean"),
+                              ["zip5", "year"])
+    return (enriched.groupBy("state_name", "county_fips", "year")
+            .agg(F.count(F.lit(1)).alias("provider_years"),
+                 F.avg("avg_hcc_risk_score").alias("mean_risk"),
+                 F.avg("total_submitted_charges").alias("mean_charges"),
+                 F.max("co_mean").alias("co_mean")))
+
+
+COUNTY_AIR_PANEL_SUMMARY_SQL = WITH_PANEL_AIR.replace(
+    "SELECT p.*, c.co_mean FROM panel p", "SELECT p.*, c.state_name, c.county_fips, c.co_mean FROM panel p") + """
+SELECT state_name, county_fips, year, count(*) AS provider_years, avg(avg_hcc_risk_score) AS mean_risk,
+       avg(total_submitted_charges) AS mean_charges, max(co_mean) AS co_mean
+FROM panel_air GROUP BY state_name, county_fips, year"""

@@ -257,3 +257,35 @@ FROM panel p JOIN panel q ON q.npi = p.npi AND q.year = p.year - 1"""
 DISTINCT_PROVIDERS_EXACT_SQL = f"""WITH {CURRENT_CTE}
 SELECT state, year, count(*) AS rows, count(DISTINCT npi) AS providers
 FROM current_py WHERE country = 'US' AND mpi = 'Y' GROUP BY state, year"""
+
+
+def provider_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of mean charges and mean risk score per provider type.
+
+    The panel is first reduced to one row per (type, year) by a partial
+    aggregation; the lag then runs over at most a handful of years per type.
+    Rows appear for a type's years that follow a year it was present in.
+    """
+    per_year = (load_panel(spark, data_dir).groupBy("provider_type", "year")
+                .agg(F.count(F.lit(1)).alias("providers"),
+                     F.avg("total_submitted_charges").alias("mean_charges"),
+                     F.avg(SCORE).alias("mean_risk")))
+    w = Window.partitionBy("provider_type").orderBy("year")
+    lagged = per_year.select("*", F.lag("year").over(w).alias("prev_year"),
+                             F.lag("mean_charges").over(w).alias("prev_charges"),
+                             F.lag("mean_risk").over(w).alias("prev_risk"))
+    return (lagged.where(F.col("prev_year") == F.col("year") - 1)
+            .select("provider_type", "year", "providers",
+                    F.when(F.col("prev_charges") != 0,
+                           F.col("mean_charges") / F.col("prev_charges")).alias("charges_ratio"),
+                    (F.col("mean_risk") - F.col("prev_risk")).alias("risk_change")))
+
+
+PROVIDER_TYPE_DRIFT_SQL = WITH_PANEL + f""",
+t AS (SELECT provider_type, year, count(*) AS providers,
+             avg(total_submitted_charges) AS mean_charges, avg({SCORE}) AS mean_risk
+      FROM panel GROUP BY provider_type, year)
+SELECT a.provider_type, a.year, a.providers,
+       CASE WHEN b.mean_charges <> 0 THEN a.mean_charges / b.mean_charges END AS charges_ratio,
+       a.mean_risk - b.mean_risk AS risk_change
+FROM t a JOIN t b ON b.provider_type IS NOT DISTINCT FROM a.provider_type AND b.year = a.year - 1"""
