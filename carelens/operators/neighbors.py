@@ -32,7 +32,7 @@ def _morton(qs: Sequence[Column]) -> Column:
 
 
 def approximate_neighbors(df: DataFrame, group: str, key: str, coords: Sequence[str],
-                          k: int = 5, curves: int = 6, window: int = 12,
+                          k: int = 5, curves: int = 4, window: int = 10,
                           bucket_rows: int = 5_000, seed: int = 7) -> DataFrame:
     """(group, key, rank, neighbor_key, distance) for up to ``k`` neighbours per row.
 
