@@ -57,6 +57,11 @@ def read_provider_delivery(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*cols)
 
 
+def read_provider_deliveries(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Several yearly provider files, each read with its own layout, stacked by name."""
+    return union_all([read_provider_delivery(spark, p) for p in paths])
+
+
 def read_income_file(spark: SparkSession, path: str) -> DataFrame:
     """One yearly income file; the year comes from the file name."""
     year = year_of_file(path, INCOME_FILE)

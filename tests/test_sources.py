@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from carelens.sources.csv import read_provider_delivery
+from carelens.sources.csv import read_provider_deliveries, read_provider_delivery
 from carelens.sources.files import list_files
 from carelens.sources.schemas import provider_delivery_fields
 
@@ -15,6 +15,7 @@ def _write_csv(path, header, rows):
 
 
 def _row(fields, npi, zip_text):
+    # a made-up provider row for the tests: only a few fields are filled
     values = {n: None for n, _ in fields}
     values.update(npi=npi, year=None, zip=zip_text, country="US", mpi="Y",
                   total_submitted_charges=12.5)
@@ -56,3 +57,15 @@ def test_list_files_recurses_and_reports_sizes(spark, tmp_path):
     (tmp_path / "y.csv").write_text("1")
     got = {os.path.basename(r.path): r.length for r in list_files(spark, str(tmp_path)).collect()}
     assert got == {"x.csv": 5, "y.csv": 1}
+
+
+def test_deliveries_of_two_layouts_stack(spark, tmp_path):
+    paths = []
+    for year in (2013, 2014):
+        fields = provider_delivery_fields(year)
+        path = str(tmp_path / f"provider_{year}.csv")
+        _write_csv(path, [n for n, _ in fields], [_row(fields, 1000000000 + year, "2115")])
+        paths.append(path)
+    rows = sorted((r.year, r.zip, r.source_file) for r in
+                  read_provider_deliveries(spark, paths).collect())
+    assert rows == [(2013, "2115", "provider_2013.csv"), (2014, "2115", "provider_2014.csv")]
