@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.operators.enrich import (CARBON_MONOXIDE, county_annual_means,
                                        distinct_readings, spread_to_zips, zip_income_means)
-from carelens.operators.joins import join_dimension
-from carelens.operators.provider import current_provider_years, in_cohort
+from carelens.operators.joins import join_dimension, materialize
+from carelens.functions.keys import zip5_of_text
+from carelens.operators.provider import in_cohort
 from carelens.operators.stats import pearson
 from carelens.plans.provider_jobs import load_panel
 from carelens.plans.sqlparts import (COUNTY_MEANS_CTE, CO_ZIP_CTE, WITH_PANEL,
                                      WITH_PANEL_AIR, zip5_of_int_sql)
 from carelens.session import workspace
-from carelens.sources.schemas import STUDY_YEARS
+from carelens.sources.schemas import AIR_MONITOR_KEY, STUDY_YEARS
 from carelens.sources.tables import read_table
 from carelens.store import write_and_read
 
@@ -142,8 +143,13 @@ ORDER BY count DESC, parameter_name ASC NULLS LAST LIMIT 100"""
 
 
 def co_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after the reading date CO rows arrive, per year."""
-    readings = distinct_readings(read_table(spark, data_dir, "co_daily"))
+    """How many days after the reading date CO rows arrive, per year.
+
+    Copies agree on every column, so distinct (monitor key, arrival) pairs
+    are the distinct readings; only those columns are shuffled.
+    """
+    raw = read_table(spark, data_dir, "co_daily")
+    readings = distinct_readings(raw.select(*AIR_MONITOR_KEY, "loaded_at"))
     delay = F.datediff(F.to_date("loaded_at"), F.col("date_local"))
     return (readings.select(F.year("date_local").alias("year"), delay.alias("delay_days"))
             .groupBy("year")
@@ -167,17 +173,20 @@ def _study_year_grid(spark: SparkSession) -> DataFrame:
 
 
 def co_monitor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per study year: counties measured, ZIPs reached, panel rows kept with CO."""
+    """Per study year: counties measured, ZIPs reached, panel rows kept with CO.
+
+    The readings are scanned once: the CO county means are checkpointed
+    (one row per county and year) and every count derives from them.
+    """
     co = read_table(spark, data_dir, "co_daily")
     crosswalk = read_table(spark, data_dir, "zip_crosswalk")
-    county = (co_county_means(co)
-              .where((F.col("parameter_name") == CARBON_MONOXIDE) & F.col("co_mean").isNotNull())
-              .groupBy("year")
-              .agg(F.count_distinct("state_name", "county_code").alias("counties")))
-    zips = co_zip_means(co, crosswalk).groupBy("year").agg(F.count(F.lit(1)).alias("zips"))
-    panel = load_panel(spark, data_dir)
-    zip_co = co_zip_means(co, crosswalk).select("zip5", "year", F.lit(True).alias("has_air"))
-    flagged = join_dimension(panel.select("zip5", "year"), zip_co, ["zip5", "year"], "left")
+    means, _ = materialize(county_annual_means(co, CARBON_MONOXIDE).where(F.col("mean").isNotNull()))
+    county = means.groupBy("year").agg(
+        F.count_distinct("state_name", "county_code").alias("counties"))
+    zip_co, _ = materialize(spread_to_zips(means, crosswalk, "mean").select("zip5", "year"))
+    zips = zip_co.groupBy("year").agg(F.count(F.lit(1)).alias("zips"))
+    flagged = load_panel(spark, data_dir).select("zip5", "year").join(
+        F.broadcast(zip_co.withColumn("has_air", F.lit(True))), ["zip5", "year"], "left")
     rows = flagged.groupBy("year").agg(F.count(F.lit(1)).alias("panel_rows"),
                                        F.count("has_air").alias("air_rows"))
     out = (_study_year_grid(spark).join(county, "year", "left").join(zips, "year", "left")
@@ -209,14 +218,24 @@ STAGES = ["raw", "current", "cohort", "zip", "income", "air"]
 def enrichment_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider-year rows surviving each filter and join, per study year.
 
-    The current rows are flagged in one pass (cohort, usable ZIP, income
-    match, CO match, using left joins on keys that are unique on the
-    dimension side), so all stages are counted by a single aggregation.
+    One scan of the deliveries: a window over (npi, year) both counts a
+    key's delivered rows and picks its newest version, so raw and current
+    counts come from the same shuffle.  The current rows are then flagged
+    (cohort, usable ZIP, income match, CO match) with left joins on keys
+    that are unique on the dimension side, and one aggregation counts every
+    stage.
     """
-    providers = read_table(spark, data_dir, "provider_years")
-    raw = providers.groupBy("year").agg(F.count(F.lit(1)).alias("raw"))
-    current = current_provider_years(providers).select(
-        "year", "zip5", in_cohort().alias("in_cohort"))
+    providers = read_table(spark, data_dir, "provider_years").select(
+        "npi", "year", "loaded_at", "source_file", "zip", "country", "mpi")
+    key = Window.partitionBy("npi", "year")
+    newest = key.orderBy(F.col("loaded_at").desc_nulls_last(),
+                         F.col("source_file").desc_nulls_last())
+    current = (providers
+               .select("year", "zip", in_cohort().alias("in_cohort"),
+                       F.count(F.lit(1)).over(key).alias("delivered"),
+                       F.row_number().over(newest).alias("version"))
+               .where(F.col("version") == 1)
+               .withColumn("zip5", zip5_of_text("zip")))
     income = (zip_income_means(read_table(spark, data_dir, "zip_income"))
               .select("zip5", "year", F.lit(True).alias("has_income")))
     zip_co = (co_zip_means(read_table(spark, data_dir, "co_daily"),
@@ -228,10 +247,11 @@ def enrichment_row_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = cohort & F.col("zip5").isNotNull()
     matched = usable & F.col("has_income").isNotNull()
     counts = flagged.groupBy("year").agg(
+        F.sum("delivered").alias("raw"),
         F.count(F.lit(1)).alias("current"), F.count_if(cohort).alias("cohort"),
         F.count_if(usable).alias("zip"), F.count_if(matched).alias("income"),
         F.count_if(matched & F.col("has_air").isNotNull()).alias("air"))
-    wide = _study_year_grid(spark).join(raw, "year", "left").join(counts, "year", "left")
+    wide = _study_year_grid(spark).join(counts, "year", "left")
     stack = "stack(6, " + ", ".join(f"'{s}', `{s}`" for s in STAGES) + ") AS (stage, rows)"
     return (wide.select("year", F.expr(stack))
             .select("year", "stage", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))

@@ -229,15 +229,18 @@ def compare_air_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_next_year_tier(spark: SparkSession, data_dir: str, test_year: int = 2015) -> DataFrame:
     """Predict next year's risk tier from this year's record.
 
-    Pairs are a provider's year y with its scored year y + 1 (an equi-join
-    on npi and year, never a range join).  Training pairs have y before
+    Pairs are a provider's year y with its scored year y + 1, found by a
+    window over each provider's few years (one shuffle, no self-join).  Training pairs have y before
     ``test_year``; test pairs have y = ``test_year``.  The label cuts come
     from training labels; this year's score is a feature.
     """
     panel = panel_for_passes(spark, data_dir)
-    nxt = (panel.where(F.col(SCORE).isNotNull())
-           .select("npi", (F.col("year") - 1).alias("year"), F.col(SCORE).alias("next_score")))
-    pairs = panel.join(nxt, ["npi", "year"], "inner").where(F.col("year") <= test_year)
+    w = Window.partitionBy("npi").orderBy("year")
+    pairs = (panel.withColumn("next_year", F.lead("year").over(w))
+             .withColumn("next_score", F.lead(SCORE).over(w))
+             .where((F.col("next_year") == F.col("year") + 1) & F.col("next_score").isNotNull()
+                    & (F.col("year") <= test_year))
+             .drop("next_year"))
     sparse = set(prof.sparse_column_names(panel))
     kept = pairs.drop(*sparse)
     numeric = [c for c in numeric_feature_columns(kept) if c != "next_score"] + ["this_score"]
