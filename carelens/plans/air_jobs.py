@@ -11,7 +11,7 @@ from carelens.operators.joins import join_dimension, materialize
 from carelens.functions.keys import zip5_of_text
 from carelens.operators.provider import in_cohort
 from carelens.operators.stats import pearson
-from carelens.plans.provider_jobs import load_panel
+from carelens.plans.panel_store import load_panel
 from carelens.plans.sqlparts import (COUNTY_MEANS_CTE, CO_ZIP_CTE, WITH_PANEL,
                                      WITH_PANEL_AIR, zip5_of_int_sql)
 from carelens.session import workspace

@@ -13,7 +13,7 @@ from carelens.operators.features import (CATEGORICAL, fit_encoder, flatten_slots
 from carelens.operators.sampling import keyed_sample as sample_rows, keyed_split
 from carelens.plans.models import model_path, save_model
 from carelens.plans.profile_jobs import panel_for_passes
-from carelens.plans.provider_jobs import load_panel
+from carelens.plans.panel_store import load_panel
 from carelens.plans.sqlparts import WITH_PANEL
 from carelens.session import workspace
 from carelens.store import write_and_read

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelens.operators import profile as prof
 from carelens.operators.provider import current_provider_years, in_cohort
 from carelens.operators.quantiles import approx_cuts, exact_cuts, tier_of
-from carelens.plans.provider_jobs import load_panel
+from carelens.plans.panel_store import load_panel
 from carelens.plans.sqlparts import CURRENT_CTE, WITH_PANEL
 from carelens.sources.schemas import panel_measure_names, PROVIDER_MEASURES, PROVIDER_STD_PAYMENTS
 from carelens.sources.tables import read_table
@@ -20,8 +20,8 @@ TIER_NAMES = ["Low", "Medium", "High"]
 
 
 def panel_for_passes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel checkpointed to the shared folder, for jobs that read it repeatedly."""
-    return load_panel(spark, data_dir).checkpoint(eager=True)
+    """The written panel, for jobs that read it several times (no lineage to the raw tables)."""
+    return load_panel(spark, data_dir)
 
 
 # Panel columns with their types, for the reference statements below.

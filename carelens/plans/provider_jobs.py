@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from carelens.functions.keys import zip_form
 from carelens.operators.enrich import zip_income_means
 from carelens.operators.joins import join_dimension
-from carelens.operators.provider import (current_provider_years, in_cohort,
-                                         provider_panel as build_panel)
+from carelens.operators.provider import current_provider_years, in_cohort
 from carelens.plans.sqlparts import (CURRENT_CTE, INCOME_CTE, WITH_PANEL, zip5_of_int_sql,
                                      zip5_sql)
+from carelens.plans.panel_store import write_panel
 from carelens.session import workspace
 from carelens.sources.tables import read_table
 from carelens.store import write_and_read
@@ -25,12 +25,6 @@ CURRENT_COLUMNS = ["npi", "year", "source_file", "loaded_at", "total_submitted_c
                    "medical_payment_amount", "avg_hcc_risk_score", "zip5"]
 
 
-def load_panel(spark: SparkSession, data_dir: str, observe: dict | None = None) -> DataFrame:
-    """The provider-year panel built from the raw tables (not written)."""
-    return build_panel(read_table(spark, data_dir, "provider_years"),
-                       read_table(spark, data_dir, "zip_income"), observe)
-
-
 def provider_year_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all deliveries into one row per provider and year, newest winning.
 
@@ -50,13 +44,13 @@ PROVIDER_YEAR_CURRENT_SQL = f"WITH {CURRENT_CTE}\nSELECT {', '.join(CURRENT_COLU
 def provider_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the cohort's provider-year panel with ZIP mean income.
 
-    Row counts after each filter and join are collected while the panel is
-    written (no extra passes), logged, and written beside the panel.
+    The panel is written partitioned by year, with a signature of its inputs
+    so later jobs reuse it.  Row counts after each filter and join are
+    collected while it is written (no extra passes), logged, and written
+    beside it.
     """
     stages: dict = {}
-    panel = load_panel(spark, data_dir, observe=stages)
-    path = workspace(spark, data_dir, "provider_panel")
-    result = write_and_read(panel, path, ["year"])
+    result = write_panel(spark, data_dir, observe=stages)
     counts = [(name, int(obs.get.get("rows", 0))) for name, obs in stages.items()]
     log.info("provider panel rows by stage: %s", counts)
     (spark.createDataFrame(counts, "stage string, rows bigint").coalesce(1)

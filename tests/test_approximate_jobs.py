@@ -7,7 +7,7 @@ import pytest
 
 from carelens.operators import kmeans as km
 from carelens.plans import neighbor_jobs, profile_jobs, segment_jobs
-from carelens.plans.provider_jobs import load_panel
+from carelens.plans.panel_store import load_panel
 from oracle import duck
 
 

@@ -2,7 +2,7 @@
 
 import os
 
-from carelens.plans import air_jobs, provider_jobs
+from carelens.plans import air_jobs, panel_store
 
 
 def _plan(df) -> str:
@@ -11,8 +11,8 @@ def _plan(df) -> str:
 
 def test_panel_plans_stay_in_the_jvm(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    for df in (provider_jobs.load_panel(spark, data_dir),
-               air_jobs.load_panel_air(spark, data_dir)):
+    for df in (panel_store.build_panel(spark, data_dir),
+               air_jobs.load_panel_air(spark, data_dir, panel_store.build_panel(spark, data_dir))):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
@@ -35,5 +35,35 @@ def test_scatter_sample_limits_each_cluster_before_the_shuffle(spark, data_root)
 
 def test_current_versions_keep_one_shuffle(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    plan = _plan(provider_jobs.load_panel(spark, data_dir))
+    plan = _plan(panel_store.build_panel(spark, data_dir))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_row_loss_scans_deliveries_once(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    plan = _plan(air_jobs.enrichment_row_loss(spark, data_dir))
+    assert plan.count("provider_years.parquet") == 1
+
+
+def test_stored_panel_is_reused_and_refreshed(spark, data_root, tmp_path):
+    import shutil
+    src = os.path.join(data_root, "sf0.001")
+    data_dir = str(tmp_path / "in")
+    os.makedirs(data_dir)
+    for name in ("provider_years", "zip_income"):
+        shutil.copy(os.path.join(src, f"{name}.parquet"), data_dir)
+    first = panel_store.load_panel(spark, data_dir)
+    assert "provider_years.parquet" not in _plan(first)
+    rows = first.count()
+    again = panel_store.load_panel(spark, data_dir)
+    assert "provider_years.parquet" not in _plan(again)
+    assert again.count() == rows > 0
+    # a re-delivered input (new modification time) makes the next job rebuild
+    path = os.path.join(data_dir, "provider_years.parquet")
+    os.utime(path, (1, 1))
+    assert panel_store.input_signature(spark, data_dir) != \
+        spark.read.text(panel_store._paths(spark, data_dir)[1]).first().value
+    rebuilt = panel_store.load_panel(spark, data_dir)
+    assert rebuilt.count() == rows
+    assert spark.read.text(panel_store._paths(spark, data_dir)[1]).first().value == \
+        panel_store.input_signature(spark, data_dir)
