@@ -118,7 +118,12 @@ def _narrow(vals: DataFrame, wide: dict, accuracy: int) -> None:
 
 
 def _walk(vals: DataFrame, state: dict, m: int) -> dict:
-    """Bring back the distinct values inside each bracket and walk to the cut."""
+    """Bring back the distinct values inside each bracket and walk to the cut.
+
+    After the narrowing rounds every bracket holds at most
+    MAX_BRACKET_VALUES rows (unless MAX_ROUNDS ran out first), so the
+    result brought back is bounded.
+    """
     cuts = {}
     for i in range(m):
         keys = {gk: s for (gk, j), s in state.items() if j == i}
@@ -128,7 +133,8 @@ def _walk(vals: DataFrame, state: dict, m: int) -> dict:
         for gk, s in keys.items():
             cond = cond | ((F.col("g") == F.lit(gk)) & _bounds(s["lo"], s["hi"]))
         seen = {gk: s["below"] for gk, s in keys.items()}
-        for r in vals.where(cond).groupBy("g", "v").count().orderBy("g", "v").toLocalIterator():
+        inside = vals.where(cond).groupBy("g", "v").count().collect()
+        for r in sorted(inside, key=lambda r: (r["g"], r["v"])):
             gk = r["g"]
             if (gk, i) in cuts:
                 continue

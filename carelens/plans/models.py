@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -27,13 +26,3 @@ def load_saved(loader: Callable, path: str):
     except AnalysisException:
         return None
     return loader(path)
-
-
-def save_names(spark: SparkSession, path: str, names: list[str]) -> None:
-    """Slot names of a model's feature vector, stored beside the model."""
-    (spark.createDataFrame([(json.dumps(names),)], "names string").coalesce(1)
-        .write.mode("overwrite").text(path + "_slots"))
-
-
-def load_names(spark: SparkSession, path: str) -> list[str]:
-    return json.loads(spark.read.text(path + "_slots").first()[0])

@@ -70,6 +70,11 @@ def read_income_file(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.lit(year).alias("year"), *[n for n, _ in fields])
 
 
+def read_income_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Several yearly income files, each taking its year from its name."""
+    return union_all([read_income_file(spark, p) for p in paths])
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -2,9 +2,10 @@ import os
 
 import pytest
 
-from carelens.sources.csv import read_provider_deliveries, read_provider_delivery
+from carelens.sources.csv import (read_income_files, read_provider_deliveries,
+                                  read_provider_delivery)
 from carelens.sources.files import list_files
-from carelens.sources.schemas import provider_delivery_fields
+from carelens.sources.schemas import ZIP_INCOME_FIELDS, provider_delivery_fields
 
 
 def _write_csv(path, header, rows):
@@ -69,3 +70,17 @@ def test_deliveries_of_two_layouts_stack(spark, tmp_path):
     rows = sorted((r.year, r.zip, r.source_file) for r in
                   read_provider_deliveries(spark, paths).collect())
     assert rows == [(2013, "2115", "provider_2013.csv"), (2014, "2115", "provider_2014.csv")]
+
+
+def test_income_files_take_year_from_name(spark, tmp_path):
+    # made-up income rows: two brackets of one ZIP in two yearly files
+    header = [n for n, _ in ZIP_INCOME_FIELDS if n != "year"]
+    paths = []
+    for year in (2012, 2013):
+        path = str(tmp_path / f"zip_income_{year}.csv")
+        row = {n: 0 for n in header}
+        row.update(statefips=25, state="MA", zipcode=2115, agi_stub=1, a00100=100.5)
+        _write_csv(path, header, [[row[n] for n in header]])
+        paths.append(path)
+    rows = sorted((r.year, r.zipcode, r.a00100) for r in read_income_files(spark, paths).collect())
+    assert rows == [(2012, 2115, 100.5), (2013, 2115, 100.5)]
