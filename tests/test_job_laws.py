@@ -139,3 +139,17 @@ def test_next_year_and_neural_laws(spark, small):
     assert neural["test_rows"] == logistic["test_rows"]
     assert all(0 <= neural[k] <= 1 for k in ("accuracy", "weighted_f1", "weighted_precision"))
     assert F is not None
+
+
+def test_review_queue_is_the_farthest_per_type(spark, small):
+    queue = segment_jobs.provider_review_queue(spark, small).toPandas()
+    centres = km.centres_of(segment_jobs.segment_model(spark, small))
+    panel = load_panel(spark, small)
+    pts = km.assign(km.points(panel, keys=("npi", "year", "provider_type")), centres).toPandas()
+    for ptype, g in pts.groupby("provider_type", dropna=False):
+        want = g.sort_values(["distance", "npi", "year"], ascending=[False, True, True]).head(20)
+        mask = queue.provider_type.isna() if ptype is None or ptype != ptype \
+            else queue.provider_type == ptype
+        got = queue[mask].sort_values("rank")
+        assert list(got.npi) == list(want.npi)
+        assert np.allclose(got.distance, want.distance)
