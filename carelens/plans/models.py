@@ -10,8 +10,13 @@ from pyspark.sql.utils import AnalysisException
 from carelens.session import workspace
 
 
+# Version of the layout of saved models; bumped whenever what is stored under
+# a model name changes, so models saved in an older layout are never loaded.
+MODEL_LAYOUT = 2
+
+
 def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return workspace(spark, data_dir, "models", name)
+    return workspace(spark, data_dir, "models", f"layout{MODEL_LAYOUT}", name)
 
 
 def save_model(model, path: str) -> None:

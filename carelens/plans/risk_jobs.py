@@ -93,13 +93,28 @@ def metrics_rows(name: str, predictions: DataFrame, train_rows: int, test_rows:
     return metrics.unionByName(counts).select(F.lit(name).alias("model"), "metric", "value")
 
 
+def _save_info(spark: SparkSession, path: str, prepared: Prepared) -> None:
+    info = {"slots": prepared.slots, "numeric": prepared.numeric, "cuts": prepared.cuts}
+    (spark.createDataFrame([(json.dumps(info),)], "info string").coalesce(1)
+        .write.mode("overwrite").text(path + "_info"))
+
+
 def _save_bundle(spark: SparkSession, data_dir: str, name: str, prepared: Prepared, model) -> None:
     """Save the fitted encoder stages and classifier as one pipeline, with slot names."""
     path = model_path(spark, data_dir, name)
     save_model(PipelineModel(stages=list(prepared.encoder.stages) + [model]), path)
-    info = {"slots": prepared.slots, "numeric": prepared.numeric, "cuts": prepared.cuts}
-    (spark.createDataFrame([(json.dumps(info),)], "info string").coalesce(1)
-        .write.mode("overwrite").text(path + "_info"))
+    _save_info(spark, path, prepared)
+
+
+def _save_forests(spark: SparkSession, data_dir: str, prepared: Prepared, models: dict) -> None:
+    """Save the shared encoder once, then each forest with the slot names it was trained on."""
+    encoder_path = model_path(spark, data_dir, "risk_forest_encoder")
+    save_model(prepared.encoder, encoder_path)
+    _save_info(spark, encoder_path, prepared)
+    for name, model in models.items():
+        path = model_path(spark, data_dir, f"risk_{name}")
+        save_model(model, path)
+        _save_info(spark, path, prepared)
 
 
 def _load_info(spark: SparkSession, data_dir: str, name: str) -> dict:
@@ -147,20 +162,19 @@ def risk_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forest(prepared: Prepared, depth: int, trees: int) -> RandomForestClassificationModel:
-    return RandomForestClassifier(maxDepth=depth, numTrees=trees, impurity="gini",
-                                  seed=SEED).fit(prepared.train)
+    # Caching each row's node id (checkpointed every 10 rounds) spares deep
+    # trees from re-walking every tree for every row at each level.
+    return RandomForestClassifier(maxDepth=depth, numTrees=trees, impurity="gini", seed=SEED,
+                                  cacheNodeIds=True, checkpointInterval=10).fit(prepared.train)
 
 
 def classify_risk_forest_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forests of three sizes on one split; accuracy and F1 compared. Each is saved."""
     prepared = prepare_rows(panel_for_passes(spark, data_dir))
     try:
-        results = []
-        for depth, trees in FOREST_SIZES:
-            name = f"forest_{depth}_{trees}"
-            model = _forest(prepared, depth, trees)
-            _save_bundle(spark, data_dir, f"risk_{name}", prepared, model)
-            results.append(_evaluate(name, model, prepared))
+        models = {f"forest_{d}_{t}": _forest(prepared, d, t) for d, t in FOREST_SIZES}
+        _save_forests(spark, data_dir, prepared, models)
+        results = [_evaluate(name, model, prepared) for name, model in models.items()]
         out = results[0]
         for r in results[1:]:
             out = out.unionByName(r)
@@ -170,13 +184,14 @@ def classify_risk_forest_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forest_4_5(spark: SparkSession, data_dir: str) -> tuple[RandomForestClassificationModel, list]:
-    saved = load_saved(PipelineModel.load, model_path(spark, data_dir, "risk_forest_4_5"))
+    saved = load_saved(RandomForestClassificationModel.load,
+                       model_path(spark, data_dir, "risk_forest_4_5"))
     if saved is not None:
-        return saved.stages[-1], _load_info(spark, data_dir, "risk_forest_4_5")["slots"]
+        return saved, _load_info(spark, data_dir, "risk_forest_4_5")["slots"]
     prepared = prepare_rows(panel_for_passes(spark, data_dir))
     try:
         model = _forest(prepared, 4, 5)
-        _save_bundle(spark, data_dir, "risk_forest_4_5", prepared, model)
+        _save_forests(spark, data_dir, prepared, {"forest_4_5": model})
         return model, prepared.slots
     finally:
         prepared.release()
