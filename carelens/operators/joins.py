@@ -31,10 +31,16 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     return done, done.count()
 
 
+def join_counted(fact: DataFrame, dim: DataFrame, rows: int, on: Sequence[str],
+                 how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join with a dimension whose row count is known: broadcast it only below the limit."""
+    if rows <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), list(on), how)
+    return fact.join(dim, list(on), how)
+
+
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Join ``fact`` with ``dim`` on ``on``, broadcasting ``dim`` when it is small."""
     dim, rows = materialize(dim)
-    if rows <= max_broadcast_rows:
-        return fact.join(F.broadcast(dim), list(on), how)
-    return fact.join(dim, list(on), how)
+    return join_counted(fact, dim, rows, on, how, max_broadcast_rows)

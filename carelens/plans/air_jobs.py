@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators.enrich import (CARBON_MONOXIDE, county_annual_means,
                                        distinct_readings, spread_to_zips, zip_income_means)
-from carelens.operators.joins import join_dimension, materialize
+from carelens.operators.joins import join_counted, join_dimension, materialize
 from carelens.functions.keys import zip5_of_text
 from carelens.operators.provider import in_cohort
 from carelens.operators.stats import pearson
@@ -183,10 +183,11 @@ def co_monitor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     means, _ = materialize(county_annual_means(co, CARBON_MONOXIDE).where(F.col("mean").isNotNull()))
     county = means.groupBy("year").agg(
         F.count_distinct("state_name", "county_code").alias("counties"))
-    zip_co, _ = materialize(spread_to_zips(means, crosswalk, "mean").select("zip5", "year"))
+    zip_co, zip_rows = materialize(spread_to_zips(means, crosswalk, "mean").select("zip5", "year"))
     zips = zip_co.groupBy("year").agg(F.count(F.lit(1)).alias("zips"))
-    flagged = load_panel(spark, data_dir).select("zip5", "year").join(
-        F.broadcast(zip_co.withColumn("has_air", F.lit(True))), ["zip5", "year"], "left")
+    flagged = join_counted(load_panel(spark, data_dir).select("zip5", "year"),
+                           zip_co.withColumn("has_air", F.lit(True)), zip_rows,
+                           ["zip5", "year"], "left")
     rows = flagged.groupBy("year").agg(F.count(F.lit(1)).alias("panel_rows"),
                                        F.count("has_air").alias("air_rows"))
     out = (_study_year_grid(spark).join(county, "year", "left").join(zips, "year", "left")

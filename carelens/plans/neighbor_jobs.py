@@ -13,6 +13,7 @@ from carelens.plans.profile_jobs import panel_for_passes
 def scaled_by_year(points: DataFrame, columns=km.POINT_COLUMNS) -> DataFrame:
     """Divide each coordinate by its sample standard deviation within the year (0 leaves it)."""
     sds = points.groupBy("year").agg(*[F.stddev_samp(c).alias(f"sd_{c}") for c in columns])
+    # One row per year: a few rows whatever the number of providers.
     joined = points.join(F.broadcast(sds), "year")
     return joined.select("npi", "year", *[
         F.when(F.coalesce(F.col(f"sd_{c}"), F.lit(0.0)) > 0, F.col(c) / F.col(f"sd_{c}"))

@@ -52,6 +52,12 @@ class Prepared:
     cuts: list[float]
     extra: dict = field(default_factory=dict)
 
+    def counts(self) -> tuple[int, int]:
+        """Rows used for training and testing, counted once."""
+        if "counts" not in self.extra:
+            self.extra["counts"] = (self.train.count(), self.test.count())
+        return self.extra["counts"]
+
     def release(self) -> None:
         self.train.unpersist()
         self.test.unpersist()
@@ -123,7 +129,7 @@ def _load_info(spark: SparkSession, data_dir: str, name: str) -> dict:
 
 def _evaluate(name: str, model, prepared: Prepared) -> DataFrame:
     predictions = model.transform(prepared.test)
-    return metrics_rows(name, predictions, prepared.train.count(), prepared.test.count())
+    return metrics_rows(name, predictions, *prepared.counts())
 
 
 def _logistic(prepared: Prepared):
@@ -293,8 +299,7 @@ def risk_classifier_neural(spark: SparkSession, data_dir: str, hidden: int = 16)
         save_model(PipelineModel(stages=list(prepared.encoder.stages) + [scaler, model]),
                    model_path(spark, data_dir, "risk_neural"))
         predictions = model.transform(scaler.transform(prepared.test))
-        return metrics_rows("neural", predictions, prepared.train.count(),
-                            prepared.test.count()).checkpoint(eager=True)
+        return metrics_rows("neural", predictions, *prepared.counts()).checkpoint(eager=True)
     finally:
         prepared.release()
 
