@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from carelens.operators import profile as prof
 from carelens.operators.features import (CATEGORICAL, fit_encoder, flatten_slots,
                                          numeric_feature_columns, prepare)
 from carelens.operators.sampling import keyed_sample as sample_rows, keyed_split
-from carelens.plans.models import model_path, save_model
+from carelens.plans.models import model_base, save_model
 from carelens.plans.profile_jobs import panel_for_passes
 from carelens.plans.panel_store import load_panel
 from carelens.plans.sqlparts import WITH_PANEL
@@ -33,10 +31,8 @@ def encode_provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric = numeric_feature_columns(kept)
     rows = prepare(kept, numeric)
     encoder, slots = fit_encoder(rows, CATEGORICAL, numeric)
-    path = model_path(spark, data_dir, "panel_encoder")
-    save_model(encoder, path)
-    (spark.createDataFrame([(json.dumps({"slots": slots, "numeric": numeric}),)], "info string")
-        .coalesce(1).write.mode("overwrite").text(path + "_info"))
+    save_model(spark, encoder, model_base(spark, data_dir, "panel_encoder"),
+               {"slots": slots, "numeric": numeric})
     flat = flatten_slots(encoder.transform(rows), slots)
     return write_and_read(flat, workspace(spark, data_dir, "provider_features"), ["year"],
                           ["npi", "year", "slot", "feature", "value"])

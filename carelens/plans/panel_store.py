@@ -3,9 +3,10 @@
 Building the panel means a window over every provider delivery, the largest
 input.  The panel job writes it, partitioned by year, together with a
 signature: the size and modification time of every input file plus a
-fingerprint of the code that defines the panel.  Other jobs read the written
-panel when its signature matches the current inputs and code, and rebuild it
-otherwise, so a changed delivery or a changed rule is never served stale.
+fingerprint of the code that defines the panel.  Panels live in a folder
+named by a digest of their signature, so other jobs find a panel built from
+the current inputs and code, or build one; a changed delivery or a changed
+rule is never served stale, and no earlier panel is replaced.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from carelens.functions import keys as key_rules
 from carelens.operators import dedupe, enrich, joins, provider
@@ -24,7 +24,7 @@ from carelens.session import workspace
 from carelens.sources import schemas
 from carelens.sources.files import list_files
 from carelens.sources.tables import read_table, table_path
-from carelens.store import read_table_back, write_table
+from carelens.store import latest_run, read_table_back, write_run
 
 PANEL_INPUTS = ["provider_years", "zip_income"]
 _RULES = [key_rules, provider, enrich, dedupe, joins, schemas]
@@ -53,9 +53,10 @@ def input_signature(spark: SparkSession, data_dir: str) -> str:
     return json.dumps({"files": files, "code": _code_fingerprint()})
 
 
-def _paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    path = workspace(spark, data_dir, "provider_panel")
-    return path, path + "_signature"
+def panel_base(spark: SparkSession, data_dir: str, signature: str) -> str:
+    """Folder of the panels built from inputs and code with this signature."""
+    digest = hashlib.sha1(signature.encode()).hexdigest()[:16]
+    return workspace(spark, data_dir, "provider_panel", digest)
 
 
 def build_panel(spark: SparkSession, data_dir: str, observe: dict | None = None) -> DataFrame:
@@ -65,24 +66,16 @@ def build_panel(spark: SparkSession, data_dir: str, observe: dict | None = None)
 
 
 def write_panel(spark: SparkSession, data_dir: str, observe: dict | None = None) -> DataFrame:
-    """Build the panel, write it by year with its signature, and return the written table."""
-    path, sig_path = _paths(spark, data_dir)
+    """Build the panel, write it by year as a new run, and return the written table."""
     signature = input_signature(spark, data_dir)
-    (spark.createDataFrame([("",)], "value string").limit(0)
-        .write.mode("overwrite").text(sig_path))
-    write_table(build_panel(spark, data_dir, observe), path, ["year"])
-    (spark.createDataFrame([(signature,)], "value string").coalesce(1)
-        .write.mode("overwrite").text(sig_path))
+    path = write_run(build_panel(spark, data_dir, observe), panel_base(spark, data_dir, signature),
+                     ["year"], note=signature)
     return read_table_back(spark, path, panel_schema())
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written panel if it matches the current inputs and code; else build and write it."""
-    path, sig_path = _paths(spark, data_dir)
-    try:
-        stored = [r.value for r in spark.read.text(sig_path).collect()]
-    except AnalysisException:
-        stored = []
-    if stored and stored[0] == input_signature(spark, data_dir):
-        return read_table_back(spark, path, panel_schema())
+    """The written panel for the current inputs and code; built and written if there is none."""
+    run = latest_run(spark, panel_base(spark, data_dir, input_signature(spark, data_dir)))
+    if run is not None:
+        return read_table_back(spark, run, panel_schema())
     return write_panel(spark, data_dir)

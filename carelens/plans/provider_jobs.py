@@ -16,7 +16,7 @@ from carelens.plans.sqlparts import (CURRENT_CTE, INCOME_CTE, WITH_PANEL, zip5_o
 from carelens.plans.panel_store import write_panel
 from carelens.session import workspace
 from carelens.sources.tables import read_table
-from carelens.store import write_and_read
+from carelens.store import new_run, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,8 @@ def provider_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [(name, int(obs.get.get("rows", 0))) for name, obs in stages.items()]
     log.info("provider panel rows by stage: %s", counts)
     (spark.createDataFrame(counts, "stage string, rows bigint").coalesce(1)
-        .write.mode("overwrite").json(workspace(spark, data_dir, "provider_panel_stage_counts")))
+        .write.mode("errorifexists")
+        .json(new_run(workspace(spark, data_dir, "provider_panel_stage_counts"))))
     return result
 
 

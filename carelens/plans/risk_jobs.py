@@ -27,7 +27,7 @@ from carelens.operators.features import (CATEGORICAL, check_no_leak, fit_encoder
                                          numeric_feature_columns, prepare)
 from carelens.operators.quantiles import exact_cuts, tier_of
 from carelens.operators.sampling import keyed_split
-from carelens.plans.models import load_saved, model_path, save_model
+from carelens.plans.models import load_latest, model_base, save_model
 from carelens.plans.profile_jobs import (RISK_TIERS_CTE, SCORE, TERTILES, TIER_NAMES,
                                          panel_for_passes, risk_tiers_frame)
 from carelens.plans.sqlparts import WITH_PANEL
@@ -99,32 +99,22 @@ def metrics_rows(name: str, predictions: DataFrame, train_rows: int, test_rows:
     return metrics.unionByName(counts).select(F.lit(name).alias("model"), "metric", "value")
 
 
-def _save_info(spark: SparkSession, path: str, prepared: Prepared) -> None:
-    info = {"slots": prepared.slots, "numeric": prepared.numeric, "cuts": prepared.cuts}
-    (spark.createDataFrame([(json.dumps(info),)], "info string").coalesce(1)
-        .write.mode("overwrite").text(path + "_info"))
+def _info(prepared: Prepared) -> dict:
+    return {"slots": prepared.slots, "numeric": prepared.numeric, "cuts": prepared.cuts}
 
 
 def _save_bundle(spark: SparkSession, data_dir: str, name: str, prepared: Prepared, model) -> None:
     """Save the fitted encoder stages and classifier as one pipeline, with slot names."""
-    path = model_path(spark, data_dir, name)
-    save_model(PipelineModel(stages=list(prepared.encoder.stages) + [model]), path)
-    _save_info(spark, path, prepared)
+    save_model(spark, PipelineModel(stages=list(prepared.encoder.stages) + [model]),
+               model_base(spark, data_dir, name), _info(prepared))
 
 
 def _save_forests(spark: SparkSession, data_dir: str, prepared: Prepared, models: dict) -> None:
     """Save the shared encoder once, then each forest with the slot names it was trained on."""
-    encoder_path = model_path(spark, data_dir, "risk_forest_encoder")
-    save_model(prepared.encoder, encoder_path)
-    _save_info(spark, encoder_path, prepared)
+    save_model(spark, prepared.encoder, model_base(spark, data_dir, "risk_forest_encoder"),
+               _info(prepared))
     for name, model in models.items():
-        path = model_path(spark, data_dir, f"risk_{name}")
-        save_model(model, path)
-        _save_info(spark, path, prepared)
-
-
-def _load_info(spark: SparkSession, data_dir: str, name: str) -> dict:
-    return json.loads(spark.read.text(model_path(spark, data_dir, name) + "_info").first()[0])
+        save_model(spark, model, model_base(spark, data_dir, f"risk_{name}"), _info(prepared))
 
 
 def _evaluate(name: str, model, prepared: Prepared) -> DataFrame:
@@ -159,8 +149,8 @@ def risk_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prepared = prepare_rows(panel_for_passes(spark, data_dir))
     try:
-        saved = load_saved(PipelineModel.load, model_path(spark, data_dir, "risk_logistic"))
-        model = saved.stages[-1] if saved is not None else _logistic(prepared)
+        saved = load_latest(spark, PipelineModel.load, model_base(spark, data_dir, "risk_logistic"))
+        model = saved[0].stages[-1] if saved is not None else _logistic(prepared)
         counts = confusion_counts(model.transform(prepared.test))
         return confusion_table(counts, TIER_NAMES).checkpoint(eager=True)
     finally:
@@ -190,10 +180,10 @@ def classify_risk_forest_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forest_4_5(spark: SparkSession, data_dir: str) -> tuple[RandomForestClassificationModel, list]:
-    saved = load_saved(RandomForestClassificationModel.load,
-                       model_path(spark, data_dir, "risk_forest_4_5"))
+    saved = load_latest(spark, RandomForestClassificationModel.load,
+                        model_base(spark, data_dir, "risk_forest_4_5"))
     if saved is not None:
-        return saved, _load_info(spark, data_dir, "risk_forest_4_5")["slots"]
+        return saved[0], saved[1]["slots"]
     prepared = prepare_rows(panel_for_passes(spark, data_dir))
     try:
         model = _forest(prepared, 4, 5)
@@ -296,8 +286,8 @@ def risk_classifier_neural(spark: SparkSession, data_dir: str, hidden: int = 16)
         mlp = MultilayerPerceptronClassifier(layers=[width, hidden, 3], seed=SEED, maxIter=200,
                                              featuresCol="scaled")
         model = mlp.fit(scaler.transform(prepared.train))
-        save_model(PipelineModel(stages=list(prepared.encoder.stages) + [scaler, model]),
-                   model_path(spark, data_dir, "risk_neural"))
+        save_model(spark, PipelineModel(stages=list(prepared.encoder.stages) + [scaler, model]),
+                   model_base(spark, data_dir, "risk_neural"), _info(prepared))
         predictions = model.transform(scaler.transform(prepared.test))
         return metrics_rows("neural", predictions, *prepared.counts()).checkpoint(eager=True)
     finally:
@@ -311,12 +301,12 @@ def score_providers_saved_model(spark: SparkSession, data_dir: str, year: int =
     save it.  Rows whose categories the encoders do not know are skipped.
     Scores are written partitioned by year.
     """
-    path = model_path(spark, data_dir, "risk_logistic")
-    model = load_saved(PipelineModel.load, path)
-    if model is None:
+    base = model_base(spark, data_dir, "risk_logistic")
+    saved = load_latest(spark, PipelineModel.load, base)
+    if saved is None:
         classify_risk_logistic(spark, data_dir)
-        model = PipelineModel.load(path)
-    info = _load_info(spark, data_dir, "risk_logistic")
+        saved = load_latest(spark, PipelineModel.load, base)
+    model, info = saved
     panel = panel_for_passes(spark, data_dir).where(F.col("year") == year)
     rows = prepare(panel, info["numeric"]).where(
         F.col("entity_code").isNotNull() & F.col("provider_type").isNotNull())

@@ -1,9 +1,9 @@
 """Landing raw deliveries as typed, deduplicated, partitioned tables.
 
 Invalid rows are written to a quarantine table with a reason instead of
-being dropped silently.  Writes use dynamic partition overwrite, so a rerun
-(after a stop, or of the same delivery) replaces what it produced and never
-adds a row twice.
+being dropped silently.  Each landing writes a new run of the table and
+readers take the newest complete run, so a rerun (after a stop, or of the
+same deliveries) never adds a row twice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from carelens.functions.keys import county_code_of, state_code_of, zip5_of_int
 from carelens.operators.dedupe import drop_copies
 from carelens.operators.provider import quarantine_reason, valid_delivery_row, with_zip5
 from carelens.sources.schemas import AIR_MONITOR_KEY, table_schema
-from carelens.store import write_and_read, write_table
+from carelens.store import write_and_read, write_run
 
 
 def check_layout(spark: SparkSession, path: str, name: str) -> None:
@@ -29,9 +29,8 @@ def check_layout(spark: SparkSession, path: str, name: str) -> None:
             raise ValueError(f"{path}: column {i + 1} is '{f.name}', expected '{w.name}'")
 
 
-def _quarantine(df: DataFrame, valid, reason, path: str) -> None:
-    write_table(df.where(~F.coalesce(valid, F.lit(False))).withColumn("reason", reason),
-                path, mode="overwrite")
+def _quarantine(df: DataFrame, valid, reason, base: str) -> None:
+    write_run(df.where(~F.coalesce(valid, F.lit(False))).withColumn("reason", reason), base)
 
 
 def land_providers(rows: DataFrame, target: str, quarantine: str) -> DataFrame:

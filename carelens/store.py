@@ -1,23 +1,55 @@
-"""Writing job outputs and reading them back.
+"""Writing job outputs without ever replacing earlier files.
 
-Tables are written with dynamic partition overwrite: a rerun replaces exactly
-the partitions it produces, so re-running a job (after a failure or on the
-same input) never adds a row twice and never removes partitions it did not
-touch.  Files appear only at job commit, so a stopped run leaves nothing
-half-written in the table.
+Every write goes to a new run folder below the output's base folder
+(``run-<UTC time>-<id>``); once everything in it has committed, a marker
+folder ``run-<...>.done`` is written beside it.  Readers take the newest run
+with a marker, so a stopped run is never read, and a rerun writes a fresh
+complete run: no row is ever added twice and nothing an earlier run made is
+removed.  Expiring old runs is left to the storage's retention rules.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
+_DONE = re.compile(r"^(.*/(?:run-\d{8}T\d{12}-|attempt-)[0-9a-f]{8})\.done/part-[^/]*$")
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+
+def new_run(base: str) -> str:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def mark_done(spark: SparkSession, path: str, note: str = "") -> None:
+    """Declare the run or attempt at ``path`` complete."""
+    write_text(spark, f"{path}.done", note)
+
+
+def _done_paths(spark: SparkSession, base: str) -> list[str]:
+    try:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", "part-*").load(base).select("path").collect())
+    except AnalysisException:
+        return []
+    return [m.group(1) for (p,) in files if (m := _DONE.match(p))]
+
+
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    """The newest complete run folder below ``base``, or None."""
+    runs = [p for p in _done_paths(spark, base) if p.rsplit("/", 1)[-1].startswith("run-")]
+    return max(runs) if runs else None
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new table at ``path``, which must not exist yet."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -30,9 +62,38 @@ def read_table_back(spark: SparkSession, path: str, schema: StructType,
     return df.select(*(columns or schema.fieldNames()))
 
 
-def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+def write_run(df: DataFrame, base: str, partition_by: Sequence[str] = (),
+              note: str = "") -> str:
+    """Write ``df`` as a new complete run below ``base``; returns the run folder."""
+    path = new_run(base)
+    write_table(df, path, partition_by)
+    mark_done(df.sparkSession, path, note)
+    return path
+
+
+def write_and_read(df: DataFrame, base: str, partition_by: Sequence[str] = (),
                    columns: Sequence[str] | None = None) -> DataFrame:
-    """Write ``df`` and return the written table (lineage cut at the write)."""
+    """Write ``df`` as a new run and return the written table (lineage cut at the write)."""
     schema = df.schema
-    write_table(df, path, partition_by)
+    path = write_run(df, base, partition_by)
     return read_table_back(df.sparkSession, path, schema, columns or schema.fieldNames())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """A one-line text file at a new ``path``."""
+    (spark.createDataFrame([(text,)], "value string").coalesce(1)
+        .write.mode("errorifexists").text(path))
+
+
+def batch_attempt_path(base: str, batch_id: int) -> str:
+    return f"{base.rstrip('/')}/batch={batch_id:012d}/attempt-{uuid.uuid4().hex[:8]}"
+
+
+def complete_batches(spark: SparkSession, base: str) -> dict[int, str]:
+    """One complete attempt folder per batch id written below ``base``."""
+    out: dict[int, str] = {}
+    for path in _done_paths(spark, base):
+        m = re.search(r"/batch=(\d{12})/attempt-[0-9a-f]{8}$", path)
+        if m:
+            out[int(m.group(1))] = max(out.get(int(m.group(1)), ""), path)
+    return out

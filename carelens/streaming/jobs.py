@@ -41,7 +41,7 @@ def co_stream_annual_means(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = readings.reading_stream(spark, data_dir, glob="co_daily.parquet")
     rollup = readings.county_means_rollup(stream)
     readings.start_rollup(rollup, f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema(rollup.schema).parquet(f"{run}/table")
+    return readings.read_rollup(spark, f"{run}/table", rollup.schema)
 
 
 def hap_stream_parameter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def hap_stream_parameter_counts(spark: SparkSession, data_dir: str) -> DataFrame
     stream = readings.reading_stream(spark, data_dir, glob="hap_daily.parquet")
     rollup = readings.parameter_counts_rollup(stream)
     readings.start_rollup(rollup, f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema(rollup.schema).parquet(f"{run}/table")
+    return readings.read_rollup(spark, f"{run}/table", rollup.schema)
 
 
 def provider_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def provider_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _run_dir(spark, data_dir, "provider_upsert")
     stream = upsert.provider_stream(spark, data_dir, glob="provider_years.parquet")
     upsert.start_upsert(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/table").select(*CURRENT_COLUMNS)
+    return upsert.read_current(spark, f"{run}/table").select(*CURRENT_COLUMNS)
 
 
 # Reference statements: once everything has arrived, each stream's table

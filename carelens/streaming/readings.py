@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens.sources.schemas import AIR_DAILY_FIELDS, AIR_MONITOR_KEY, struct
+from carelens.store import batch_attempt_path, complete_batches, mark_done, write_table
 
 ARRIVAL_DELAY = "1 day"
 
@@ -57,9 +58,14 @@ def start_ingest(stream: DataFrame, target: str, checkpoint: str, available_now:
     return _trigger(writer, available_now, interval).start()
 
 
-def _overwrite_each_batch(target: str):
+def _write_each_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        spark = batch.sparkSession
+        if batch_id in complete_batches(spark, target):
+            return
+        path = batch_attempt_path(target, batch_id)
+        write_table(batch, path)
+        mark_done(spark, path)
     return write
 
 
@@ -67,16 +73,25 @@ def start_rollup(rollup: DataFrame, target: str, checkpoint: str, available_now:
                  interval: str = "1 minute") -> StreamingQuery:
     """Keep a small result table (one row per group) current.
 
-    The result is bounded by the number of groups, not by the readings, so
-    each micro-batch rewrites it whole; rewriting is idempotent when a batch
-    is replayed.
+    Each micro-batch writes the whole result, which is bounded by the number
+    of groups rather than by the readings, into its own batch folder; a
+    replayed batch that already completed is skipped.  ``read_rollup``
+    returns the newest result.
     """
     writer = (rollup.writeStream.outputMode("complete")
-              .foreachBatch(_overwrite_each_batch(target))
+              .foreachBatch(_write_each_batch(target))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
+def read_rollup(spark: SparkSession, target: str, schema) -> DataFrame:
+    """The newest complete result written by ``start_rollup``."""
+    batches = complete_batches(spark, target)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batches[max(batches)])
+
+
 def county_means_rollup(stream: DataFrame) -> DataFrame:
     """Yearly county mean and count of non-null readings, copies once."""
     return (distinct_arrivals(stream).withColumn("year", F.year("date_local"))

@@ -1,31 +1,25 @@
 """Merging provider deliveries into the current provider-year table as they land.
 
-Each micro-batch is reduced to its newest row per (npi, year); the stored
-rows of the partitions the batch touches are read back, the newest version
-of every key wins, and only those partitions are rewritten (copy-on-write
-with dynamic partition overwrite).  The table is partitioned by year and a
-hash bucket of npi, so a batch rewrites the buckets it touches rather than
-whole years.  Replaying a batch produces the same winners, so it changes
-nothing.
+Each micro-batch is reduced to its newest row per (npi, year) and added to
+the table as that batch's own folder; the current
+table is the newest version of every key over all batches, so a newer
+delivery always wins and an older one arriving later never replaces it.
+Writes are append-only: a replayed batch that already completed is
+skipped, and nothing written earlier is rewritten or removed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from carelens.operators.dedupe import latest_per_key
 from carelens.operators.provider import with_zip5
-from carelens.session import checkpoint_root
 from carelens.sources.schemas import PROVIDER_FIELDS, struct
-from carelens.store import write_table
+from carelens.store import batch_attempt_path, complete_batches, mark_done, write_table
 
-BUCKETS = 64
 KEY = ["npi", "year"]
 NEWEST_FIRST = ["loaded_at", "source_file"]
-PARTITIONS = ["year", "npi_bucket"]
 
 
 def provider_stream(spark: SparkSession, source: str, glob: str | None = None,
@@ -38,35 +32,34 @@ def provider_stream(spark: SparkSession, source: str, glob: str | None = None,
     return reader.parquet(source)
 
 
-def _stored(spark: SparkSession, table: str, schema) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(table)
-    except AnalysisException:
-        return None
+def merge_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Add one batch's newest version of each (npi, year) to ``table``.
 
-
-def merge_batch(batch: DataFrame, table: str) -> None:
-    """Merge one batch of deliveries into ``table``."""
+    A batch that already completed (a replay after a restart) is skipped;
+    an interrupted attempt is ignored by readers and written again.
+    """
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    incoming = (with_zip5(latest_per_key(batch, KEY, NEWEST_FIRST))
-                .withColumn("npi_bucket", F.pmod(F.xxhash64("npi"), F.lit(BUCKETS)).cast("int"))
-                .checkpoint(eager=True))
-    touched = [f"{r.year}:{r.npi_bucket}" for r in
-               incoming.select("year", "npi_bucket").distinct().collect()]
-    if not touched:
+    if batch_id in complete_batches(spark, table):
         return
-    stored = _stored(spark, table, incoming.schema)
-    merged = incoming
-    if stored is not None:
-        mine = stored.where(F.concat_ws(":", "year", "npi_bucket").isin(touched))
-        merged = latest_per_key(mine.unionByName(incoming), KEY, NEWEST_FIRST)
-    write_table(merged.checkpoint(eager=True), table, PARTITIONS)
+    winners = with_zip5(latest_per_key(batch, KEY, NEWEST_FIRST))
+    path = batch_attempt_path(table, batch_id)
+    write_table(winners, path)
+    mark_done(spark, path)
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current table: the newest version of every (npi, year) over all batches."""
+    schema = struct(PROVIDER_FIELDS + [("zip5", "string")])
+    batches = complete_batches(spark, table)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*batches.values())
+    return latest_per_key(rows, KEY, NEWEST_FIRST)
 
 
 def start_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                  interval: str = "1 minute") -> StreamingQuery:
-    writer = (stream.writeStream.foreachBatch(lambda df, _id: merge_batch(df, table))
+    writer = (stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, table, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)

@@ -3,6 +3,7 @@
 import os
 
 from carelens.plans import air_jobs, panel_store
+from carelens.store import latest_run
 
 
 def _plan(df) -> str:
@@ -59,11 +60,13 @@ def test_stored_panel_is_reused_and_refreshed(spark, data_root, tmp_path):
     assert "provider_years.parquet" not in _plan(again)
     assert again.count() == rows > 0
     # a re-delivered input (new modification time) makes the next job rebuild
+    before = panel_store.panel_base(spark, data_dir, panel_store.input_signature(spark, data_dir))
     path = os.path.join(data_dir, "provider_years.parquet")
     os.utime(path, (1, 1))
-    assert panel_store.input_signature(spark, data_dir) != \
-        spark.read.text(panel_store._paths(spark, data_dir)[1]).first().value
+    after = panel_store.panel_base(spark, data_dir, panel_store.input_signature(spark, data_dir))
+    assert after != before
+    assert latest_run(spark, after) is None
     rebuilt = panel_store.load_panel(spark, data_dir)
     assert rebuilt.count() == rows
-    assert spark.read.text(panel_store._paths(spark, data_dir)[1]).first().value == \
-        panel_store.input_signature(spark, data_dir)
+    assert latest_run(spark, after) is not None
+    assert latest_run(spark, before) is not None

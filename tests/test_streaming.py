@@ -72,7 +72,7 @@ def test_county_means_restart_equals_batch(spark, tmp_path):
         _write_batch(spark, source, i, rows)
         rollup = readings.county_means_rollup(readings.reading_stream(spark, source + "/*", max_files=1))
         readings.start_rollup(rollup, table, ck).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    got = sorted(tuple(r) for r in readings.read_rollup(spark, table, rollup.schema).collect())
     everything = spark.createDataFrame([r for b in batches for r in b], struct(AIR_DAILY_FIELDS))
     want = sorted(tuple(r) for r in county_annual_means(everything)
                   .withColumnRenamed("mean", "co_mean").collect())
@@ -104,9 +104,11 @@ def test_upsert_keeps_newest_and_replays_cleanly(spark, tmp_path):
         upsert.start_upsert(upsert.provider_stream(spark, source + "/*", max_files=1),
                             table, ck).awaitTermination()
     cols = ["npi", "year", "source_file", "total_submitted_charges", "zip5"]
-    got = sorted(tuple(r) for r in spark.read.parquet(table).select(*cols).collect())
-    upsert.merge_batch(spark.createDataFrame(batches[1], schema), table)
-    again = spark.read.parquet(table)
+    got = sorted(tuple(r) for r in upsert.read_current(spark, table).select(*cols).collect())
+    # a replay of a completed batch is skipped; the same rows as a new batch change nothing
+    upsert.merge_batch(spark.createDataFrame(batches[1], schema), table, 1)
+    upsert.merge_batch(spark.createDataFrame(batches[0], schema), table, 99)
+    again = upsert.read_current(spark, table)
     want = current_provider_years(spark.createDataFrame([r for b in batches for r in b], schema))
     assert got == sorted(tuple(r) for r in want.select(*cols).collect())
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == got
