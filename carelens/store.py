@@ -97,3 +97,8 @@ def complete_batches(spark: SparkSession, base: str) -> dict[int, str]:
         if m:
             out[int(m.group(1))] = max(out.get(int(m.group(1)), ""), path)
     return out
+
+
+def batch_done(spark: SparkSession, base: str, batch_id: int) -> bool:
+    """Whether batch ``batch_id`` below ``base`` has a complete attempt (lists that batch only)."""
+    return bool(complete_batches(spark, f"{base.rstrip('/')}/batch={batch_id:012d}"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens.sources.schemas import AIR_DAILY_FIELDS, AIR_MONITOR_KEY, struct
-from carelens.store import batch_attempt_path, complete_batches, mark_done, write_table
+from carelens.store import (batch_attempt_path, batch_done, complete_batches, mark_done,
+                            write_table)
 
 ARRIVAL_DELAY = "1 day"
 
@@ -61,7 +62,7 @@ def start_ingest(stream: DataFrame, target: str, checkpoint: str, available_now:
 def _write_each_batch(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in complete_batches(spark, target):
+        if batch_done(spark, target, batch_id):
             return
         path = batch_attempt_path(target, batch_id)
         write_table(batch, path)

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from carelens.operators.dedupe import latest_per_key
 from carelens.operators.provider import with_zip5
 from carelens.sources.schemas import PROVIDER_FIELDS, struct
-from carelens.store import batch_attempt_path, complete_batches, mark_done, write_table
+from carelens.store import (batch_attempt_path, batch_done, complete_batches, mark_done,
+                            write_table)
 
 KEY = ["npi", "year"]
 NEWEST_FIRST = ["loaded_at", "source_file"]
@@ -39,7 +40,7 @@ def merge_batch(batch: DataFrame, table: str, batch_id: int) -> None:
     an interrupted attempt is ignored by readers and written again.
     """
     spark = batch.sparkSession
-    if batch_id in complete_batches(spark, table):
+    if batch_done(spark, table, batch_id):
         return
     winners = with_zip5(latest_per_key(batch, KEY, NEWEST_FIRST))
     path = batch_attempt_path(table, batch_id)
