@@ -64,14 +64,15 @@ class Prepared:
 
 
 def prepare_rows(panel: DataFrame, extra_numeric: tuple[str, ...] = (),
-                 exclude_numeric: tuple[str, ...] = ()) -> Prepared:
+                 exclude_numeric: tuple[str, ...] = (),
+                 sparse: set[str] | None = None) -> Prepared:
     """Split, label and encode the scored panel rows.
 
-    Sparse columns (over 30% missing in the panel) are left out; the
-    remaining numeric columns, except the row keys, the score and anything
-    in ``exclude_numeric``, follow the one-hot blocks.
+    Sparse columns (over 30% missing in the panel, or the given ``sparse``
+    set) are left out; the remaining numeric columns, except the row keys,
+    the score and anything in ``exclude_numeric``, follow the one-hot blocks.
     """
-    sparse = set(prof.sparse_column_names(panel))
+    sparse = set(prof.sparse_column_names(panel)) if sparse is None else set(sparse)
     kept = panel.drop(*[c for c in sparse if c not in extra_numeric])
     scored = kept.where(F.col(SCORE).isNotNull())
     numeric = [c for c in numeric_feature_columns(scored, exclude_numeric)
@@ -212,20 +213,22 @@ def top_risk_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 def compare_air_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does the county CO mean improve the risk forest?  Same rows, same split.
 
-    Both forests train on the scored rows of the CO-enriched panel; the
-    second also sees co_mean.  Reports both metric sets and co_mean's
-    importance.
+    Both forests train on the scored rows of the CO-enriched panel with the
+    feature slots of the panel encoding (sparse columns judged on the whole
+    panel); the second also sees co_mean.  Reports both metric sets and
+    co_mean's importance.
     """
     from carelens.plans.air_jobs import load_panel_air
-    panel_air = load_panel_air(spark, data_dir, panel_for_passes(spark, data_dir)) \
-        .checkpoint(eager=True)
-    without = prepare_rows(panel_air, exclude_numeric=("co_mean",))
+    panel = panel_for_passes(spark, data_dir)
+    sparse = set(prof.sparse_column_names(panel))
+    panel_air = load_panel_air(spark, data_dir, panel).checkpoint(eager=True)
+    without = prepare_rows(panel_air, exclude_numeric=("co_mean",), sparse=sparse)
     try:
         m0 = _forest(without, 4, 5)
         out = _evaluate("without_co", m0, without)
     finally:
         without.release()
-    with_co = prepare_rows(panel_air, extra_numeric=("co_mean",))
+    with_co = prepare_rows(panel_air, extra_numeric=("co_mean",), sparse=sparse)
     try:
         m1 = _forest(with_co, 4, 5)
         out = out.unionByName(_evaluate("with_co", m1, with_co))
