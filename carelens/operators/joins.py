@@ -3,10 +3,11 @@
 The dimension side (ZIP income, ZIP air means, the crosswalk) is keyed on a
 five-digit ZIP and a year, so it is small whatever the provider volume.  Its
 size is still measured before it is broadcast: the side is checkpointed into
-the shared checkpoint folder (one computation, lineage cut) and counted; above
-the limit the join falls back to a shuffle join, where adaptive execution
-splits the partition of a hot key (one ZIP may hold a large share of the
-providers) across several tasks.
+the shared checkpoint folder (one computation, lineage cut) and counted.
+Above the limit the join is a salted shuffle join: each fact row gets one of
+``SALTS`` deterministic salts and the dimension is repeated once per salt, so
+a hot key (one ZIP may hold a large share of the providers) is spread over
+that many tasks; adaptive execution can split hot partitions further.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from carelens.session import checkpoint_root
 # broadcast size limit of 8 GiB and typically a few hundred MiB.
 MAX_BROADCAST_ROWS = 5_000_000
 
+# Ways a hot key is split in the shuffle join used beyond the broadcast limit.
+SALTS = 16
+
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``df`` to the shared folder and return it with its row count."""
@@ -36,7 +40,21 @@ def join_counted(fact: DataFrame, dim: DataFrame, rows: int, on: Sequence[str],
     """Join with a dimension whose row count is known: broadcast it only below the limit."""
     if rows <= max_broadcast_rows:
         return fact.join(F.broadcast(dim), list(on), how)
-    return fact.join(dim, list(on), how)
+    return salted_join(fact, dim, on, how)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
+                salts: int = SALTS) -> DataFrame:
+    """Shuffle join that spreads every key of ``fact`` over ``salts`` tasks.
+
+    The salt is a hash of the whole fact row, so a re-run task routes rows
+    the same way.  The dimension is repeated once per salt (a generator, not
+    a cross join); each fact row meets exactly one copy of its match.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)).cast("int")
+    salted_fact = fact.withColumn("_salt", salt)
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_fact.join(salted_dim, [*on, "_salt"], how).drop("_salt")
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",

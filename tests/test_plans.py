@@ -70,3 +70,31 @@ def test_stored_panel_is_reused_and_refreshed(spark, data_root, tmp_path):
     assert rebuilt.count() == rows
     assert latest_run(spark, after) is not None
     assert latest_run(spark, before) is not None
+
+
+def test_panel_never_shuffles_providers_by_zip(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    plan = _plan(panel_store.build_panel(spark, data_dir))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning(zip5" not in plan
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from pyspark.sql import functions as F
+    from carelens.operators.joins import join_counted
+    # one hot key holding a third of the fact rows, plus keys missing on either side
+    fact = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("00001")).otherwise(
+            F.lpad((F.col("id") % 50).cast("string"), 5, "0")).alias("zip5"),
+        (F.col("id") % 5 + 2012).cast("int").alias("year"), F.col("id"))
+    dim = spark.range(45).select(F.lpad(F.col("id").cast("string"), 5, "0").alias("zip5"),
+                                 F.lit(2014).alias("year"), (F.col("id") * 1.5).alias("v"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for how in ("inner", "left", "left_anti"):
+            plain = fact.join(dim, ["zip5", "year"], how)
+            salted = join_counted(fact, dim, 10 ** 9, ["zip5", "year"], how)
+            assert "Broadcast" not in _plan(salted)
+            assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
