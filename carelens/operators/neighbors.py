@@ -58,7 +58,9 @@ def approximate_neighbors(df: DataFrame, group: str, key: str, coords: Sequence[
         coded = coded.withColumn("order_key", order_key)
         if buckets > 1:
             probs = [i / buckets for i in range(1, buckets)]
-            cuts = coded.approxQuantile("order_key", probs, 0.001)
+            # rank error well under a bucket, so buckets stay near bucket_rows
+            error = max(1e-6, min(0.001, bucket_rows / (4.0 * n)))
+            cuts = coded.approxQuantile("order_key", probs, error)
             splits = sorted(set([float("-inf")] + cuts + [float("inf")]))
             bounds = [g * 2.0 ** (BITS * len(coords)) for g in groups]
             splits = sorted(set(splits + bounds))
