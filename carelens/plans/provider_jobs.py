@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.keys import zip_form
+from carelens.functions.keys import zip5_of_text, zip_form
 from carelens.operators.enrich import zip_income_means
 from carelens.operators.joins import join_dimension
 from carelens.operators.provider import current_provider_years, in_cohort
+from carelens.plans.panel_store import write_panel
 from carelens.plans.sqlparts import (CURRENT_CTE, INCOME_CTE, WITH_PANEL, zip5_of_int_sql,
                                      zip5_sql)
-from carelens.plans.panel_store import write_panel
 from carelens.session import workspace
 from carelens.sources.tables import read_table
 from carelens.store import new_run, write_and_read
@@ -153,7 +153,6 @@ FROM current_py GROUP BY year"""
 
 def zip_form_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw provider ZIP text by form, with how many give a usable ZIP."""
-    from carelens.functions.keys import zip5_of_text
     rows = read_table(spark, data_dir, "provider_years").select("zip")
     return (rows.groupBy(zip_form("zip").alias("form"))
             .agg(F.count(F.lit(1)).alias("rows"), F.count(zip5_of_text("zip")).alias("usable")))

@@ -9,7 +9,6 @@ confusion counts.  Models are saved with the names of their feature slots.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
