@@ -153,3 +153,18 @@ def test_review_queue_is_the_farthest_per_type(spark, small):
         got = queue[mask].sort_values("rank")
         assert list(got.npi) == list(want.npi)
         assert np.allclose(got.distance, want.distance)
+
+
+def test_segment_moves_match_consecutive_years(spark, small):
+    moves = segment_jobs.provider_segment_moves(spark, small).toPandas()
+    centres = km.centres_of(segment_jobs.segment_model(spark, small))
+    pts = km.assign(km.points(load_panel(spark, small)), centres).toPandas()
+    by_key = pts.set_index(["npi", "year"])
+    want = set()
+    for (npi, year), r in by_key.iterrows():
+        if (npi, year - 1) in by_key.index and by_key.loc[(npi, year - 1), "cluster"] != r.cluster:
+            want.add((npi, year))
+    assert set(zip(moves.npi, moves.year)) == want
+    for _, m in moves.iterrows():
+        assert m.from_cluster == by_key.loc[(m.npi, m.year - 1), "cluster"]
+        assert m.to_cluster == by_key.loc[(m.npi, m.year), "cluster"]
