@@ -35,16 +35,30 @@ def materialize(df: DataFrame) -> tuple[DataFrame, int]:
     return done, done.count()
 
 
+def _join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str, null_safe: bool):
+    if not null_safe:
+        return fact.join(dim, list(on), how)
+    renamed = dim.select(*[F.col(c).alias(f"_dim_{c}") if c in on else F.col(c)
+                           for c in dim.columns])
+    cond = [fact[c].eqNullSafe(renamed[f"_dim_{c}"]) for c in on]
+    return fact.join(renamed, cond, how).drop(*[f"_dim_{c}" for c in on])
+
+
 def join_counted(fact: DataFrame, dim: DataFrame, rows: int, on: Sequence[str],
-                 how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join with a dimension whose row count is known: broadcast it only below the limit."""
+                 how: str = "inner", max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                 null_safe: bool = False) -> DataFrame:
+    """Join with a dimension whose row count is known: broadcast it only below the limit.
+
+    ``null_safe`` matches null keys to null keys (for groups where null is a
+    group of its own).
+    """
     if rows <= max_broadcast_rows:
-        return fact.join(F.broadcast(dim), list(on), how)
-    return salted_join(fact, dim, on, how)
+        return _join(fact, F.broadcast(dim), on, how, null_safe)
+    return salted_join(fact, dim, on, how, null_safe=null_safe)
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
-                salts: int = SALTS) -> DataFrame:
+                salts: int = SALTS, null_safe: bool = False) -> DataFrame:
     """Shuffle join that spreads every key of ``fact`` over ``salts`` tasks.
 
     The salt is a hash of the whole fact row, so a re-run task routes rows
@@ -54,11 +68,12 @@ def salted_join(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts)).cast("int")
     salted_fact = fact.withColumn("_salt", salt)
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_fact.join(salted_dim, [*on, "_salt"], how).drop("_salt")
+    return _join(salted_fact, salted_dim, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "inner",
-                   max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                   null_safe: bool = False) -> DataFrame:
     """Join ``fact`` with ``dim`` on ``on``, broadcasting ``dim`` when it is small."""
     dim, rows = materialize(dim)
-    return join_counted(fact, dim, rows, on, how, max_broadcast_rows)
+    return join_counted(fact, dim, rows, on, how, max_broadcast_rows, null_safe)

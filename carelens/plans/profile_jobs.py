@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.operators import profile as prof
+from carelens.operators.joins import join_dimension
 from carelens.operators.provider import current_provider_years, in_cohort
 from carelens.operators.quantiles import approx_cuts, exact_cuts, tier_of
 from carelens.plans.panel_store import load_panel
 from carelens.plans.sqlparts import CURRENT_CTE, WITH_PANEL
-from carelens.sources.schemas import panel_measure_names, PROVIDER_MEASURES, PROVIDER_STD_PAYMENTS
+from carelens.sources.schemas import PROVIDER_MEASURES, PROVIDER_STD_PAYMENTS, panel_measure_names
 from carelens.sources.tables import read_table
 
 SCORE = "avg_hcc_risk_score"
@@ -289,3 +290,42 @@ SELECT a.provider_type, a.year, a.providers,
        CASE WHEN b.mean_charges <> 0 THEN a.mean_charges / b.mean_charges END AS charges_ratio,
        a.mean_risk - b.mean_risk AS risk_change
 FROM t a JOIN t b ON b.provider_type IS NOT DISTINCT FROM a.provider_type AND b.year = a.year - 1"""
+
+
+def provider_peer_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider-year's charges and risk score as z-scores among its peers.
+
+    Peers share provider type, state and year (null is a group of its own).
+    Group means and sample deviations come from a partial aggregation, so a
+    large group adds no hot task; the per-group table (one row per type,
+    state and year) is joined back after its size is checked.  A z-score is
+    null when the value is null or the group has fewer than two values or no
+    spread.
+    """
+    panel = load_panel(spark, data_dir).select(
+        "npi", "year", "provider_type", "state", "total_submitted_charges", SCORE)
+    keys = ["provider_type", "state", "year"]
+    stats = panel.groupBy(*keys).agg(
+        F.avg("total_submitted_charges").alias("m_charges"),
+        F.stddev_samp("total_submitted_charges").alias("s_charges"),
+        F.avg(SCORE).alias("m_risk"), F.stddev_samp(SCORE).alias("s_risk"))
+    joined = join_dimension(panel, stats, keys, "inner", null_safe=True)
+
+    def z(value: str, mean: str, sd: str):
+        return F.when(F.col(sd) > 0, (F.col(value) - F.col(mean)) / F.col(sd))
+
+    return joined.select("npi", "year", "provider_type", "state",
+                         z("total_submitted_charges", "m_charges", "s_charges").alias("charges_z"),
+                         z(SCORE, "m_risk", "s_risk").alias("risk_z"))
+
+
+PROVIDER_PEER_ZSCORES_SQL = WITH_PANEL + f""",
+g AS (SELECT provider_type, state, year, avg(total_submitted_charges) AS mc,
+             stddev_samp(total_submitted_charges) AS sc, avg({SCORE}) AS mr,
+             stddev_samp({SCORE}) AS sr
+      FROM panel GROUP BY provider_type, state, year)
+SELECT p.npi, p.year, p.provider_type, p.state,
+       CASE WHEN g.sc > 0 THEN (p.total_submitted_charges - g.mc) / g.sc END AS charges_z,
+       CASE WHEN g.sr > 0 THEN (p.{SCORE} - g.mr) / g.sr END AS risk_z
+FROM panel p JOIN g ON g.provider_type IS NOT DISTINCT FROM p.provider_type
+                   AND g.state IS NOT DISTINCT FROM p.state AND g.year = p.year"""

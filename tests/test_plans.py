@@ -98,3 +98,17 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
             assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_null_safe_salted_join_matches_null_groups(spark):
+    from carelens.operators.joins import join_counted
+    fact = spark.createDataFrame([(None, 1), ("a", 2), ("a", 3), (None, 4), ("b", 5)],
+                                 "k string, v int")
+    dim = spark.createDataFrame([(None, 10.0), ("a", 20.0)], "k string, m double")
+    small = join_counted(fact, dim, 2, ["k"], "inner", null_safe=True)
+    salted = join_counted(fact, dim, 10 ** 9, ["k"], "inner", null_safe=True)
+    want = [(None, 1, 10.0), (None, 4, 10.0), ("a", 2, 20.0), ("a", 3, 20.0)]
+    def key(r):
+        return (r[0] or "", r[1])
+    assert sorted(map(tuple, small.collect()), key=key) == sorted(want, key=key)
+    assert sorted(map(tuple, salted.collect()), key=key) == sorted(want, key=key)
