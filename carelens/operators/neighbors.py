@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 15
+MAX_BUCKETS = 100_000
 
 
 def _morton(qs: Sequence[Column]) -> Column:
@@ -44,7 +45,8 @@ def approximate_neighbors(df: DataFrame, group: str, key: str, coords: Sequence[
     span = max((hi[c] - lo[c]) for c in coords) or 1.0
     cell = span / (2 ** BITS - 1) * 2.0
     n = df.count()
-    buckets = max(1, n // bucket_rows)
+    # at most MAX_BUCKETS cuts come back to the driver; beyond that buckets grow
+    buckets = min(MAX_BUCKETS, max(1, n // bucket_rows))
     groups = [r[0] for r in df.select(group).distinct().collect()]
     pairs = []
     for curve in range(curves):

@@ -16,6 +16,7 @@ import inspect
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelens.functions import keys as key_rules
@@ -46,11 +47,17 @@ def _code_fingerprint() -> str:
 
 
 def input_signature(spark: SparkSession, data_dir: str) -> str:
-    files = []
+    """Inputs and code in a few numbers: per input, its file count, bytes and a
+    hash of every (path, size, modification time), combined in Spark so the
+    file list never reaches the driver."""
+    parts = []
     for name in PANEL_INPUTS:
-        rows = list_files(spark, table_path(data_dir, name)).collect()
-        files += sorted((r.path, r.length, str(r.modified)) for r in rows)
-    return json.dumps({"files": files, "code": _code_fingerprint()})
+        r = (list_files(spark, table_path(data_dir, name))
+             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"),
+                  F.bit_xor(F.xxhash64("path", "length", "modified")).alias("hash"))
+             .first())
+        parts.append([name, r["files"], r["bytes"], r["hash"]])
+    return json.dumps({"inputs": parts, "code": _code_fingerprint()})
 
 
 def panel_base(spark: SparkSession, data_dir: str, signature: str) -> str:
