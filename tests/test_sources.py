@@ -84,3 +84,13 @@ def test_income_files_take_year_from_name(spark, tmp_path):
         paths.append(path)
     rows = sorted((r.year, r.zipcode, r.a00100) for r in read_income_files(spark, paths).collect())
     assert rows == [(2012, 2115, 100.5), (2013, 2115, 100.5)]
+
+
+def test_command_line_finds_jobs():
+    from carelens.__main__ import find_job
+    from carelens.plans.provider_jobs import provider_panel
+    from carelens.streaming.jobs import co_stream_ingest
+    assert find_job("provider_panel") is provider_panel
+    assert find_job("co_stream_ingest") is co_stream_ingest
+    with pytest.raises(SystemExit):
+        find_job("load_panel_air_missing")
