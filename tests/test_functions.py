@@ -1,5 +1,7 @@
 import hashlib
 
+from hypothesis import given, settings, strategies as st
+
 from pyspark.sql import functions as F
 
 from carelens.functions import (county_code_of, keyed_fraction, state_code_of, zip5_of_int,
@@ -45,3 +47,49 @@ def test_keyed_fraction_ignores_partitioning(spark):
     a = df.repartition(1).select("npi", keyed_fraction(7, "npi").alias("h"))
     b = df.repartition(13).select("npi", keyed_fraction(7, "npi").alias("h"))
     assert a.exceptAll(b).count() == 0 and F is not None
+
+
+def _zip5_rule(text):
+    """The ZIP rule in plain Python, to check the Spark expression against."""
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    if len(t) == 10 and t[5] == "-" and _ascii_digits(t[:5]) and _ascii_digits(t[6:]):
+        t = t[:5] + t[6:]
+    if _ascii_digits(t) and 1 <= len(t) <= 5:
+        return t.rjust(5, "0")
+    if _ascii_digits(t) and 6 <= len(t) <= 9:
+        return t.rjust(9, "0")[:5]
+    return None
+
+
+def _ascii_digits(t):
+    return len(t) > 0 and all("0" <= c <= "9" for c in t)
+
+
+def _form_rule(text):
+    if text is None:
+        return "null"
+    t = text.strip(" \t\n\r\f\v")
+    if _ascii_digits(t) and len(t) == 5:
+        return "five"
+    if _ascii_digits(t) and len(t) == 9:
+        return "nine"
+    if len(t) == 10 and t[5] == "-" and _ascii_digits(t[:5]) and _ascii_digits(t[6:]):
+        return "hyphen"
+    if _ascii_digits(t) and (1 <= len(t) <= 4 or 6 <= len(t) <= 8):
+        return "short"
+    return "other"
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(
+    st.none(),
+    st.text(alphabet="0123456789", min_size=0, max_size=11),
+    st.text(alphabet="0123456789- \t", min_size=0, max_size=12),
+    st.text(alphabet="0123456789ABK -٣", min_size=0, max_size=10)), min_size=1, max_size=60))
+def test_zip_rules_match_plain_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "zip string")
+    got = df.select(zip5_of_text("zip").alias("z"), zip_form("zip").alias("f")).collect()
+    assert [r.z for r in got] == [_zip5_rule(t) for t in texts]
+    assert [r.f for r in got] == [_form_rule(t) for t in texts]
