@@ -9,6 +9,7 @@ time) comes from the file source's metadata column.
 
 from __future__ import annotations
 
+import csv as pycsv
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,33 @@ INCOME_FILE = re.compile(r"(?:zip_income|income)_(\d{4})[^/]*\.csv$")
 
 
 def read_csv(spark: SparkSession, path: str, fields: list[tuple[str, str]]) -> DataFrame:
+    """A CSV file whose header names match ``fields``; a mismatch fails naming the file."""
     return (spark.read.schema(struct(fields))
             .option("header", "true").option("enforceSchema", "false")
             .option("mode", "FAILFAST").csv(path))
 
 
+def read_csv_by_position(spark: SparkSession, path: str, fields: list[tuple[str, str]],
+                         raw_header: list[str] | None = None) -> DataFrame:
+    """A CSV file whose own header names differ: columns take ``fields`` by position.
+
+    The header's width must equal the number of fields, and when
+    ``raw_header`` is given the header must be exactly that; otherwise the
+    read fails naming the file.  Rows of another width fail the read.
+    """
+    first = spark.read.text(path).first()
+    header = next(pycsv.reader([first.value])) if first else []
+    if len(header) != len(fields):
+        raise ValueError(f"{path}: expected {len(fields)} columns, found {len(header)}")
+    if raw_header is not None and header != list(raw_header):
+        wrong = next(i for i, (a, b) in enumerate(zip(header, raw_header)) if a != b)
+        raise ValueError(f"{path}: column {wrong + 1} is '{header[wrong]}', "
+                         f"expected '{raw_header[wrong]}'")
+    return (spark.read.schema(struct(fields))
+            .option("header", "true").option("enforceSchema", "true")
+            .option("mode", "FAILFAST").csv(path))
+
+
 def year_of_file(path: str, pattern: re.Pattern) -> int:
     m = pattern.search(path)
     if not m:
@@ -34,14 +57,21 @@ def year_of_file(path: str, pattern: re.Pattern) -> int:
     return int(m.group(1))
 
 
-def read_provider_delivery(spark: SparkSession, path: str) -> DataFrame:
+def read_provider_delivery(spark: SparkSession, path: str, by_position: bool = False,
+                           raw_header: list[str] | None = None) -> DataFrame:
     """One provider file in the common layout, with source_file and loaded_at.
 
     Files before 2014 lack the standardized payment columns; they come back
-    as nulls.  The year column is taken from the file name.
+    as nulls.  The year column is taken from the file name.  With
+    ``by_position`` the file keeps its own header names and columns are
+    named by position after a width (and optional header) check.
     """
     year = year_of_file(path, PROVIDER_FILE)
-    df = read_csv(spark, path, provider_delivery_fields(year))
+    fields = provider_delivery_fields(year)
+    if by_position:
+        df = read_csv_by_position(spark, path, fields, raw_header)
+    else:
+        df = read_csv(spark, path, fields)
     lineage = {"source_file": F.col("_metadata.file_name"),
                "loaded_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
                "year": F.lit(year)}

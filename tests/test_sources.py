@@ -94,3 +94,24 @@ def test_command_line_finds_jobs():
     assert find_job("co_stream_ingest") is co_stream_ingest
     with pytest.raises(SystemExit):
         find_job("load_panel_air_missing")
+
+
+def test_positional_read_renames_raw_headers(spark, tmp_path):
+    fields = provider_delivery_fields(2014)
+    raw = [f"Raw Column {i}" for i in range(len(fields))]  # made-up raw header names
+    path = str(tmp_path / "provider_2014.csv")
+    _write_csv(path, raw, [_row(fields, 1000000001, "00601")])
+    r = read_provider_delivery(spark, path, by_position=True, raw_header=raw).first()
+    assert (r.npi, r.zip, r.year, r.total_submitted_charges) == (1000000001, "00601", 2014, 12.5)
+    with pytest.raises(ValueError, match="provider_2014.csv: column 2"):
+        read_provider_delivery(spark, path, by_position=True,
+                               raw_header=raw[:1] + ["Other"] + raw[2:])
+
+
+def test_positional_read_checks_width(spark, tmp_path):
+    fields = provider_delivery_fields(2012)
+    path = str(tmp_path / "provider_2012.csv")
+    _write_csv(path, [f"c{i}" for i in range(len(fields) + 3)],
+               [_row(fields, 1000000001, "02115") + [1, 2, 3]])
+    with pytest.raises(ValueError, match="provider_2012.csv: expected"):
+        read_provider_delivery(spark, path, by_position=True)
