@@ -114,3 +114,15 @@ def histogram(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
                     (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
                     (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
                     "rows"))
+
+
+def value_counts(df: DataFrame, column: str, top: int | None = None) -> DataFrame:
+    """Rows per value of ``column`` (null is a value), most frequent first.
+
+    Counted by a partial aggregation, so a frequent value adds one row per
+    task to the shuffle; with ``top`` only the first rows in that order are
+    kept (ties by value, null last).
+    """
+    counts = (df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
+              .orderBy(F.col("count").desc(), F.col(column).asc_nulls_last()))
+    return counts.limit(top) if top is not None else counts

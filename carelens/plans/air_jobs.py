@@ -10,6 +10,7 @@ from carelens.operators.enrich import (CARBON_MONOXIDE, county_annual_means,
 from carelens.operators.joins import join_counted, join_dimension, materialize
 from carelens.functions.keys import zip5_of_text
 from carelens.operators.provider import in_cohort
+from carelens.operators.profile import value_counts
 from carelens.operators.stats import pearson
 from carelens.plans.panel_store import load_panel
 from carelens.plans.sqlparts import (COUNTY_MEANS_CTE, CO_ZIP_CTE, WITH_PANEL,
@@ -116,15 +117,9 @@ PROVIDER_PANEL_HAP_SQL = (WITH_PANEL + "," + HAP_ZIP_CTE +
                           "JOIN hap_zip h ON h.zip5 = p.zip5 AND h.year = p.year")
 
 
-def _frequency(df: DataFrame, column: str, top: int) -> DataFrame:
-    return (df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-            .orderBy(F.col("count").desc(), F.col(column).asc_nulls_last())
-            .limit(top))
-
-
 def co_sample_duration_counts(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """Readings per sample duration as delivered, most frequent first (top 100)."""
-    return _frequency(read_table(spark, data_dir, "co_daily"), "sample_duration", top)
+    return value_counts(read_table(spark, data_dir, "co_daily"), "sample_duration", top)
 
 
 CO_SAMPLE_DURATION_COUNTS_SQL = """
@@ -134,7 +129,7 @@ ORDER BY count DESC, sample_duration ASC NULLS LAST LIMIT 100"""
 
 def hap_parameter_counts(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """Readings per hazardous pollutant as delivered, top 100 by count."""
-    return _frequency(read_table(spark, data_dir, "hap_daily"), "parameter_name", top)
+    return value_counts(read_table(spark, data_dir, "hap_daily"), "parameter_name", top)
 
 
 HAP_PARAMETER_COUNTS_SQL = """
