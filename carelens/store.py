@@ -35,7 +35,7 @@ def mark_done(spark: SparkSession, path: str, note: str = "") -> None:
 def _done_paths(spark: SparkSession, base: str) -> list[str]:
     try:
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", "part-*").load(base).select("path").collect())
+                 .option("pathGlobFilter", "part-*.txt").load(base).select("path").collect())
     except AnalysisException:
         return []
     return [m.group(1) for (p,) in files if (m := _DONE.match(p))]
