@@ -87,9 +87,10 @@ def read_provider_delivery(spark: SparkSession, path: str, by_position: bool = F
     return df.select(*cols)
 
 
-def read_provider_deliveries(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_provider_deliveries(spark: SparkSession, paths: list[str],
+                             by_position: bool = False) -> DataFrame:
     """Several yearly provider files, each read with its own layout, stacked by name."""
-    return union_all([read_provider_delivery(spark, p) for p in paths])
+    return union_all([read_provider_delivery(spark, p, by_position) for p in paths])
 
 
 def read_income_file(spark: SparkSession, path: str) -> DataFrame:
