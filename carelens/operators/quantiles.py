@@ -62,12 +62,17 @@ def grouped_exact_cuts(df: DataFrame, group: str | None, value: str,
     first = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"),
                                   F.percentile_approx("v", margins, accuracy).alias("q")).collect()
     sizes = {r["g"]: r["n"] for r in first}
-    state = {}
+    state, small = {}, {}
     for r in first:
         for i, (a, b) in enumerate(probs):
-            state[(r["g"], i)] = {"k": _rank(r["n"], a, b), "lo": r["q"][2 * i],
-                                  "hi": r["q"][2 * i + 1]}
-    for _ in range(MAX_ROUNDS):
+            entry = {"k": _rank(r["n"], a, b), "lo": r["q"][2 * i], "hi": r["q"][2 * i + 1]}
+            if r["n"] <= MAX_BRACKET_VALUES:
+                # few enough values to walk them all: no bracket pass needed
+                entry.update(lo=None, hi=None, below=0, inside=r["n"])
+                small[(r["g"], i)] = entry
+            else:
+                state[(r["g"], i)] = entry
+    for _ in range(MAX_ROUNDS if state else 0):
         _count_brackets(vals, state, len(probs))
         wide = {key: s for key, s in state.items()
                 if s["below"] < s["k"] <= s["below"] + s["inside"]
@@ -83,6 +88,7 @@ def grouped_exact_cuts(df: DataFrame, group: str | None, value: str,
             break
         if wide:
             _narrow(vals, wide, accuracy)
+    state.update(small)
     cuts = _walk(vals, state, len(probs))
     keyed = {(None if group is None else gk, i): c for (gk, i), c in cuts.items()}
     return ({None if group is None else k: n for k, n in sizes.items()}, keyed)
@@ -90,6 +96,10 @@ def grouped_exact_cuts(df: DataFrame, group: str | None, value: str,
 
 def _count_brackets(vals: DataFrame, state: dict, m: int) -> None:
     aggs = []
+    groups = {gk for gk, _ in state}
+    if groups:
+        keep = F.col("g").isin([g for g in groups if g is not None])
+        vals = vals.where(keep | F.col("g").isNull() if None in groups else keep)
     for i in range(m):
         lo = _lookup({gk: s["lo"] for (gk, j), s in state.items() if j == i})
         hi = _lookup({gk: s["hi"] for (gk, j), s in state.items() if j == i})
@@ -102,8 +112,9 @@ def _count_brackets(vals: DataFrame, state: dict, m: int) -> None:
         aggs += [F.count_if(below).alias(f"b{i}"), F.count_if(inside).alias(f"i{i}")]
     for r in vals.groupBy("g").agg(*aggs).collect():
         for i in range(m):
-            s = state[(r["g"], i)]
-            s["below"], s["inside"] = r[f"b{i}"], r[f"i{i}"]
+            s = state.get((r["g"], i))
+            if s is not None:
+                s["below"], s["inside"] = r[f"b{i}"], r[f"i{i}"]
 
 
 def _narrow(vals: DataFrame, wide: dict, accuracy: int) -> None:
