@@ -50,8 +50,9 @@ def grouped_exact_cuts(df: DataFrame, group: str | None, value: str,
                        accuracy: int = SKETCH_ACCURACY) -> tuple[dict, dict]:
     """Per group, for each probability a/b, the smallest v with #(<= v) >= n_g * a / b.
 
-    Returns ({group: n}, {(group, i): cut}); nulls are ignored.  With
-    ``group`` None the whole table is one group (key None).
+    Returns ({group: n}, {(group, i): cut}); null values are ignored and
+    group values must not be null.  With ``group`` None the whole table is
+    one group (key None).
     """
     g = F.col(group) if group else F.lit(0)
     vals = df.select(g.alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
@@ -61,6 +62,8 @@ def grouped_exact_cuts(df: DataFrame, group: str | None, value: str,
         margins += [max(0.0, a / b - eps), min(1.0, a / b + eps)]
     first = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"),
                                   F.percentile_approx("v", margins, accuracy).alias("q")).collect()
+    if any(r["g"] is None for r in first):
+        raise ValueError(f"{group}: group values must not be null")
     sizes = {r["g"]: r["n"] for r in first}
     state, small = {}, {}
     for r in first:
