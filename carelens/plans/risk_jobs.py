@@ -193,20 +193,28 @@ def _forest_4_5(spark: SparkSession, data_dir: str) -> tuple[RandomForestClassif
         prepared.release()
 
 
-def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Named, normalised impurity importances of the depth-4, five-tree forest."""
+def _importances(spark: SparkSession, data_dir: str) -> list[tuple[int, str, float]]:
+    """(slot, feature, importance) of the depth-4, five-tree forest, one per vector slot."""
     model, slots = _forest_4_5(spark, data_dir)
     imp = model.featureImportances.toArray()
-    rows = [(i, slots[i], float(imp[i])) for i in range(len(slots))]
-    return spark.createDataFrame(rows, "slot int, feature string, importance double")
+    return [(i, slots[i], float(imp[i])) for i in range(len(slots))]
+
+
+def forest_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named, normalised impurity importances of the depth-4, five-tree forest."""
+    return spark.createDataFrame(_importances(spark, data_dir),
+                                 "slot int, feature string, importance double")
 
 
 def top_risk_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The five most important features of the depth-4, five-tree forest."""
-    ranked = forest_feature_importances(spark, data_dir)
-    w = Window.orderBy(F.col("importance").desc(), F.col("slot"))
-    return (ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(F.col("rank").cast("int"), "feature", "importance"))
+    """The five most important features of the depth-4, five-tree forest.
+
+    The importances are one value per feature slot of the model, so they
+    are ranked where the model is, not by a window over a table.
+    """
+    ranked = sorted(_importances(spark, data_dir), key=lambda r: (-r[2], r[0]))[:k]
+    return spark.createDataFrame([(i + 1, f, v) for i, (_, f, v) in enumerate(ranked)],
+                                 "rank int, feature string, importance double")
 
 
 def compare_air_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
