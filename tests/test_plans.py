@@ -112,3 +112,10 @@ def test_null_safe_salted_join_matches_null_groups(spark):
         return (r[0] or "", r[1])
     assert sorted(map(tuple, small.collect()), key=key) == sorted(want, key=key)
     assert sorted(map(tuple, salted.collect()), key=key) == sorted(want, key=key)
+
+
+def test_review_queue_limits_each_type_before_the_shuffle(spark, data_root):
+    from carelens.plans import segment_jobs
+    data_dir = os.path.join(data_root, "sf0.001")
+    plan = _plan(segment_jobs.provider_review_queue(spark, data_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
