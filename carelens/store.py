@@ -85,15 +85,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         .write.mode("errorifexists").text(path))
 
 
-def batch_attempt_path(base: str, batch_id: int) -> str:
-    return f"{base.rstrip('/')}/batch={batch_id:012d}/attempt-{uuid.uuid4().hex[:8]}"
+def batch_attempt_path(base: str, batch_id: int, kind: str = "batch") -> str:
+    return f"{base.rstrip('/')}/{kind}={batch_id:012d}/attempt-{uuid.uuid4().hex[:8]}"
 
 
-def complete_batches(spark: SparkSession, base: str) -> dict[int, str]:
-    """One complete attempt folder per batch id written below ``base``."""
+def complete_batches(spark: SparkSession, base: str, kind: str = "batch") -> dict[int, str]:
+    """One complete attempt folder per id written below ``base`` (``kind=<id>/attempt-...``)."""
     out: dict[int, str] = {}
     for path in _done_paths(spark, base):
-        m = re.search(r"/batch=(\d{12})/attempt-[0-9a-f]{8}$", path)
+        m = re.search(rf"/{kind}=(\d{{12}})/attempt-[0-9a-f]{{8}}$", path)
         if m:
             out[int(m.group(1))] = max(out.get(int(m.group(1)), ""), path)
     return out

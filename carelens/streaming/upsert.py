@@ -5,7 +5,9 @@ the table as that batch's own folder; the current
 table is the newest version of every key over all batches, so a newer
 delivery always wins and an older one arriving later never replaces it.
 Writes are append-only: a replayed batch that already completed is
-skipped, and nothing written earlier is rewritten or removed.
+skipped, and nothing written earlier is rewritten or removed.  Every few
+batches the current table is written as a snapshot, so reading it costs the
+snapshot plus the batches after it, not the whole history.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from carelens.store import (batch_attempt_path, batch_done, complete_batches, ma
                             write_table)
 
 KEY = ["npi", "year"]
+# Batches between snapshots of the current table.
+COMPACT_EVERY = 20
 NEWEST_FIRST = ["loaded_at", "source_file"]
 
 
@@ -33,29 +37,51 @@ def provider_stream(spark: SparkSession, source: str, glob: str | None = None,
     return reader.parquet(source)
 
 
-def merge_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+def merge_batch(batch: DataFrame, table: str, batch_id: int,
+                compact_every: int = COMPACT_EVERY) -> None:
     """Add one batch's newest version of each (npi, year) to ``table``.
 
     A batch that already completed (a replay after a restart) is skipped;
-    an interrupted attempt is ignored by readers and written again.
+    an interrupted attempt is ignored by readers and written again.  Every
+    ``compact_every`` batches the current table is also written as a
+    snapshot, so readers need only the snapshot and the batches after it.
     """
     spark = batch.sparkSession
-    if batch_done(spark, table, batch_id):
+    if not batch_done(spark, table, batch_id):
+        winners = with_zip5(latest_per_key(batch, KEY, NEWEST_FIRST))
+        path = batch_attempt_path(table, batch_id)
+        write_table(winners, path)
+        mark_done(spark, path)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, table, batch_id)
+
+
+def compact(spark: SparkSession, table: str, upto: int) -> None:
+    """Write the current table as of batch ``upto`` as a new snapshot (nothing is removed)."""
+    if upto in complete_batches(spark, table, "snapshot"):
         return
-    winners = with_zip5(latest_per_key(batch, KEY, NEWEST_FIRST))
-    path = batch_attempt_path(table, batch_id)
-    write_table(winners, path)
+    current = _current(spark, table, upto)
+    path = batch_attempt_path(table, upto, "snapshot")
+    write_table(current, path)
     mark_done(spark, path)
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current table: the newest version of every (npi, year) over all batches."""
+def _current(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
     schema = struct(PROVIDER_FIELDS + [("zip5", "string")])
-    batches = complete_batches(spark, table)
-    if not batches:
+    snapshots = {k: v for k, v in complete_batches(spark, table, "snapshot").items()
+                 if upto is None or k <= upto}
+    start = max(snapshots) if snapshots else -1
+    paths = [snapshots[start]] if snapshots else []
+    paths += [p for k, p in sorted(complete_batches(spark, table).items())
+              if k > start and (upto is None or k <= upto)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*batches.values())
-    return latest_per_key(rows, KEY, NEWEST_FIRST)
+    return latest_per_key(spark.read.schema(schema).parquet(*paths), KEY, NEWEST_FIRST)
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current table: the newest snapshot merged with the batches written after it."""
+    return _current(spark, table)
 
 
 def start_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,

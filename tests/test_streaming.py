@@ -113,3 +113,20 @@ def test_upsert_keeps_newest_and_replays_cleanly(spark, tmp_path):
     assert got == sorted(tuple(r) for r in want.select(*cols).collect())
     assert sorted(tuple(r) for r in again.select(*cols).collect()) == got
     assert (1000000002, 2014, "provider_2014_late.csv", 21.0, "02115") in got
+
+
+def test_upsert_snapshots_give_the_same_table(spark, tmp_path):
+    table = str(tmp_path / "out")
+    t = dt.datetime(2015, 3, 1)
+    schema = struct(PROVIDER_FIELDS)
+    batches = [[_delivery(1000000000 + (i % 4), 2014, f"provider_2014_{i:02d}.csv",
+                          t + dt.timedelta(days=i), float(i))] for i in range(7)]
+    for i, rows in enumerate(batches):
+        upsert.merge_batch(spark.createDataFrame(rows, schema), table, i, compact_every=3)
+    assert sorted(upsert.complete_batches(spark, table, "snapshot")) == [2, 5]
+    got = sorted(tuple(r) for r in upsert.read_current(spark, table)
+                 .select("npi", "source_file", "total_submitted_charges").collect())
+    assert got == [(1000000000, "provider_2014_04.csv", 4.0),
+                   (1000000001, "provider_2014_05.csv", 5.0),
+                   (1000000002, "provider_2014_06.csv", 6.0),
+                   (1000000003, "provider_2014_03.csv", 3.0)]
