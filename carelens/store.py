@@ -32,10 +32,10 @@ def mark_done(spark: SparkSession, path: str, note: str = "") -> None:
     write_text(spark, f"{path}.done", note)
 
 
-def _done_paths(spark: SparkSession, base: str) -> list[str]:
+def _done_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Runs or attempts whose marker matches the glob ``pattern`` (markers only are listed)."""
     try:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", "part-*.txt").load(base).select("path").collect())
+        files = spark.read.format("binaryFile").load(pattern).select("path").collect()
     except AnalysisException:
         return []
     return [m.group(1) for (p,) in files if (m := _DONE.match(p))]
@@ -43,7 +43,7 @@ def _done_paths(spark: SparkSession, base: str) -> list[str]:
 
 def latest_run(spark: SparkSession, base: str) -> str | None:
     """The newest complete run folder below ``base``, or None."""
-    runs = [p for p in _done_paths(spark, base) if p.rsplit("/", 1)[-1].startswith("run-")]
+    runs = _done_paths(spark, f"{base.rstrip('/')}/run-*.done/part-*.txt")
     return max(runs) if runs else None
 
 
@@ -92,7 +92,8 @@ def batch_attempt_path(base: str, batch_id: int, kind: str = "batch") -> str:
 def complete_batches(spark: SparkSession, base: str, kind: str = "batch") -> dict[int, str]:
     """One complete attempt folder per id written below ``base`` (``kind=<id>/attempt-...``)."""
     out: dict[int, str] = {}
-    for path in _done_paths(spark, base):
+    pattern = f"{base.rstrip('/')}/{kind}=*/attempt-*.done/part-*.txt"
+    for path in _done_paths(spark, pattern):
         m = re.search(rf"/{kind}=(\d{{12}})/attempt-[0-9a-f]{{8}}$", path)
         if m:
             out[int(m.group(1))] = max(out.get(int(m.group(1)), ""), path)
@@ -101,4 +102,5 @@ def complete_batches(spark: SparkSession, base: str, kind: str = "batch") -> dic
 
 def batch_done(spark: SparkSession, base: str, batch_id: int) -> bool:
     """Whether batch ``batch_id`` below ``base`` has a complete attempt (lists that batch only)."""
-    return bool(complete_batches(spark, f"{base.rstrip('/')}/batch={batch_id:012d}"))
+    pattern = f"{base.rstrip('/')}/batch={batch_id:012d}/attempt-*.done/part-*.txt"
+    return bool(_done_paths(spark, pattern))
