@@ -115,3 +115,15 @@ def test_positional_read_checks_width(spark, tmp_path):
                [_row(fields, 1000000001, "02115") + [1, 2, 3]])
     with pytest.raises(ValueError, match="provider_2012.csv: expected"):
         read_provider_delivery(spark, path, by_position=True)
+
+
+def test_command_line_writes_a_new_run(spark, data_root, tmp_path, capsys):
+    from carelens.__main__ import main
+    from carelens.store import latest_run
+    small = os.path.join(data_root, "sf0.001")
+    out = str(tmp_path / "results")
+    assert main(["zip_mean_income", small, "--output", out]) == 0
+    run = latest_run(spark, out)
+    printed = capsys.readouterr().out.strip()
+    assert run is not None and run.rsplit("/", 1)[-1] == printed.rsplit("/", 1)[-1]
+    assert spark.read.parquet(run).count() > 0
