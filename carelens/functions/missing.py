@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType
 
 
 def is_missing(name: str, dtype: DataType) -> Column:
+    """True where the column is null, or NaN for floating-point columns."""
     c = F.col(name)
     if isinstance(dtype, (DoubleType, FloatType)):
         return c.isNull() | F.isnan(c)

@@ -28,12 +28,14 @@ class LeakError(ValueError):
 
 
 def numeric_feature_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Numeric columns usable as features: never the keys, the score or a label."""
     skip = NEVER_FEATURES | set(exclude)
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, NumericType) and f.name not in skip]
 
 
 def check_no_leak(features: Sequence[str], forbidden: Sequence[str] = ()) -> None:
+    """Raise LeakError when a label, its source or a row key is among the features."""
     bad = sorted((set(features) & (NEVER_FEATURES | set(forbidden))))
     if bad:
         raise LeakError(f"not allowed as features: {bad}")
@@ -46,6 +48,7 @@ def prepare(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 def encoder_pipeline(categorical: Sequence[str], numeric: Sequence[str],
                      output: str = "features") -> Pipeline:
+    """Indexers and one-hot encoders for the categories, then the vector assembler."""
     check_no_leak(list(numeric))
     idx = [f"{c}__idx" for c in categorical]
     vec = [f"{c}__vec" for c in categorical]

@@ -36,6 +36,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
 
 
 def missing_summary(df: DataFrame) -> DataFrame:
+    """Number of columns, columns with gaps, and rows, in one pass."""
     return (missing_counts(df)
             .agg(F.count(F.lit(1)).cast("int").alias("columns"),
                  F.count_if(F.col("missing") > 0).cast("int").alias("with_missing"),
@@ -55,6 +56,7 @@ def sparse_column_names(df: DataFrame, max_missing: float = 0.30) -> list[str]:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the columns with a numeric type."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
@@ -65,6 +67,7 @@ def fill_missing(df: DataFrame, value: float = 0, subset: list[str] | None = Non
 
 
 def complete_case_count(df: DataFrame) -> DataFrame:
+    """Rows, and rows with no missing value in any column, in one pass."""
     any_missing = F.lit(False)
     for f in df.schema.fields:
         any_missing = any_missing | is_missing(f.name, f.dataType)

@@ -17,6 +17,7 @@ VALID_YEARS = (2012, 2016)
 
 
 def with_zip5(providers: DataFrame) -> DataFrame:
+    """Adds zip5, the normalised five-digit ZIP of the raw zip text."""
     return providers.withColumn("zip5", zip5_of_text("zip"))
 
 
@@ -36,6 +37,7 @@ def in_cohort() -> Column:
 
 
 def panel_columns() -> list[str]:
+    """Columns of the panel, in order."""
     return (["npi", "year", "zip5", "state", "entity_code", "provider_type"]
             + panel_measure_names() + ["avg_income"])
 
@@ -67,11 +69,13 @@ def provider_panel(providers: DataFrame, income: DataFrame,
 
 
 def valid_delivery_row() -> Column:
+    """A delivered row with a study year and a possible npi."""
     return (F.col("year").between(*VALID_YEARS)
             & F.col("npi").between(*VALID_NPI))
 
 
 def quarantine_reason() -> Column:
+    """Why a delivered row is not valid."""
     return (F.when(F.col("year").isNull(), F.lit("year missing"))
              .when(~F.col("year").between(*VALID_YEARS), F.lit("year outside 2012-2016"))
              .when(F.col("npi").isNull(), F.lit("npi missing"))

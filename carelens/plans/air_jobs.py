@@ -24,6 +24,7 @@ DEFAULT_HAP_POLLUTANT = "Benzene"
 
 
 def co_county_means(readings: DataFrame) -> DataFrame:
+    """Yearly county means of every pollutant in the readings, as co_mean."""
     return county_annual_means(readings).withColumnRenamed("mean", "co_mean")
 
 
@@ -35,6 +36,7 @@ def co_zip_means(readings: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def hap_zip_means(readings: DataFrame, crosswalk: DataFrame, pollutant: str) -> DataFrame:
+    """One hazardous pollutant's yearly county means spread to ZIPs, as hap_mean."""
     means = county_annual_means(readings, pollutant)
     return (spread_to_zips(means, crosswalk, "mean")
             .select("zip5", "year", "parameter_name", "county_fips",

@@ -21,6 +21,7 @@ MODEL_LAYOUT = 3
 
 
 def model_base(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder holding the saved runs of one named model for an input folder."""
     return workspace(spark, data_dir, "models", f"layout{MODEL_LAYOUT}", name)
 
 

@@ -32,6 +32,7 @@ _RULES = [key_rules, provider, enrich, dedupe, joins, schemas]
 
 
 def panel_schema() -> StructType:
+    """Declared schema of the written panel."""
     types = dict(schemas.PROVIDER_FIELDS)
     fields = [(n, "double" if n == "avg_income" else types.get(n, "string"))
               for n in provider.panel_columns()]

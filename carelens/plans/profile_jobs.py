@@ -132,6 +132,7 @@ FROM b GROUP BY bin, lo, hi"""
 
 
 def tiered(panel: DataFrame, cut1: float, cut2: float) -> DataFrame:
+    """Scored panel rows with their tier under the given cuts."""
     return (panel.where(F.col(SCORE).isNotNull())
             .select("npi", "year", SCORE, tier_of(SCORE, [cut1, cut2]).alias("tier"),
                     F.lit(cut1).cast("double").alias("cut1"),
@@ -139,11 +140,13 @@ def tiered(panel: DataFrame, cut1: float, cut2: float) -> DataFrame:
 
 
 def exact_tertiles(panel: DataFrame) -> tuple[float, float]:
+    """Exact tertile cuts of the panel's risk score."""
     _, (cut1, cut2) = exact_cuts(panel, SCORE, TERTILES)
     return cut1, cut2
 
 
 def risk_tiers_frame(panel: DataFrame) -> DataFrame:
+    """Scored panel rows with tiers from exact tertiles."""
     cut1, cut2 = exact_tertiles(panel)
     return tiered(panel, cut1, cut2)
 

@@ -92,6 +92,7 @@ def prepare_rows(panel: DataFrame, extra_numeric: tuple[str, ...] = (),
 
 
 def metrics_rows(name: str, predictions: DataFrame, train_rows: int, test_rows: int) -> DataFrame:
+    """Weighted metrics of the predictions plus row counts, as (model, metric, value)."""
     metrics = weighted_metrics(confusion_counts(predictions))
     spark = predictions.sparkSession
     counts = spark.createDataFrame([("train_rows", float(train_rows)),

@@ -13,6 +13,7 @@ END"""
 
 
 def zip5_sql(col: str) -> str:
+    """Reference-SQL form of the raw ZIP text rule."""
     trimmed = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     z2 = (f"(CASE WHEN regexp_matches({trimmed}, '^[0-9]{{5}}-[0-9]{{4}}$') "
           f"THEN replace({trimmed}, '-', '') ELSE {trimmed} END)")
@@ -20,6 +21,7 @@ def zip5_sql(col: str) -> str:
 
 
 def zip5_of_int_sql(col: str) -> str:
+    """Reference-SQL form of the integer ZIP rule."""
     return f"CASE WHEN {col} BETWEEN 0 AND 99999 THEN lpad(CAST({col} AS VARCHAR), 5, '0') END"
 
 

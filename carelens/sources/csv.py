@@ -51,6 +51,7 @@ def read_csv_by_position(spark: SparkSession, path: str, fields: list[tuple[str,
 
 
 def year_of_file(path: str, pattern: re.Pattern) -> int:
+    """The year in a delivered file's name; fails naming the file without one."""
     m = pattern.search(path)
     if not m:
         raise ValueError(f"{path}: file name carries no year")
@@ -107,6 +108,7 @@ def read_income_files(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames by column name."""
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

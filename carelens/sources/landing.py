@@ -42,6 +42,7 @@ def land_providers(rows: DataFrame, target: str, quarantine: str) -> DataFrame:
 
 
 def land_income(rows: DataFrame, target: str, quarantine: str) -> DataFrame:
+    """Land income rows: valid brackets and years, plus zip5, by year."""
     valid = F.col("agi_stub").between(1, 6) & F.col("year").between(2012, 2016)
     reason = (F.when(~F.coalesce(F.col("year").between(2012, 2016), F.lit(False)),
                      F.lit("year outside 2012-2016"))

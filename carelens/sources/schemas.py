@@ -99,10 +99,12 @@ AIR_MONITOR_KEY = ["state_code", "county_code", "site_num", "parameter_code", "p
 
 
 def ddl(fields: list[tuple[str, str]]) -> str:
+    """Fields as a DDL column list."""
     return ", ".join(f"`{name}` {kind}" for name, kind in fields)
 
 
 def struct(fields: list[tuple[str, str]]) -> StructType:
+    """Fields as a StructType."""
     return StructType.fromDDL(ddl(fields))
 
 
@@ -116,6 +118,7 @@ TABLE_FIELDS = {
 
 
 def table_schema(name: str) -> StructType:
+    """Declared schema of one raw table."""
     return struct(TABLE_FIELDS[name])
 
 

@@ -10,6 +10,7 @@ from carelens.sources.schemas import table_schema
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a raw table below the input folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 

@@ -23,6 +23,7 @@ _DONE = re.compile(r"^(.*/(?:run-\d{8}T\d{12}-|attempt-)[0-9a-f]{8})\.done/part-
 
 
 def new_run(base: str) -> str:
+    """A new, not yet existing run folder below ``base``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -86,6 +87,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def batch_attempt_path(base: str, batch_id: int, kind: str = "batch") -> str:
+    """A new attempt folder for one streaming batch (or snapshot) id."""
     return f"{base.rstrip('/')}/{kind}={batch_id:012d}/attempt-{uuid.uuid4().hex[:8]}"
 
 

@@ -29,6 +29,7 @@ NEWEST_FIRST = ["loaded_at", "source_file"]
 
 def provider_stream(spark: SparkSession, source: str, glob: str | None = None,
                     max_files: int | None = None) -> DataFrame:
+    """Arriving provider delivery files below ``source``, with the declared schema."""
     reader = spark.readStream.schema(struct(PROVIDER_FIELDS))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -86,6 +87,7 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
 
 def start_upsert(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                  interval: str = "1 minute") -> StreamingQuery:
+    """Start merging arriving deliveries into ``table``, progress kept in ``checkpoint``."""
     writer = (stream.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, table, batch_id))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else \
