@@ -10,7 +10,7 @@ shuffled: a passage found everywhere adds one stretch per group of texts.
 Where stretches meet, the suffixes of their texts are put in order.  Starting
 from the empty string, breadth-first backward extension on the Burrows-Wheeler
 transform splits the suffixes into intervals with a common prefix of one, two,
-three bytes and so on, drops those that hold a single suffix, and stops at the
+three symbols and so on, drops those that hold a single suffix, and stops at the
 minimum length.  Each interval left is one repeated run; the text with the
 smallest id keeps it.
 
@@ -34,7 +34,8 @@ from carelens.llm.text import EXACT_VALUES, mix, pieces, range_hashes
 
 LEAST = 50
 ANCHOR = 16
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 _STRETCH = np.dtype([("key", "<u8"), ("doc", "<i8"), ("size", "<u4"), ("several", "?")])
 _VERDICT = np.dtype([("key", "<u8"), ("start", "<u4"), ("end", "<u4"), ("doc", "<i8")])
@@ -59,9 +60,22 @@ def anchors(data: np.ndarray, starts: np.ndarray,
 def _string_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the ``ANCHOR`` bytes from each place on."""
     n = len(data) - ANCHOR + 1
-    eight = np.lib.stride_tricks.sliding_window_view(data, 8)
-    word = np.ascontiguousarray(eight).view("<u8").ravel()
-    return mix(word[:n] * np.uint64(0x9E3779B97F4A7C15) + word[ANCHOR - 8:ANCHOR - 8 + n])
+    word = _eight_bytes(data, "<u8")
+    found = word[:n] * np.uint64(0x9E3779B97F4A7C15)
+    found ^= found >> np.uint64(29)
+    found += word[ANCHOR - 8:ANCHOR - 8 + n]
+    found *= np.uint64(0xBF58476D1CE4E5B9)
+    found ^= found >> np.uint64(32)
+    return found
+
+
+def _eight_bytes(data: np.ndarray, kind: str) -> np.ndarray:
+    """The eight bytes from each place on as one number; zeros follow the data."""
+    padded = np.concatenate([data, np.zeros(15, np.uint8)])
+    out = np.empty(len(data) + 7 & ~7, kind)
+    for k in range(8):
+        out[k::8] = padded[k:k + len(out)].view(kind)
+    return out[:len(data)]
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -97,7 +111,7 @@ def _list_anchors(parts: int):
     def collect(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         found, docs = [], []
-        for i, _, data, starts in pieces(table["text"]):
+        for i, _, data, starts in pieces(table["text"], PIECE_BYTES):
             anchor, row, _, _ = anchors(data, starts)
             found.append(anchor)
             docs.append(ids[i + row])
@@ -125,12 +139,17 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     lists = [np.frombuffer(v.as_py(), "<u4") for v in table["anchors"]]
     several = [np.unpackbits(np.frombuffer(v.as_py(), np.uint8), count=len(a)).astype(bool)
                for v, a in zip(table["several"], lists)]
-    values, counts = np.unique(np.concatenate(lists), return_counts=True)
-    shared = np.union1d(values[counts > 1], np.concatenate([a[s] for a, s in zip(lists, several)]))
-    home = table["home"][0].as_py()
-    rows = []
+    every = np.concatenate(lists)
+    order = np.argsort(every, kind="stable")
+    ranked, known = every[order], np.concatenate(several)[order]
+    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)])
+    sizes = np.diff(np.append(first, len(ranked)))
+    shared = np.empty(len(every), bool)
+    shared[order] = np.repeat((sizes > 1) | np.logical_or.reduceat(known, first), sizes)
+    home, rows, end = table["home"][0].as_py(), [], 0
     for part, mine in zip(table["part"].to_pylist(), lists):
-        kept = mine[np.isin(mine, shared)]
+        kept = mine[shared[end:end + len(mine)]]
+        end += len(mine)
         if len(kept):
             rows.append((part, home, kept.tobytes()))
     return _rows({"part": "int32", "home": "int32", "anchors": "binary"}, rows)
@@ -148,7 +167,7 @@ def _send_stretches(parts: int):
              for h, v in zip(shared["home"].to_pylist(), shared["anchors"])]))
         ids = texts["doc_id"].to_numpy()
         found, keys, content = [], [], []
-        for i, _, data, starts in pieces(texts["text"]):
+        for i, _, data, starts in pieces(texts["text"], PIECE_BYTES):
             anchor, row, first, end = anchors(data, starts)
             key = (_home(anchor, parts).astype(np.uint64) << np.uint64(32)) \
                 | (anchor >> np.uint64(32))
@@ -202,46 +221,66 @@ def _cut(data: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     """Places in the data ordered by at least ``depth`` bytes from there on, by prefix doubling."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    first = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(data)])
-    key, reach = first.view(">u8").ravel().astype(np.uint64), 8
+    bits = max(len(data).bit_length(), 8)
+    reach = max(1, min(5, (64 - bits) // 8))
+    key, width = _eight_bytes(data, ">u8").astype(np.uint64) >> np.uint64(64 - 8 * reach), 8 * reach
     while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        rank = np.empty(len(data), np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+        order, ranked = _sorted_places(key, width, bits)
         if reach >= depth:
             return order
+        rank = np.empty(len(data), np.uint64)
+        rank[order] = np.cumsum(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(data)])
         after = np.concatenate([rank[reach:], np.zeros(min(reach, len(data)), np.uint64)])
-        key, reach = (rank << np.uint64(32)) | after[:len(data)], 2 * reach
+        key, width, reach = (rank << np.uint64(bits)) | after[:len(data)], 2 * bits, 2 * reach
+
+
+def _sorted_places(key: np.ndarray, width: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of keys of ``width`` bits, and the sorted keys.
+
+    Where place and key fit one number, sorting these is many times faster.
+    """
+    if width + bits > 64:
+        order = np.argsort(key, kind="stable")
+        return order, key[order]
+    packed = (key << np.uint64(bits)) | np.arange(len(key), dtype=np.uint64)
+    packed.sort()
+    return (packed & np.uint64((1 << bits) - 1)).astype(np.int64), packed >> np.uint64(bits)
 
 
 def repeated_intervals(data: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Places whose next ``least`` bytes occur elsewhere too, and the interval each is in.
 
-    Suffix ``i`` shares ``n + 1`` bytes with its neighbour in order when both
-    are preceded, in the transform's terms, by the same byte before suffixes
-    (``i + 1``) that share ``n``.  An interval with a single suffix never
-    grows again, so each step only visits the suffixes that still repeat.
+    Backward extension takes eight bytes as one symbol of the transform (the
+    first step what is left over): suffix ``i`` shares eight more bytes with its
+    neighbour in order when both begin with the same symbol and the suffixes
+    that follow it (``i + 8``) are in one interval.  An interval with a single
+    suffix never grows again, so a step only visits suffixes that still repeat.
     """
     order = suffix_order(data, least)
-    row = np.empty(len(data) + 1, np.int32)
+    row = np.empty(len(data) + 8, np.int32)
     row[order] = np.arange(len(data), dtype=np.int32)
-    row[-1] = len(data)
-    byte, follower = data[order], row[order + 1]
-    # Interval of each row, named by its first row; -1 once it is alone.  The last
-    # entry is the empty suffix, which shares nothing beyond the empty string.
+    row[len(data):] = len(data)
+    symbol = _eight_bytes(data, ">u8").astype(np.uint64)[order]
+    # Interval of each row, named by its first row; -1 once it is alone.
     interval = np.zeros(len(data) + 1, np.int32)
     active = np.arange(len(data), dtype=np.int32)
-    for _ in range(least):
-        before = interval[follower]
+    level = least % 8 or 8
+    while level <= least:
+        whole = order[active] + level <= len(data)
+        short, active = active[~whole], active[whole]
+        byte = symbol[active] >> np.uint64(64 - 8 * min(level, 8))
+        before = interval[row[order[active] + min(level, 8)]] if level > 8 else \
+            np.zeros(len(active), np.int32)
         new = np.concatenate([[True], (before[1:] != before[:-1]) | (byte[1:] != byte[:-1])
-                              | (before[1:] < 0)])[:len(active)]
-        alone = new & np.concatenate([new[1:], [True]])[:len(active)]
-        interval[active] = np.where(alone, -1, active[np.flatnonzero(new)][np.cumsum(new) - 1]) \
+                              | (before[1:] < 0), [True]])
+        alone = new[1:] & new[:-1]
+        first = np.flatnonzero(new[:-1])[:len(active)]
+        names = np.repeat(active[first], np.diff(np.append(first, len(active)))) \
             if len(active) else active
-        interval[-1] = -1
-        active, byte, follower = active[~alone], byte[~alone], follower[~alone]
+        interval[active] = np.where(alone[:len(active)], -1, names)
+        interval[short] = -1
+        active = active[~alone[:len(active)]]
+        level += 8
     return order[active], interval[active]
 
 
@@ -255,13 +294,18 @@ def _judge(table: pa.Table) -> pa.Table:
     merged, kept = merge_stretches(stretch)
     order = np.argsort(anchor[kept], kind="stable")
     merged, kept = merged[order], kept[order]
-    verdicts = []
+    # A stretch alone on its anchor has nothing to be compared with.
+    anchor = anchor[kept]
+    alone = np.concatenate([[True], anchor[1:] != anchor[:-1], [True]])
+    alone = (alone[1:] & alone[:-1])[:len(anchor)]
+    verdicts = [_whole_stretches(merged[alone])]
+    merged, kept, anchor = merged[~alone], kept[~alone], anchor[~alone]
     # Blocks end between anchors, so equal runs are always in the same block.
     filled = np.cumsum(merged["size"], dtype=np.int64) // BLOCK_BYTES
-    ends_anchor = np.concatenate([anchor[kept][1:] != anchor[kept][:-1], [True]])
+    last = np.concatenate([anchor[1:] != anchor[:-1], [True]])[:len(anchor)]
     a = 0
     while a < len(merged):
-        over = np.flatnonzero(ends_anchor[a:] & (filled[a:] > filled[a]))
+        over = np.flatnonzero(last[a:] & (filled[a:] > filled[a]))
         b = a + int(over[0]) + 1 if len(over) else len(merged)
         verdicts.append(_smallest_ids(merged[a:b], _cut(data, begin[kept[a:b]],
                                                         merged["size"][a:b])))
@@ -280,6 +324,13 @@ def _judge(table: pa.Table) -> pa.Table:
     return _rows({"part": "int32", "verdicts": "binary"}, rows)
 
 
+def _whole_stretches(stretch: np.ndarray) -> np.ndarray:
+    """All runs of each stretch with its own smallest id."""
+    out = np.zeros(len(stretch), _VERDICT)
+    out["key"], out["doc"], out["end"] = stretch["key"], stretch["doc"], stretch["size"] - LEAST + 1
+    return out
+
+
 def _smallest_ids(stretch: np.ndarray, data: np.ndarray) -> np.ndarray:
     """Per stretch, ranges of runs with the smallest id that has them."""
     sizes = stretch["size"].astype(np.int64)
@@ -310,7 +361,7 @@ def _remove(texts: pa.Table, found: pa.Table) -> pa.Table:
                               *(np.frombuffer(v.as_py(), _VERDICT) for v in found["verdicts"])])
     verdict = verdict[np.argsort(verdict["key"], kind="stable")]
     ids, rows = texts["doc_id"].to_numpy(), []
-    for i, _, data, starts in pieces(texts["text"]):
+    for i, _, data, starts in pieces(texts["text"], PIECE_BYTES):
         _, row, first, end = anchors(data, starts)
         change = np.zeros(len(data) + 1, np.int32)
         if len(verdict) and len(first):
