@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def drop_copies(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+def drop_copies(df: DataFrame) -> DataFrame:
     """One row per set of identical rows.
 
     Planned as a hash aggregation keyed on every column, partial per task, so
-    copies collapse before the shuffle and nothing is sorted.  ``key`` names
-    the columns that already identify a row when the source promises that
-    rows equal on them are copies; the result is the same, and callers may
-    project to the key plus the columns they need before deduplicating.
+    copies collapse before the shuffle and nothing is sorted.
     Spark's grouping treats NaN as equal to NaN, as copies require.
     """
     return df.distinct()

@@ -34,7 +34,7 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     which include the monitor and day, so it spreads evenly even when one
     county holds many monitors.
     """
-    return drop_copies(readings, AIR_MONITOR_KEY)
+    return drop_copies(readings)
 
 
 def county_annual_means(readings: DataFrame, parameter: str | None = None,

@@ -74,7 +74,13 @@ def slot_names(model: PipelineModel, categorical: Sequence[str],
 
 
 def fit_encoder(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str]):
-    """Fit indexers on ``train``; returns (model, slot names)."""
+    """Fit indexers on ``train``; returns (model, slot names).
+
+    A column of n categories has n - 1 slots, so one with a single category has none.
+    """
+    if categorical:
+        counts = train.agg(*(F.count_distinct(c) for c in categorical)).first()
+        categorical = [c for c, n in zip(categorical, counts) if n > 1]
     model = encoder_pipeline(categorical, numeric).fit(train)
     return model, slot_names(model, categorical, numeric)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.session import workspace
 from carelens.sources import landing
-from carelens.sources.files import list_files
+from carelens.sources.files import list_all_files
 from carelens.sources.tables import read_table, table_path
 
 
@@ -20,8 +20,7 @@ def ingest_provider_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows with a year outside 2012-2016 or an impossible npi go to
     quarantine with a reason.  The landed table keeps every input column
-    plus zip5, partitioned by year and delivery file, so landing a delivery
-    again replaces only that delivery.
+    plus zip5, partitioned by year and delivery file.
     """
     rows = _read_checked(spark, data_dir, "provider_years")
     landed = landing.land_providers(rows, workspace(spark, data_dir, "landed", "provider_years"),
@@ -87,4 +86,4 @@ INGEST_HAP_DAILY_SQL = "SELECT DISTINCT *, CAST(year(date_local) AS INTEGER) AS
 
 def list_landing_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Files below the landing folder (by default the input folder) with sizes and times."""
-    return list_files(spark, folder or data_dir)
+    return list_all_files(spark, folder or data_dir)

@@ -7,11 +7,13 @@ Loading takes the newest complete run; nothing saved earlier is replaced.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from carelens.plans.panel_store import input_signature
 from carelens.session import workspace
 from carelens.store import latest_run, mark_done, new_run, write_text
 
@@ -21,8 +23,13 @@ MODEL_LAYOUT = 3
 
 
 def model_base(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Folder holding the saved runs of one named model for an input folder."""
-    return workspace(spark, data_dir, "models", f"layout{MODEL_LAYOUT}", name)
+    """Folder holding the saved runs of one named model, fitted on the inputs as they are now.
+
+    The folder's name carries the signature of the panel's inputs, so after a new
+    delivery no model of earlier data is found.
+    """
+    signature = hashlib.sha1(input_signature(spark, data_dir).encode()).hexdigest()[:16]
+    return workspace(spark, data_dir, "models", f"layout{MODEL_LAYOUT}", signature, name)
 
 
 def save_model(spark: SparkSession, model, base: str, info: dict | None = None) -> str:

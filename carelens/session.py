@@ -85,6 +85,7 @@ def workspace(spark: SparkSession, data_dir: str, *parts: str) -> str:
     Outputs of different input folders never mix: the folder name carries a
     digest of the input path.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     base = checkpoint_root(spark).rstrip("/")
     return "/".join([base, "carelens", tag, *parts])

@@ -7,11 +7,25 @@ from pyspark.sql import functions as F
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below ``folder`` at any depth: path, length, modified.
+    """One row per data file below ``folder`` at any depth: path, length, modified.
 
-    The binary-file source lists files in parallel; only metadata columns
-    are selected, so file contents are never read.
+    The binary-file source lists files in parallel and skips hidden and empty
+    ones; only metadata columns are selected, so file contents are never read.
     """
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
             .select("path", "length",
                     F.col("modificationTime").cast("timestamp_ntz").alias("modified")))
+
+
+def list_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``list_files``, with empty and hidden files and those in hidden folders."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    rows = []
+    while found.hasNext():
+        status = found.next()
+        rows.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return (spark.createDataFrame(rows, "path string, length long, ms long")
+            .select("path", "length",
+                    F.timestamp_millis("ms").cast("timestamp_ntz").alias("modified")))

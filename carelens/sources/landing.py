@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from carelens.functions.keys import county_code_of, state_code_of, zip5_of_int
 from carelens.operators.dedupe import drop_copies
 from carelens.operators.provider import quarantine_reason, valid_delivery_row, with_zip5
-from carelens.sources.schemas import AIR_MONITOR_KEY, table_schema
+from carelens.sources.schemas import table_schema
 from carelens.store import write_and_read, write_run
 
 
@@ -37,7 +37,7 @@ def land_providers(rows: DataFrame, target: str, quarantine: str) -> DataFrame:
     """Land provider rows: valid rows deduplicated, plus zip5, by year and file."""
     valid = valid_delivery_row()
     _quarantine(rows, valid, quarantine_reason(), quarantine)
-    landed = with_zip5(drop_copies(rows.where(valid), ["npi", "year", "source_file"]))
+    landed = with_zip5(drop_copies(rows.where(valid)))
     return write_and_read(landed, target, ["year", "source_file"])
 
 
@@ -69,5 +69,5 @@ def land_crosswalk(rows: DataFrame, target: str, quarantine: str) -> DataFrame:
 
 def land_readings(rows: DataFrame, target: str) -> DataFrame:
     """Land daily readings: copies dropped, year added, partitioned by year."""
-    landed = drop_copies(rows, AIR_MONITOR_KEY).withColumn("year", F.year("date_local"))
+    landed = drop_copies(rows).withColumn("year", F.year("date_local"))
     return write_and_read(landed, target, ["year"])

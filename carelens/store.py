@@ -50,6 +50,9 @@ def latest_run(spark: SparkSession, base: str) -> str | None:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new table at ``path``, which must not exist yet."""
+    if partition_by:
+        # Rows of a partition go to few tasks, and a large one is split again.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -1,20 +1,20 @@
 """Streaming jobs over the raw tables of an input folder.
 
-Each call runs the stream until everything present has been processed
-(available-now trigger) in a fresh run folder under the shared checkpoint
-folder, and returns the resulting table.  Pointing the library functions at
+Each call processes what has arrived since the last one (available-now
+trigger) and returns the resulting table.  Progress and table lie in one folder
+per input folder under the shared checkpoint folder, so a stopped job goes on
+where it was.  Pointing the library functions at
 a landing folder with a processing-time trigger runs them continuously.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.plans.sqlparts import CURRENT_CTE
 from carelens.session import workspace
 from carelens.sources.schemas import AIR_DAILY_FIELDS, struct
+from carelens.sources.tables import table_path
 from carelens.streaming import readings, upsert
 
 CURRENT_COLUMNS = ["npi", "year", "source_file", "loaded_at", "total_submitted_charges",
@@ -22,14 +22,24 @@ CURRENT_COLUMNS = ["npi", "year", "source_file", "loaded_at", "total_submitted_c
                    "medical_payment_amount", "avg_hcc_risk_score", "zip5"]
 
 
+# Part of the progress folders' names; a stream whose plan changes starts afresh.
+STREAM_LAYOUT = "layout2"
+
+
 def _run_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    return workspace(spark, data_dir, "streams", name, uuid.uuid4().hex)
+    return workspace(spark, data_dir, "streams", STREAM_LAYOUT, name)
+
+
+def _files_of(data_dir: str, name: str) -> str:
+    """A pattern for a table's path; as such it matches a single file and a folder of files alike."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def co_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land arriving CO readings continuously: copies dropped, partitioned by year."""
     run = _run_dir(spark, data_dir, "co_ingest")
-    stream = readings.reading_stream(spark, data_dir, glob="co_daily.parquet")
+    stream = readings.reading_stream(spark, _files_of(data_dir, "co_daily"))
     readings.start_ingest(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     schema = struct(AIR_DAILY_FIELDS + [("year", "int")])
     return spark.read.schema(schema).parquet(f"{run}/table")
@@ -38,7 +48,7 @@ def co_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_stream_annual_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep yearly county CO means current as readings arrive, late ones included."""
     run = _run_dir(spark, data_dir, "co_means")
-    stream = readings.reading_stream(spark, data_dir, glob="co_daily.parquet")
+    stream = readings.reading_stream(spark, _files_of(data_dir, "co_daily"))
     rollup = readings.county_means_rollup(stream)
     readings.start_rollup(rollup, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return readings.read_rollup(spark, f"{run}/table", rollup.schema)
@@ -47,7 +57,7 @@ def co_stream_annual_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def hap_stream_parameter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep per-pollutant, per-year reading counts current as readings arrive."""
     run = _run_dir(spark, data_dir, "hap_counts")
-    stream = readings.reading_stream(spark, data_dir, glob="hap_daily.parquet")
+    stream = readings.reading_stream(spark, _files_of(data_dir, "hap_daily"))
     rollup = readings.parameter_counts_rollup(stream)
     readings.start_rollup(rollup, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return readings.read_rollup(spark, f"{run}/table", rollup.schema)
@@ -56,7 +66,7 @@ def hap_stream_parameter_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def provider_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge provider deliveries into the current provider-year table as they land."""
     run = _run_dir(spark, data_dir, "provider_upsert")
-    stream = upsert.provider_stream(spark, data_dir, glob="provider_years.parquet")
+    stream = upsert.provider_stream(spark, _files_of(data_dir, "provider_years"))
     upsert.start_upsert(stream, f"{run}/table", f"{run}/checkpoint").awaitTermination()
     return upsert.read_current(spark, f"{run}/table").select(*CURRENT_COLUMNS)
 

@@ -1,11 +1,9 @@
 """Streaming jobs over daily air readings.
 
-Readings arrive in ``loaded_at`` order and a re-sent copy carries the same
-``loaded_at`` as the original.  Deduplicating on the monitor key plus the
-arrival time, under a watermark on the arrival time, therefore drops every
-copy while the dedupe state stays bounded: keys older than the watermark are
-evicted.  Lateness of the *reading* (``date_local`` two years before arrival)
-plays no part, so late readings are always kept.
+A re-sent copy equals its original in the monitor key and the arrival time, so
+copies are dropped on these.  Files may arrive in any order, so no reading is
+ever too late: the keys seen are kept without a time limit, in RocksDB on disk,
+and grow with the distinct readings.
 """
 
 from __future__ import annotations
@@ -18,26 +16,18 @@ from carelens.sources.schemas import AIR_DAILY_FIELDS, AIR_MONITOR_KEY, struct
 from carelens.store import (batch_attempt_path, batch_done, complete_batches, mark_done,
                             write_table)
 
-ARRIVAL_DELAY = "1 day"
 
-
-def reading_stream(spark: SparkSession, source: str, glob: str | None = None,
-                   max_files: int | None = None) -> DataFrame:
-    """Arriving reading files below ``source``, read with the declared schema."""
+def reading_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Arriving reading files that the path pattern ``source`` matches, with the declared schema."""
     reader = spark.readStream.schema(struct(AIR_DAILY_FIELDS))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)
 
 
-def distinct_arrivals(stream: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Drop re-sent copies, with state evicted once arrivals move past ``delay``."""
-    return (stream.withColumn("_arrived", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("_arrived", delay)
-            .dropDuplicates(AIR_MONITOR_KEY + ["_arrived"])
-            .drop("_arrived"))
+def distinct_arrivals(stream: DataFrame) -> DataFrame:
+    """Drop re-sent copies, whatever order the files arrive in."""
+    return stream.dropDuplicates([*AIR_MONITOR_KEY, "loaded_at"])
 
 
 def _trigger(writer, available_now: bool, interval: str):

@@ -27,12 +27,9 @@ COMPACT_EVERY = 20
 NEWEST_FIRST = ["loaded_at", "source_file"]
 
 
-def provider_stream(spark: SparkSession, source: str, glob: str | None = None,
-                    max_files: int | None = None) -> DataFrame:
-    """Arriving provider delivery files below ``source``, with the declared schema."""
+def provider_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Arriving delivery files that the path pattern ``source`` matches, with the declared schema."""
     reader = spark.readStream.schema(struct(PROVIDER_FIELDS))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source)

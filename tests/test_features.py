@@ -15,10 +15,12 @@ def test_index_order_and_dropped_last(spark):
                    ("c", [1.0, 0.0, 1.0]), ("c", [1.0, 0.0, 2.0])]
 
 
-def test_single_category_fails(spark):
+def test_single_category_has_no_slot(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0)], "cat string, x double")
-    with pytest.raises(Exception):
-        fit_encoder(df, ["cat"], ["x"])[0].transform(df).collect()
+    model, slots = fit_encoder(df, ["cat"], ["x"])
+    assert slots == ["x"]
+    rows = model.transform(df).select(vector_to_array("features").alias("v")).collect()
+    assert sorted(r.v for r in rows) == [[1.0], [2.0]]
 
 
 def test_leak_guard():

@@ -2,7 +2,6 @@ import hashlib
 
 from hypothesis import given, settings, strategies as st
 
-from pyspark.sql import functions as F
 
 from carelens.functions import (county_code_of, keyed_fraction, state_code_of, zip5_of_int,
                                 zip5_of_text, zip_form)
@@ -46,7 +45,7 @@ def test_keyed_fraction_ignores_partitioning(spark):
     df = spark.range(2000).withColumnRenamed("id", "npi")
     a = df.repartition(1).select("npi", keyed_fraction(7, "npi").alias("h"))
     b = df.repartition(13).select("npi", keyed_fraction(7, "npi").alias("h"))
-    assert a.exceptAll(b).count() == 0 and F is not None
+    assert a.exceptAll(b).count() == 0
 
 
 def _zip5_rule(text):

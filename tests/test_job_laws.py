@@ -5,7 +5,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from carelens.functions.missing import is_missing
 from carelens.operators import kmeans as km
@@ -138,7 +137,6 @@ def test_next_year_and_neural_laws(spark, small):
     assert neural["train_rows"] == logistic["train_rows"]
     assert neural["test_rows"] == logistic["test_rows"]
     assert all(0 <= neural[k] <= 1 for k in ("accuracy", "weighted_f1", "weighted_precision"))
-    assert F is not None
 
 
 def test_review_queue_is_the_farthest_per_type(spark, small):

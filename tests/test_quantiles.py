@@ -1,7 +1,6 @@
 import random
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from carelens.operators.kmeans import grouped_exact_cut
 from carelens.operators.quantiles import approx_cuts, exact_cuts, tier_of
@@ -61,7 +60,6 @@ def test_grouped_exact_cut(spark):
     got = grouped_exact_cut(df, "g", "v", 99, 100)
     for g in range(3):
         assert got[g] == _brute([v for gg, v in rows if gg == g], 99, 100)
-    assert F is not None
 
 
 def test_narrowing_rounds_reach_the_exact_cut(spark, monkeypatch):

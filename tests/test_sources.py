@@ -127,3 +127,13 @@ def test_command_line_writes_a_new_run(spark, data_root, tmp_path, capsys):
     printed = capsys.readouterr().out.strip()
     assert run is not None and run.rsplit("/", 1)[-1] == printed.rsplit("/", 1)[-1]
     assert spark.read.parquet(run).count() > 0
+
+
+def test_landing_listing_holds_empty_and_hidden_files(spark, tmp_path):
+    from carelens.plans.landing_jobs import list_landing_files
+    for name in ("a.csv", "_b", ".c/d.csv", "e/f"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("" if name == "e/f" else "x")
+    found = {r["path"].split(str(tmp_path) + "/")[1]: r["length"]
+             for r in list_landing_files(spark, str(tmp_path)).collect()}
+    assert found == {"a.csv": 1, "_b": 1, ".c/d.csv": 1, "e/f": 0}

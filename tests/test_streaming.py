@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carelens.operators.enrich import county_annual_means
 from carelens.operators.provider import current_provider_years
 from carelens.sources.schemas import AIR_DAILY_FIELDS, PROVIDER_FIELDS, struct
-from carelens.streaming import readings, upsert
+from carelens.streaming import jobs, readings, upsert
 
 
 def _reading(site, day, loaded, value, county=1):
@@ -130,3 +130,18 @@ def test_upsert_snapshots_give_the_same_table(spark, tmp_path):
                    (1000000001, "provider_2014_05.csv", 5.0),
                    (1000000002, "provider_2014_06.csv", 6.0),
                    (1000000003, "provider_2014_03.csv", 3.0)]
+
+
+def test_streams_read_tables_of_many_files_in_any_order(spark, data_root, tmp_path):
+    """Readings delivered newest first, in files of their own, give the batch result; so does a second call."""
+    readings_in = spark.read.parquet(f"{data_root}/sf0.001/co_daily.parquet")
+    cuts = readings_in.selectExpr("cast(cast(loaded_at as timestamp) as long) t").approxQuantile("t", [0.25, 0.5, 0.75], 0)
+    arrived = F.col("loaded_at").cast("timestamp").cast("long")
+    for low, high in reversed(list(zip([0, *cuts], [*cuts, 1 << 40]))):
+        readings_in.where((arrived >= low) & (arrived < high)).coalesce(1) \
+            .write.mode("append").parquet(f"{tmp_path}/co_daily.parquet")
+    want = sorted(map(tuple, county_annual_means(readings_in).collect()))
+    for _ in range(2):
+        got = sorted(map(tuple, jobs.co_stream_annual_means(spark, str(tmp_path)).collect()))
+        assert [r[:4] + r[5:] for r in got] == [r[:4] + r[5:] for r in want]
+        assert jobs.co_stream_ingest(spark, str(tmp_path)).count() == readings_in.distinct().count()
