@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.operators.joins import materialize
+
 METRICS = ["accuracy", "weighted_f1", "weighted_precision", "weighted_recall"]
 
 
@@ -24,7 +26,11 @@ def confusion_counts(df: DataFrame, label: str = "label", pred: str = "predictio
 
 
 def weighted_metrics(counts: DataFrame) -> DataFrame:
-    """accuracy, weighted_f1, weighted_precision, weighted_recall as (metric, value)."""
+    """accuracy, weighted_f1, weighted_precision, weighted_recall as (metric, value).
+
+    The few counts are computed once, so the rows behind them are scored once.
+    """
+    counts, _ = materialize(counts)
     actual = counts.groupBy(F.col("actual").alias("c")).agg(F.sum("n").alias("n_c"))
     predicted = counts.groupBy(F.col("predicted").alias("c")).agg(F.sum("n").alias("p_c"))
     tp = counts.where(F.col("actual") == F.col("predicted")).select(

@@ -2,11 +2,13 @@
 
 Exact cuts never gather a group's values in one task or on the driver.  An
 approximate sketch (partial per task) brackets each wanted rank; one pass
-counts the values below and inside every bracket; while a bracket still
-holds more than ``MAX_BRACKET_VALUES`` values, a sketch over only the rows
-inside it narrows it further.  Finally the distinct values inside the
-brackets, with their counts, are brought back and walked to the exact cut.
-A bracket that misses its rank is opened on that side and searched again.
+counts the values below and inside every bracket.  A bracket with more than
+``MAX_BRACKET_VALUES`` distinct values is narrowed by a sketch of only the
+rows inside it, and one that misses its rank moves to that side; either is
+counted again before it is used.  A bracket of one value is the cut.  For the
+others, the distinct values inside are brought back with their counts and
+walked to the cut.  Repeated values cost nothing extra: what matters is how
+many distinct ones a bracket holds.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 
 SKETCH_ACCURACY = 10_000
 MAX_BRACKET_VALUES = 200_000
-MAX_ROUNDS = 8
 
 
 def _rank(n: int, a: int, b: int) -> int:
@@ -26,23 +27,20 @@ def _rank(n: int, a: int, b: int) -> int:
     return max(1, -(-n * a // b))
 
 
-def _lookup(table: dict, default=None) -> Column:
-    """Per-group literal lookup: element_at(map(group -> value), g)."""
-    items = [(g, v) for g, v in table.items() if v is not None]
-    if not items:
-        return F.lit(default)
-    return F.element_at(F.create_map(*[x for g, v in items for x in (F.lit(g), F.lit(v))]),
-                        F.col("g"))
+def _margins(share: float, accuracy: int) -> list[float]:
+    """Shares on both sides of a wanted one, further off than the sketch can err."""
+    return [max(0.0, share - 3.0 / accuracy), min(1.0, share + 3.0 / accuracy)]
 
 
-def _bounds(lo, hi) -> Column:
-    v = F.col("v")
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (v >= lo)
-    if hi is not None:
-        cond = cond & (v <= hi)
-    return cond
+def _bound(brackets: dict, i: int, side: str) -> Column:
+    """Each row's bound of the i-th bracket of its group; null where the group has none."""
+    known = [x for (g, j), s in brackets.items() if j == i for x in (F.lit(g), F.lit(s[side]))]
+    return F.element_at(F.create_map(*known), F.col("g")) if known else F.lit(None)
+
+
+def _inside(brackets: dict, i: int) -> Column:
+    found = F.col("v").between(_bound(brackets, i, "lo"), _bound(brackets, i, "hi"))
+    return F.coalesce(found, F.lit(False))
 
 
 def grouped_exact_cuts(df: DataFrame, group: str | None, value: str,
@@ -56,105 +54,72 @@ def grouped_exact_cuts(df: DataFrame, group: str | None, value: str,
     """
     g = F.col(group) if group else F.lit(0)
     vals = df.select(g.alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
-    eps = 3.0 / accuracy
-    margins = []
-    for a, b in probs:
-        margins += [max(0.0, a / b - eps), min(1.0, a / b + eps)]
-    first = vals.groupBy("g").agg(F.count(F.lit(1)).alias("n"),
-                                  F.percentile_approx("v", margins, accuracy).alias("q")).collect()
-    if any(r["g"] is None for r in first):
+    margins = [m for a, b in probs for m in _margins(a / b, accuracy)]
+    groups = vals.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
+        F.percentile_approx("v", margins, accuracy).alias("q")).collect()
+    if any(r["g"] is None for r in groups):
         raise ValueError(f"{group}: group values must not be null")
-    sizes = {r["g"]: r["n"] for r in first}
-    state, small = {}, {}
-    for r in first:
-        for i, (a, b) in enumerate(probs):
-            entry = {"k": _rank(r["n"], a, b), "lo": r["q"][2 * i], "hi": r["q"][2 * i + 1]}
-            if r["n"] <= MAX_BRACKET_VALUES:
-                # few enough values to walk them all: no bracket pass needed
-                entry.update(lo=None, hi=None, below=0, inside=r["n"])
-                small[(r["g"], i)] = entry
-            else:
-                state[(r["g"], i)] = entry
-    for _ in range(MAX_ROUNDS if state else 0):
-        _count_brackets(vals, state, len(probs))
-        wide = {key: s for key, s in state.items()
-                if s["below"] < s["k"] <= s["below"] + s["inside"]
-                and s["inside"] > MAX_BRACKET_VALUES}
-        missed = {key: s for key, s in state.items()
-                  if not s["below"] < s["k"] <= s["below"] + s["inside"]}
-        for s in missed.values():
+    searched = {(r["g"], i): {"k": _rank(r["n"], a, b), "min": r["min"], "max": r["max"],
+                              "lo": r["q"][2 * i], "hi": r["q"][2 * i + 1]}
+                for r in groups for i, (a, b) in enumerate(probs)}
+    found = {}
+    while searched:
+        _count_brackets(vals, searched, len(probs))
+        for key, s in list(searched.items()):
             if s["k"] <= s["below"]:
-                s["lo"] = None
+                s["lo"], s["hi"] = s["min"], s["lo"]
+            elif s["k"] > s["below"] + s["inside"]:
+                s["lo"], s["hi"] = s["hi"], s["max"]
+            elif s["lo"] == s["hi"] or s["distinct"] <= MAX_BRACKET_VALUES:
+                found[key] = searched.pop(key)
             else:
-                s["hi"] = None
-        if not wide and not missed:
-            break
-        if wide:
-            _narrow(vals, wide, accuracy)
-    state.update(small)
-    cuts = _walk(vals, state, len(probs))
-    keyed = {(None if group is None else gk, i): c for (gk, i), c in cuts.items()}
-    return ({None if group is None else k: n for k, n in sizes.items()}, keyed)
-
-
-def _count_brackets(vals: DataFrame, state: dict, m: int) -> None:
-    aggs = []
-    groups = {gk for gk, _ in state}
-    if groups:
-        keep = F.col("g").isin([g for g in groups if g is not None])
-        vals = vals.where(keep | F.col("g").isNull() if None in groups else keep)
-    for i in range(m):
-        lo = _lookup({gk: s["lo"] for (gk, j), s in state.items() if j == i})
-        hi = _lookup({gk: s["hi"] for (gk, j), s in state.items() if j == i})
-        has_lo = {gk for (gk, j), s in state.items() if j == i and s["lo"] is not None}
-        has_hi = {gk for (gk, j), s in state.items() if j == i and s["hi"] is not None}
-        lo_ok = F.col("g").isin(list(has_lo)) if has_lo else F.lit(False)
-        hi_ok = F.col("g").isin(list(has_hi)) if has_hi else F.lit(False)
-        below = lo_ok & (F.col("v") < lo)
-        inside = (~lo_ok | (F.col("v") >= lo)) & (~hi_ok | (F.col("v") <= hi))
-        aggs += [F.count_if(below).alias(f"b{i}"), F.count_if(inside).alias(f"i{i}")]
-    for r in vals.groupBy("g").agg(*aggs).collect():
-        for i in range(m):
-            s = state.get((r["g"], i))
-            if s is not None:
-                s["below"], s["inside"] = r[f"b{i}"], r[f"i{i}"]
-
+                _narrow(vals, key[0], s, accuracy)
+    name = lambda gk: None if group is None else gk
+    return ({name(r["g"]): r["n"] for r in groups},
+            {(name(gk), i): cut for (gk, i), cut in _walk(vals, found, len(probs)).items()})
 
-def _narrow(vals: DataFrame, wide: dict, accuracy: int) -> None:
-    """Replace each too-wide bracket by one from a sketch of its own rows."""
-    eps = 3.0 / accuracy
-    for (gk, i), s in wide.items():
-        p = (s["k"] - s["below"]) / s["inside"]
-        rows = vals.where((F.col("g") == F.lit(gk)) & _bounds(s["lo"], s["hi"]))
-        q = rows.agg(F.percentile_approx("v", [max(0.0, p - eps), min(1.0, p + eps)],
-                                         accuracy)).first()[0]
-        s["lo"], s["hi"] = q[0], q[1]
 
-
-def _walk(vals: DataFrame, state: dict, m: int) -> dict:
-    """Bring back the distinct values inside each bracket and walk to the cut.
-
-    After the narrowing rounds every bracket holds at most
-    MAX_BRACKET_VALUES rows (unless MAX_ROUNDS ran out first), so the
-    result brought back is bounded.
-    """
-    cuts = {}
+def _count_brackets(vals: DataFrame, brackets: dict, m: int) -> None:
+    """Count the values below and inside every bracket, in one pass for all groups."""
+    counts = []
     for i in range(m):
-        keys = {gk: s for (gk, j), s in state.items() if j == i}
-        if not keys:
-            continue
-        cond = F.lit(False)
-        for gk, s in keys.items():
-            cond = cond | ((F.col("g") == F.lit(gk)) & _bounds(s["lo"], s["hi"]))
-        seen = {gk: s["below"] for gk, s in keys.items()}
-        inside = vals.where(cond).groupBy("g", "v").count().collect()
-        for r in sorted(inside, key=lambda r: (r["g"], r["v"])):
-            gk = r["g"]
-            if (gk, i) in cuts:
-                continue
-            seen[gk] += r["count"]
-            if seen[gk] >= keys[gk]["k"]:
-                cuts[(gk, i)] = r["v"]
+        inside = _inside(brackets, i)
+        counts += [F.count_if(F.col("v") < _bound(brackets, i, "lo")).alias(f"below{i}"),
+                   F.count_if(inside).alias(f"inside{i}"),
+                   F.approx_count_distinct(F.when(inside, F.col("v"))).alias(f"distinct{i}")]
+    for r in vals.groupBy("g").agg(*counts).collect():
+        for i in range(m):
+            if (r["g"], i) in brackets:
+                brackets[r["g"], i].update({c: r[f"{c}{i}"] for c in ("below", "inside", "distinct")})
+
+
+def _narrow(vals: DataFrame, group, s: dict, accuracy: int) -> None:
+    """Replace a too wide bracket by one from a sketch of its own rows."""
+    share = (s["k"] - s["below"]) / s["inside"]
+    rows = vals.where((F.col("g") == F.lit(group)) & F.col("v").between(s["lo"], s["hi"]))
+    s["lo"], s["hi"] = rows.agg(
+        F.percentile_approx("v", _margins(share, accuracy), accuracy)).first()[0]
+
+
+def _walk(vals: DataFrame, brackets: dict, m: int) -> dict:
+    """The cut in each bracket, from the counts of the distinct values inside."""
+    cuts = {key: s["lo"] for key, s in brackets.items() if s["lo"] == s["hi"]}
+    left = {key: s for key, s in brackets.items() if key not in cuts}
+    if not left:
+        return cuts
+    inside = [_inside(left, i) for i in range(m)]
+    wanted = F.array(*inside)
+    rows = (vals.where(F.exists(wanted, lambda x: x)).groupBy("g", "v").agg(F.count("*").alias("n"))
+            .select("g", "v", "n", wanted.alias("inside")).orderBy("g", "v").collect())
+    seen = {key: s["below"] for key, s in left.items()}
+    for r in rows:
+        for i in range(m):
+            key = (r["g"], i)
+            if r["inside"][i] and key not in cuts:
+                seen[key] += r["n"]
+                if seen[key] >= left[key]["k"]:
+                    cuts[key] = r["v"]
     return cuts
 
 

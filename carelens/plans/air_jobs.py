@@ -51,6 +51,14 @@ def load_panel_air(spark: SparkSession, data_dir: str, panel: DataFrame | None =
     return join_dimension(panel, zip_co.select("zip5", "year", "co_mean"), ["zip5", "year"])
 
 
+def load_panel_hap(spark: SparkSession, data_dir: str, pollutant: str) -> DataFrame:
+    """The panel with one hazardous pollutant's same-year county mean (not written)."""
+    zip_hap = hap_zip_means(read_table(spark, data_dir, "hap_daily"),
+                            read_table(spark, data_dir, "zip_crosswalk"), pollutant)
+    return join_dimension(load_panel(spark, data_dir), zip_hap.select("zip5", "year", "hap_mean"),
+                          ["zip5", "year"])
+
+
 def co_annual_county_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly mean CO reading per county and pollutant, copies counted once."""
     return (co_county_means(read_table(spark, data_dir, "co_daily"))
@@ -106,10 +114,7 @@ PROVIDER_PANEL_AIR_SQL = WITH_PANEL_AIR + "SELECT npi, year, zip5, co_mean FROM
 def provider_panel_hap(spark: SparkSession, data_dir: str,
                        pollutant: str = DEFAULT_HAP_POLLUTANT) -> DataFrame:
     """The panel enriched with one hazardous pollutant's same-year county mean."""
-    zip_hap = hap_zip_means(read_table(spark, data_dir, "hap_daily"),
-                            read_table(spark, data_dir, "zip_crosswalk"), pollutant)
-    enriched = join_dimension(load_panel(spark, data_dir),
-                              zip_hap.select("zip5", "year", "hap_mean"), ["zip5", "year"])
+    enriched = load_panel_hap(spark, data_dir, pollutant)
     written = write_and_read(enriched, workspace(spark, data_dir, "provider_panel_hap"), ["year"])
     return written.select("npi", "year", "zip5", "hap_mean")
 
@@ -300,6 +305,24 @@ SELECT year, count(*) AS rows,
 FROM panel_air WHERE avg_hcc_risk_score IS NOT NULL GROUP BY year"""
 
 
+def hap_risk_correlation(spark: SparkSession, data_dir: str,
+                         pollutant: str = DEFAULT_HAP_POLLUTANT) -> DataFrame:
+    """Per year, Pearson correlation of a pollutant's county mean and provider risk score."""
+    measured = [F.col(c).isNotNull() & ~F.isnan(c) for c in ("avg_hcc_risk_score", "hap_mean")]
+    enriched = load_panel_hap(spark, data_dir, pollutant).where(measured[0] & measured[1])
+    return enriched.groupBy("year").agg(F.count(F.lit(1)).alias("rows"),
+                                        pearson("hap_mean", "avg_hcc_risk_score").alias("correlation"))
+
+
+HAP_RISK_CORRELATION_SQL = WITH_PANEL + "," + HAP_ZIP_CTE + """
+SELECT p.year, count(*) AS rows,
+       CASE WHEN count(*) >= 2 AND var_pop(hap_mean) > 0 AND var_pop(avg_hcc_risk_score) > 0
+            THEN corr(hap_mean, avg_hcc_risk_score) END AS correlation
+FROM panel p JOIN hap_zip h ON h.zip5 = p.zip5 AND h.year = p.year
+WHERE avg_hcc_risk_score IS NOT NULL AND NOT isnan(avg_hcc_risk_score) AND NOT isnan(hap_mean)
+GROUP BY p.year"""
+
+
 def county_air_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers, mean risk score and CO mean per county and year of the CO-enriched panel.
 

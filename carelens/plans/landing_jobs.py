@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.session import workspace
 from carelens.sources import landing
+from carelens.sources.csv_lines import load_files
 from carelens.sources.files import list_all_files
+from carelens.sources.schemas import INCOME_CSV_FIELDS, PROVIDER_CSV_FIELDS
 from carelens.sources.tables import read_table, table_path
 
 
@@ -84,6 +86,29 @@ def ingest_hap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_HAP_DAILY_SQL = "SELECT DISTINCT *, CAST(year(date_local) AS INTEGER) AS year FROM hap_daily"
 
 
+def load_provider_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the yearly provider CSV files, each by its own header, into one table.
+
+    All columns are written, with the file and its year; the result lists
+    identity, charges and score.
+    """
+    loaded = load_files(read_table(spark, data_dir, "csv_lines"), "provider",
+                        PROVIDER_CSV_FIELDS, ["npi"],
+                        workspace(spark, data_dir, "landed", "provider_csv"),
+                        workspace(spark, data_dir, "rejected", "provider_csv"))
+    return loaded.select("file_name", "line_no", "year", "npi", "last_name", "first_name",
+                         "credentials", "zip", "provider_type", "total_submitted_charges",
+                         "medical_submitted_charges", "avg_hcc_risk_score")
+
+
+def load_income_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the yearly ZIP income CSV files into one table, the year taken from the file name."""
+    return load_files(read_table(spark, data_dir, "csv_lines"), "income", INCOME_CSV_FIELDS,
+                      [name for name, _ in INCOME_CSV_FIELDS],
+                      workspace(spark, data_dir, "landed", "income_csv"),
+                      workspace(spark, data_dir, "rejected", "income_csv"))
+
+
 def list_landing_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Files below the landing folder (by default the input folder) with sizes and times."""
     return list_all_files(spark, folder or data_dir)

@@ -114,8 +114,14 @@ TABLE_FIELDS = {
     "zip_income": ZIP_INCOME_FIELDS,
     "co_daily": AIR_DAILY_FIELDS,
     "hap_daily": AIR_DAILY_FIELDS,
+    "csv_lines": [("file_name", "string"), ("line_no", "bigint"), ("line", "string")],
 }
 
+# Columns that every yearly provider file has, and those wanted of an income file.
+PROVIDER_CSV_FIELDS = [f for f in PROVIDER_IDENTITY + PROVIDER_MEASURES if f[0] != "year"]
+INCOME_CSV_FIELDS = [f for f in ZIP_INCOME_FIELDS
+                     if f[0] in ("statefips", "state", "zipcode", "agi_stub", "n1", "a00100")]
+
 
 def table_schema(name: str) -> StructType:
     """Declared schema of one raw table."""

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from carelens.operators.kmeans import grouped_exact_cut
@@ -70,3 +71,17 @@ def test_narrowing_rounds_reach_the_exact_cut(spark, monkeypatch):
     df = spark.createDataFrame([(v,) for v in values], "s double")
     _, cuts = quantiles.exact_cuts(df, "s", TERTILES)
     assert cuts == [_brute(values, 1, 3), _brute(values, 2, 3)]
+
+
+def test_heavily_repeated_values_need_no_narrowing(spark, monkeypatch):
+    from carelens.operators import quantiles
+    monkeypatch.setattr(quantiles, "MAX_BRACKET_VALUES", 5)
+    passes = []
+    count = quantiles._count_brackets
+    monkeypatch.setattr(quantiles, "_count_brackets", lambda *a: passes.append(1) or count(*a))
+    monkeypatch.setattr(quantiles, "_narrow", lambda *a: pytest.fail("narrowed"))
+    values = [1.0] * 4000 + [2.0] * 4000 + [float(v) for v in range(3, 1000)]
+    df = spark.createDataFrame([(v,) for v in values], "s double")
+    _, cuts = quantiles.exact_cuts(df, "s", TERTILES)
+    assert cuts == [_brute(values, 1, 3), _brute(values, 2, 3)]
+    assert len(passes) == 1
