@@ -25,8 +25,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ MAGIC = b"TIDS0001"
 BLOCK_IDS = 1 << 16
 KNOWN_WORDS = 1_000_000
 TEXTS_AT_ONCE = 500
+WORDS_AT_ONCE = 1000
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -142,7 +145,6 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_word = by_word
-        self.known: dict[bytes, int] = {}
         self._forget()
 
     @property
@@ -151,35 +153,40 @@ class TextEncoder:
         return max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
 
     def _forget(self) -> None:
-        self.known.clear()
+        # A word that is looked up for the first time gets the next number.
+        self.known: defaultdict[bytes, int] = defaultdict(count().__next__)
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self._encode([w.decode("utf-8") for w in words])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.ids = np.concatenate([self.ids, np.array([i for f in found for i in f], np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+    def _learn(self) -> None:
+        """Encode the words that have a number but no ids yet."""
+        missing = len(self.known) - (len(self.ends) - 1)
+        words = [w.decode("utf-8") for w in islice(reversed(self.known), missing)][::-1]
+        groups = [words[i:i + WORDS_AT_ONCE] for i in range(0, missing, WORDS_AT_ONCE)]
+        ids, sizes = [self.ids], []
+        for group, found in zip(groups, self.tokenizer.encode_batch(
+                groups, is_pretokenized=True, add_special_tokens=False)):
+            ids.append(np.array(found.ids, np.uint32))
+            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group)))
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null is empty."""
         texts = [t or "" for t in texts]
         if not self.by_word:
-            return [np.array(ids, np.uint32) for ids in self._encode(texts)]
+            return [np.array(e.ids, np.uint32) for e in
+                    self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        split = [t.encode("utf-8").lower().split() for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
-        if new:
-            self._learn(list(new))
-        return [self._joined(words) for words in split]
-
-    def _joined(self, words: list[bytes]) -> np.ndarray:
-        rows = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        split = (t.encode("utf-8").lower().split() for t in texts)
+        rows = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+                for words in split]
+        if len(self.known) >= len(self.ends):
+            self._learn()
+        return [self._joined(r) for r in rows]
+
+    def _joined(self, rows: np.ndarray) -> np.ndarray:
         starts, sizes = self.ends[rows], self.ends[rows + 1] - self.ends[rows]
         skip = starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]) if len(rows) else starts
         return self.ids[np.repeat(skip, sizes) + np.arange(int(sizes.sum()))]
