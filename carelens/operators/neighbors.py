@@ -2,23 +2,26 @@
 
 Points are ordered along several randomly shifted Z-order (Morton) curves.
 Points close in space tend to be close on at least one curve, so the rows
-within ``window`` positions of a row on any curve are its candidates.  Each
-curve is cut into buckets of roughly equal size by approximate quantiles,
-and the window runs inside a bucket, so no task ever holds a whole group.
-Candidate distances are exact; the best ``k`` per row are kept.
+within ``window`` positions of a row on any curve are its candidates.  Spark
+deals each curve to tasks by ranges; the key breaks ties, so many equal points
+are spread over tasks too.  A task computes distances where the rows meet and
+passes on the best ``k`` of each row; the best of all curves are kept.
+
+The grid has ``2 * BITS`` bits a coordinate, fine enough to order the dense
+part of heavy-tailed data.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 15
-MAX_BUCKETS = 100_000
 
 
 def _morton(qs: Sequence[Column]) -> Column:
@@ -32,61 +35,81 @@ def _morton(qs: Sequence[Column]) -> Column:
     return code
 
 
+def _best_of_window(rows: pa.Table, first: int, last: int, k: int, window: int) -> pa.RecordBatch:
+    """The ``k`` nearest of the rows around each row from ``first`` up to ``last``.
+
+    The columns are the group, the key and the coordinates.
+    """
+    group, key, *coords = (c.to_numpy() for c in rows.columns)
+    point = np.column_stack(coords)
+    me = np.arange(first, last)[:, None]
+    other = me + np.concatenate([np.arange(-window, 0), np.arange(1, window + 1)])
+    inside = (other >= 0) & (other < len(key))
+    other = np.where(inside, other, me)
+    inside &= group[other] == group[me]
+    distance = np.sqrt(((point[other] - point[me]) ** 2).sum(-1))
+    distance[~inside] = np.inf
+    best = np.lexsort((key[other], distance))[:, :k]
+    found = np.take_along_axis(inside, best, 1)
+    mine = np.broadcast_to(me, best.shape)[found]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(group[mine]), pa.array(key[mine]),
+         pa.array(np.take_along_axis(distance, best, 1)[found]),
+         pa.array(key[np.take_along_axis(other, best, 1)[found]])],
+        [*rows.column_names[:2], "distance", "neighbor"])
+
+
+def _search_curve(k: int, window: int):
+    """Search sorted rows batch by batch; memory holds a batch and the rows around it."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, done = None, 0
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rows, new]) if rows is not None else new
+            ready = rows.num_rows - window
+            if ready > done:
+                yield _best_of_window(rows, done, ready, k, window)
+                start = max(0, ready - window)
+                rows, done = rows.slice(start), ready - start
+        if rows is not None and rows.num_rows > done:
+            yield _best_of_window(rows, done, rows.num_rows, k, window)
+    return search
+
+
 def approximate_neighbors(df: DataFrame, group: str, key: str, coords: Sequence[str],
-                          k: int = 5, curves: int = 4, window: int = 10,
-                          bucket_rows: int = 5_000, seed: int = 7) -> DataFrame:
+                          k: int = 5, curves: int = 4, window: int = 32,
+                          seed: int = 7) -> DataFrame:
     """(group, key, rank, neighbor_key, distance) for up to ``k`` neighbours per row.
 
-    ``coords`` are already scaled; distances are Euclidean over them.
+    ``coords`` are up to four columns, already scaled and without nulls;
+    distances are Euclidean over them.  Group and key are numbers without nulls.
     """
     rng = random.Random(seed)
-    lo = df.agg(*[F.min(c).alias(c) for c in coords]).first()
-    hi = df.agg(*[F.max(c).alias(c) for c in coords]).first()
-    span = max((hi[c] - lo[c]) for c in coords) or 1.0
-    cell = span / (2 ** BITS - 1) * 2.0
-    n = df.count()
-    # at most MAX_BUCKETS cuts come back to the driver; beyond that buckets grow
-    buckets = min(MAX_BUCKETS, max(1, n // bucket_rows))
-    groups = [r[0] for r in df.select(group).distinct().collect()]
-    pairs = []
-    for curve in range(curves):
-        shifts = [rng.random() * span for _ in coords]
-        qs = [F.least(F.greatest(F.floor((F.col(c) - F.lit(lo[c]) + F.lit(s)) / F.lit(cell)),
-                                 F.lit(0)), F.lit(2 ** BITS - 1)).cast("bigint")
-              for c, s in zip(coords, shifts)]
-        coded = df.select(group, key, _morton(qs).alias("code"))
-        order_key = (F.col(group).cast("double") * F.lit(2.0 ** (BITS * len(coords)))
-                     + F.col("code").cast("double"))
-        coded = coded.withColumn("order_key", order_key)
-        if buckets > 1:
-            probs = [i / buckets for i in range(1, buckets)]
-            # rank error well under a bucket, so buckets stay near bucket_rows
-            error = max(1e-6, min(0.001, bucket_rows / (4.0 * n)))
-            cuts = coded.approxQuantile("order_key", probs, error)
-            splits = sorted(set([float("-inf")] + cuts + [float("inf")]))
-            bounds = [g * 2.0 ** (BITS * len(coords)) for g in groups]
-            splits = sorted(set(splits + bounds))
-            coded = Bucketizer(splits=splits, inputCol="order_key",
-                               outputCol="bucket").transform(coded)
-        else:
-            coded = coded.withColumn("bucket", F.lit(0.0))
-        w = Window.partitionBy(group, "bucket").orderBy("code", key)
-        near = [F.lead(key, o).over(w) for o in range(1, window + 1)] + \
-               [F.lag(key, o).over(w) for o in range(1, window + 1)]
-        pairs.append(coded.select(group, key, F.array(*near).alias("near"))
-                     .select(group, key, F.explode("near").alias("neighbor"))
-                     .where(F.col("neighbor").isNotNull()))
-    cand = pairs[0]
-    for p in pairs[1:]:
-        cand = cand.unionByName(p)
-    cand = cand.dropDuplicates([group, key, "neighbor"])
-    me = df.select(group, key, *coords)
-    other = df.select(F.col(group), F.col(key).alias("neighbor"),
-                      *[F.col(c).alias(f"n_{c}") for c in coords])
-    dist = F.sqrt(sum(((F.col(c) - F.col(f"n_{c}")) ** 2 for c in coords), F.lit(0.0)))
-    scored = (cand.join(me, [group, key]).join(other, [group, "neighbor"])
-              .select(group, key, "neighbor", dist.alias("distance")))
-    w = Window.partitionBy(group, key).orderBy("distance", "neighbor")
-    return (scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(group, key, F.col("rank").cast("int"), F.col("neighbor").alias(f"neighbor_{key}"),
-                    "distance"))
+    ends = df.agg(*(F.min(c).alias(f"lo_{c}") for c in coords),
+                  *(F.max(c).alias(f"hi_{c}") for c in coords)).first()
+    span = max((ends[f"hi_{c}"] or 0.0) - (ends[f"lo_{c}"] or 0.0) for c in coords) or 1.0
+    cells = 2 ** (2 * BITS)
+    types = {f.name: f.dataType.simpleString() for f in df.schema}
+    found = None
+    for _ in range(curves):
+        qs = [F.least(F.floor((F.col(c) - F.lit(ends[f"lo_{c}"] or 0.0)
+                               + F.lit(rng.random() * span)) / F.lit(2 * span) * F.lit(cells)),
+                      F.lit(cells - 1)).cast("bigint") for c in coords]
+        order = [group, "high", "low", key]
+        best = (df.select(group, key, *(F.col(c).cast("double").alias(c) for c in coords),
+                          _morton([F.shiftright(q, BITS) for q in qs]).alias("high"),
+                          _morton(qs).alias("low"))
+                .repartitionByRange(*order).sortWithinPartitions(*order)
+                .drop("high", "low")
+                .mapInArrow(_search_curve(k, window),
+                            f"{group} {types[group]}, {key} {types[key]}, distance double, "
+                            f"neighbor {types[key]}"))
+        found = best if found is None else found.unionByName(best)
+    # At most curves * k candidates per row meet here.
+    return (found.groupBy(group, key)
+            .agg(F.slice(F.array_sort(F.collect_set(F.struct("distance", "neighbor"))), 1, k)
+                 .alias("near"))
+            .select(group, key, F.posexplode("near").alias("at", "near"))
+            .select(group, key, (F.col("at") + 1).cast("int").alias("rank"),
+                    F.col("near.neighbor").alias(f"neighbor_{key}"),
+                    F.col("near.distance").alias("distance")))
