@@ -22,12 +22,13 @@ MOST_REPEATED_PERCENT = 50
 LEAST_KEPT_PERCENT = 30
 
 # What ends a sentence, with a closing quote or bracket after it.
-SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
+SENTENCE_END = r"""[.!?:;…。！？।॥؟۔]["'”’»)\]]*\s*$"""
 # Lines of pages rather than of texts: menus, separators, prompts and notices.
-NAVIGATION = r"(\|.*\|)|(»|›|>\s*\S+\s*>)|^\W*$"
-BOILERPLATE = (r"(?i)^\W*(home|menu|log ?in|sign (in|up)|subscribe|share (this|on)|read more|"
+# Letters and digits are those of every script; \W and \b would only know the Latin ones.
+NAVIGATION = r"(\|.*\|)|(»|›|>\s*\S+\s*>)|^[^\p{L}\p{N}]*$"
+BOILERPLATE = (r"(?i)^[^\p{L}\p{N}]*(home|menu|log ?in|sign (in|up)|subscribe|share (this|on)|read more|"
                r"click here|skip to|back to top|next|previous|cookie|copyright|all rights reserved|"
-               r"terms of (use|service)|privacy policy|javascript)\b")
+               r"terms of (use|service)|privacy policy|javascript)(?![\p{L}\p{M}\p{N}_])")
 PARAGRAPH_WORDS = 8
 
 

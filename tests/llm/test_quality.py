@@ -44,6 +44,20 @@ def test_failing_lines_are_removed_before_the_verdict(spark):
     assert found[2]["clean_text"] == prose
 
 
+def test_clean_texts_of_every_script_are_kept(spark):
+    # Invented words of each script's letters, six to a line, with its mark at the end.
+    rng = random.Random(2)
+    scripts = ["абвгдежзиклмн.", "αβγδεζηθικλμν.", "कखगघचछजझटठडढ।", "ابتثجحخدذرزس؟", "가나다라마바사아자차카타."]
+    texts = ["\n".join(" ".join("".join(rng.choices(s[:-1], k=5)) for _ in range(6)) + s[-1]
+                       for _ in range(10)) for s in scripts]
+    texts.append("\n".join(f"{line[:5]} home {line[6:]}" for line in texts[0].split("\n")))
+    rows = [(i, t, "", "") for i, t in enumerate(texts)]
+    for r in quality.judge_quality(spark.createDataFrame(rows, SCHEMA)).collect():
+        assert r["kept"] and r["clean_text"] == r["text"]
+    separators = spark.createDataFrame([(1, "--- * ---.\n……\n।।", "", "")], SCHEMA)
+    assert quality.judge_quality(separators).first()["clean_text"] == ""
+
+
 def test_runs_without_python_functions(spark):
     docs = spark.createDataFrame(corpus(5), SCHEMA)
     plan = quality.judge_quality(docs)._jdf.queryExecution().executedPlan().toString()
