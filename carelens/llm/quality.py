@@ -25,11 +25,14 @@ LEAST_KEPT_PERCENT = 30
 SENTENCE_END = r"""[.!?:;…。！？।॥؟۔]["'”’»)\]]*\s*$"""
 # Lines of pages rather than of texts: menus, separators, prompts and notices.
 # Letters and digits are those of every script; \W and \b would only know the Latin ones.
-NAVIGATION = r"(\|.*\|)|(»|›|>\s*\S+\s*>)|^[^\p{L}\p{N}]*$"
+NO_WORD = r"^[^\p{L}\p{N}]*$"
+SEPARATOR = r"\|+|[»›]|(?<![-=])>+"
+OPENING = "[«‹<]"
 BOILERPLATE = (r"(?i)^[^\p{L}\p{N}]*(home|menu|log ?in|sign (in|up)|subscribe|share (this|on)|read more|"
                r"click here|skip to|back to top|next|previous|cookie|copyright|all rights reserved|"
                r"terms of (use|service)|privacy policy|javascript)(?![\p{L}\p{M}\p{N}_])")
 PARAGRAPH_WORDS = 8
+MENU_ITEM_WORDS = 5
 
 
 def words_of(text: Column) -> Column:
@@ -66,10 +69,23 @@ def repeated_words(words: Column, size: int = 3) -> Column:
     return F.coalesce(_bound(_bound(windows, repeated), covered), F.lit(0).cast("long"))
 
 
+def _is_menu(line: Column, n_words: Column) -> Column:
+    """Whether separators stand between items of a few words; closing quotes and tags are none."""
+    separators = F.regexp_count(line, F.lit(SEPARATOR)) - F.regexp_count(line, F.lit(OPENING))
+    return (line.rlike("[|»›>]") & (separators >= 2)
+            & (separators * (MENU_ITEM_WORDS + 1) >= n_words))
+
+
 def line_passes(line: Column) -> Column:
-    """Whether a line reads as text: no menu or notice, and a sentence or a paragraph."""
-    prose = line.rlike(SENTENCE_END) | (F.size(F.split(F.trim(line), " +")) >= PARAGRAPH_WORDS)
-    return prose & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE)
+    """Whether a line reads as text: no menu or notice, and a sentence or a paragraph.
+
+    Only a line shorter than a paragraph is a notice for its first words, since
+    sentences begin with them too.
+    """
+    n_words = F.size(F.split(F.trim(line), " +"))
+    prose = line.rlike(SENTENCE_END) | (n_words >= PARAGRAPH_WORDS)
+    notice = line.rlike(BOILERPLATE) & (n_words < PARAGRAPH_WORDS)
+    return prose & ~line.rlike(NO_WORD) & ~_is_menu(line, n_words) & ~notice
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

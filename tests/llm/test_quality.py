@@ -58,6 +58,21 @@ def test_clean_texts_of_every_script_are_kept(spark):
     assert quality.judge_quality(separators).first()["clean_text"] == ""
 
 
+def test_long_lines_are_not_judged_by_one_mark_or_their_first_word(spark):
+    rng = random.Random(3)
+    body = " ".join(sentence(rng, words=12) for _ in range(8))
+    kept = [f"Next year the council opens a library. {body}", f"Home prices rose again. {body}",
+            f"« Bonjour », dit-elle. {body}", f"»Ja«, sagte er. {body}", f"Use a || b here. {body}",
+            f"Either p | q or r | s holds. {body}", f"The <b>old</b> and <i>new</i> ones. {body}"]
+    cut = ["Home | Page 3 | About us | Contact.", "Home|News|Contact.", "Start » News » Local news.",
+           "Shop > Garden > Tools > Spades > Small spades and forks > Offers of this week",
+           "Subscribe to our newsletter.", "Next page."]
+    rows = [(i, t, "", "") for i, t in enumerate(kept)] + [(99, "\n".join([body, *cut]), "", "")]
+    for r in quality.judge_quality(spark.createDataFrame(rows, SCHEMA)).collect():
+        assert r["kept"]
+        assert r["clean_text"] == (body if r["doc_id"] == 99 else r["text"])
+
+
 def test_runs_without_python_functions(spark):
     docs = spark.createDataFrame(corpus(5), SCHEMA)
     plan = quality.judge_quality(docs)._jdf.queryExecution().executedPlan().toString()
