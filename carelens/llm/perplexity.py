@@ -1,21 +1,23 @@
-"""Scoring text with an interpolated modified Kneser-Ney bigram model.
+"""Scoring text with an interpolated modified Kneser-Ney n-gram model.
 
-Spark counts words and word pairs over every training text.  The model is a
-set of sorted arrays in the shared working folder: word hashes with their
-counts, and word pairs keyed by the ranks of their two words.  Workers
-memory-map these files and look whole batches up at once, so a worker's own
-memory does not grow with the corpus.
+Spark counts words and then runs of two, three and up to ``order`` words over
+every training text.  The model is a set of sorted arrays in the shared working
+folder: word hashes with their counts, and per length the runs, each keyed by
+the rank of its words but the last and the id of the last.  Workers memory-map
+these files and look whole batches up at once, so a worker's own memory does
+not grow with the corpus.
 
 A text's tokens are its words (runs of bytes other than ASCII white space, A-Z
 lower-cased) and one end mark, which is also the context of the first word.
 
-Counting is pre-aggregated in every task and dealt by hash range, so a very
-common word adds one entry per task.  A probability is
+Counting is pre-aggregated in every task and dealt by range, so a very common
+word adds one entry per task.  A probability is
 
-    p(w | h) = max(c(hw) - D, 0) / c(h) + backoff(h) * p(w)
+    p(w | u h) = max(c(u h w) - D, 0) / c(u h) + backoff(u h) * p(w | h)
 
-with three discounts D by count, and p(w) formed likewise from the number of
-different words before w, interpolated with a uniform share for unseen words.
+with three discounts D by count and length.  Runs shorter than ``order`` are
+counted by the different words before them, or by occurrence where they begin a
+text; words are interpolated with a uniform share for unseen ones.
 
 Results for odd input: a null or empty text is its end mark alone; repeated
 rows each get their row; with no training text every token is unseen; an
@@ -30,32 +32,36 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from carelens.llm.files import extended, map_array, new_folder, partitions, save_array, written
+from carelens.llm.files import extended, map_array, new_folder, partitions, save_array
 from carelens.llm.text import mix, pieces, sum_by_key, word_hashes
 
 END = mix(np.array([0x656E64], np.uint64))[0]
 PIECES_AT_ONCE = 8
+ORDER = 3
 
 SHARD = "shard int, keys binary, counts binary"
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """Where the arrays lie and the few numbers that hold for all of them."""
+    """Where the arrays lie and the few numbers that hold for all of them.
+
+    ``starts`` has, per length, the rank of each file's first run; ``discounts``
+    are per length too.
+    """
     folder: str
-    starts: tuple[int, ...]
+    starts: tuple[tuple[int, ...], ...]
     train_tokens: int
     pairs: int
-    pair_discounts: tuple[float, ...]
-    word_discounts: tuple[float, ...]
+    discounts: tuple[tuple[float, ...], ...]
     word_backoff: float
 
     @property
     def vocabulary(self) -> int:
         """Number of different training tokens."""
-        return self.starts[-1]
+        return self.starts[0][-1]
 
 
 def tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,127 +132,224 @@ def _discount(counts: np.ndarray, by_count: tuple[float, ...]) -> np.ndarray:
     return np.array([0.0, *by_count])[np.minimum(counts, 3)]
 
 
-class _Words:
-    """The mapped vocabulary: hash ranges in order, so a word's rank is its id."""
-
-    def __init__(self, folder: str, starts: tuple[int, ...]) -> None:
-        self.starts = starts
-        self.firsts = _range_starts(len(starts) - 1)
-        shards = range(len(starts) - 1)
-        filled = [starts[k + 1] > starts[k] for k in shards]
-        self.hashes = [map_array(f"{folder}/words-{k}", np.uint64) if filled[k]
-                       else np.zeros(0, np.uint64) for k in shards]
-        self.counts = [map_array(f"{folder}/word-counts-{k}", np.int64) if filled[k]
-                       else np.zeros(0, np.int64) for k in shards]
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Id (the vocabulary's size for an unseen word) and training count of each hash."""
-        unique, back = np.unique(hashes, return_inverse=True)
-        ids = np.full(len(unique), self.starts[-1], np.int64)
-        counts = np.zeros(len(unique), np.int64)
-        cuts = np.append(np.searchsorted(unique, self.firsts), len(unique)).tolist()
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            if b > a and len(self.hashes[k]):
-                at, hit = _find(self.hashes[k], unique[a:b])
-                ids[a:b][hit] = at[hit] + self.starts[k]
-                counts[a:b][hit] = self.counts[k][at[hit]]
-        return ids[back], counts[back]
-
-
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each key in a sorted table, and whether it is there."""
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
     return at, table[at] == keys
 
 
-@lru_cache(maxsize=2)
-def _words(folder: str, starts: tuple[int, ...]) -> _Words:
-    return _Words(folder, starts)
+class _Runs:
+    """The mapped runs of one length, in files by ranges of keys, so a run's rank is its id."""
+
+    def __init__(self, folder: str, starts: tuple[tuple[int, ...], ...]) -> None:
+        self.folder, self.length, self.starts = folder, len(starts), np.array(starts[-1])
+        self.parts = len(self.starts) - 1
+        self.bits = np.uint64(starts[0][-1].bit_length())
+        self.shorter = _runs(folder, starts[:-1]) if self.length > 1 else None
+        if self.shorter:
+            self.contexts = _even_starts(int(self.shorter.starts[-1]), self.parts)
+            self.firsts = self.contexts[:-1].astype(np.uint64) << self.bits
+        else:
+            self.firsts = _range_starts(self.parts)
+        self.keys = self.open("keys", np.uint64)
+
+    def open(self, name: str, kind: type) -> dict[int, np.ndarray]:
+        """One array per file that holds any run."""
+        return {k: map_array(f"{self.folder}/{name}-{self.length}-{k}", kind)
+                for k in np.flatnonzero(np.diff(self.starts)).tolist()}
+
+    def slices(self, keys: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The files that sorted keys or ranks fall into, with the range of each."""
+        cuts = np.append(np.searchsorted(keys, firsts), len(keys)).tolist()
+        return ((k, cuts[k], cuts[k + 1]) for k in self.keys if cuts[k + 1] > cuts[k])
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Rank of each key, -1 where it is absent."""
+        unique, back = np.unique(keys, return_inverse=True)
+        ranks = np.full(len(unique), -1, np.int64)
+        for k, a, b in self.slices(unique, self.firsts):
+            at, hit = _find(self.keys[k], unique[a:b])
+            ranks[a:b] = np.where(hit, at + self.starts[k], -1)
+        return ranks[back]
+
+    def values(self, arrays: dict[int, np.ndarray], ranks: np.ndarray) -> np.ndarray:
+        """What arrays in order of rank hold for some ranks; 0 for -1."""
+        unique, back = np.unique(ranks, return_inverse=True)
+        out = np.zeros(len(unique), next(iter(arrays.values())).dtype if arrays else np.int64)
+        for k, a, b in self.slices(unique, self.starts[:-1]):
+            out[a:b] = arrays[k][unique[a:b] - self.starts[k]]
+        return out[back]
+
+    def join(self, context: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Keys of runs from the rank of all words but the last, and the last word's id."""
+        return (context.astype(np.uint64) << self.bits) | ids.astype(np.uint64)
+
+    def without_first(self, keys: np.ndarray) -> np.ndarray:
+        """Rank of each run without its first word, among the runs that are one word shorter."""
+        ids = keys & ((np.uint64(1) << self.bits) - np.uint64(1))
+        if self.length == 2:
+            return ids.astype(np.int64)
+        context = self.shorter.values(self.shorter.keys, (keys >> self.bits).astype(np.int64))
+        return self.shorter.find(self.join(self.shorter.without_first(context), ids))
+
+
+@lru_cache(maxsize=16)
+def _runs(folder: str, starts: tuple[tuple[int, ...], ...]) -> _Runs:
+    return _Runs(folder, starts)
+
+
+def _even_starts(total: int, parts: int) -> np.ndarray:
+    """Where each of ``parts`` equal ranges of ranks starts, and the end."""
+    return np.array([i * total // parts for i in range(parts + 1)], np.int64)
+
+
+def _before(ranks: np.ndarray, first: np.ndarray, at_start: int) -> np.ndarray:
+    """The rank that ends before each token; ``at_start`` for a text's first token."""
+    before = np.concatenate([[at_start], ranks[:-1]])
+    before[first[:-1]] = at_start
+    return before
 
 
-def _contexts(ids: np.ndarray, first: np.ndarray, end_id: int) -> np.ndarray:
-    """The id before each token; the end mark stands before a text's first word."""
-    before = np.concatenate([[end_id], ids[:-1]])
-    before[first[:-1]] = end_id
-    return before
+def _run_keys(folder: str, starts: tuple[tuple[int, ...], ...]):
+    """A function giving the keys of all runs that are one word longer than those known."""
+    def keys_of(data: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
+        found, first = tokens(data, row_starts)
+        words = _runs(folder, starts[:1])
+        ids = words.find(found)
+        context = _before(ids, first, int(words.find(np.array([END]))[0]))
+        for n in range(2, len(starts) + 1):
+            runs = _runs(folder, starts[:n])
+            ranks = np.full(len(ids), -1, np.int64)
+            known = context >= 0
+            ranks[known] = runs.find(runs.join(context[known], ids[known]))
+            context = _before(ranks, first, -1)
+        known = context >= 0
+        return (context[known].astype(np.uint64) << np.uint64(starts[0][-1].bit_length())) \
+            | ids[known].astype(np.uint64)
+    return keys_of
+
+
+def _count_type(length: int) -> type:
+    """What holds the counts of runs of one length: only single words are ever so common."""
+    return np.int64 if length == 1 else np.uint32
+
+
+def _count_runs(docs: DataFrame, folder: str, length: int, parts: int, keys_of, firsts,
+                ) -> tuple[tuple[int, ...], int]:
+    """Write all runs of one length with their counts: each file's first rank, and all counts."""
+    def save(table: pa.Table) -> pa.Table:
+        shard, keys, counts = _gathered(table)
+        save_array(f"{folder}/keys-{length}-{shard}", keys)
+        save_array(f"{folder}/counts-{length}-{shard}",
+                   counts.astype(_count_type(length)))
+        return pa.table({"shard": pa.array([shard], "int32"), "runs": [len(keys)],
+                         "total": [int(counts.sum())]})
 
+    rows = (docs.mapInArrow(_counter(keys_of, firsts), SHARD).groupBy("shard")
+            .applyInArrow(save, "shard int, runs long, total long").collect())
+    sizes = np.zeros(parts, np.int64)
+    for r in rows:
+        sizes[r["shard"]] = r["runs"]
+    return (0, *np.cumsum(sizes).tolist()), sum(r["total"] for r in rows)
 
-def fit_model(docs: DataFrame) -> KneserNeyModel:
-    """Count every text of ``docs`` (column ``text``) and write the model's arrays."""
-    spark = docs.sparkSession
-    docs = docs.select("text")
-    folder = new_folder(spark, "language-model")
-    parts = partitions(spark)
 
-    def save_words(table: pa.Table) -> pa.Table:
-        shard, hashes, counts = _gathered(table)
-        save_array(f"{folder}/words-{shard}", hashes)
-        save_array(f"{folder}/word-counts-{shard}", counts)
-        return pa.table({"shard": pa.array([shard], "int32"), "words": [len(hashes)],
-                         "total": [int(counts.sum())]})
+def _count_words_before(spark: SparkSession, folder: str, starts: tuple[tuple[int, ...], ...],
+                        ) -> set[int]:
+    """For all runs one word shorter than the longest of ``starts``, the different words before.
 
-    sizes = (docs.mapInArrow(_counter(lambda d, s: tokens(d, s)[0], lambda: _range_starts(parts)),
-                             SHARD)
-             .groupBy("shard").applyInArrow(save_words, "shard int, words long, total long")
-             .collect())
-    words = np.zeros(parts, np.int64)
-    for r in sizes:
-        words[r["shard"]] = r["words"]
-    starts = (0, *np.cumsum(words).tolist())
-    if starts[-1] >= 1 << 32:
-        raise ValueError("word pairs are keyed by two 32-bit ids; the corpus has more words")
-    total = sum(r["total"] for r in sizes)
-    if not total:
-        return KneserNeyModel(folder, starts, 0, 0, (0.5,) * 3, (0.5,) * 3, 1.0)
+    Returns the files that have any.
+    """
+    parts, length = len(starts[0]) - 1, len(starts) - 1
 
-    def pair_keys(data: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
-        lookup = _words(folder, starts)
-        found, first = tokens(data, row_starts)
-        ids = lookup.find(found)[0]
-        end_id = int(lookup.find(np.array([END]))[0][0])
-        return (_contexts(ids, first, end_id).astype(np.uint64) << np.uint64(32)) \
-            | ids.astype(np.uint64)
+    def list_shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = _runs(folder, starts)
+        for k in (k for batch in batches for k in batch["id"].to_pylist() if k in runs.keys):
+            ranks, n = np.unique(runs.without_first(runs.keys[k]), return_counts=True)
+            yield from _dealt(ranks.astype(np.uint64), n, runs.shorter.starts[:-1].astype(np.uint64))
 
-    id_starts = np.array(starts[:-1], np.uint64)
-    pair_starts = id_starts << np.uint64(32)
+    def save(table: pa.Table) -> pa.Table:
+        shard, ranks, counts = _gathered(table)
+        spread = np.zeros(starts[-2][shard + 1] - starts[-2][shard], np.uint32)
+        spread[ranks.astype(np.int64) - starts[-2][shard]] = counts
+        save_array(f"{folder}/before-{length}-{shard}", spread)
+        return pa.table({"shard": pa.array([shard], "int32")})
 
-    def save_pairs(table: pa.Table) -> pa.Table:
-        shard, keys, counts = _gathered(table)
-        save_array(f"{folder}/pairs-{shard}", keys)
-        save_array(f"{folder}/pair-counts-{shard}", counts.astype(np.uint32))
-        before = (keys >> np.uint64(32)).astype(np.int64) - starts[shard]
-        size = starts[shard + 1] - starts[shard]
-        context = np.stack([np.bincount(before, counts, size)]
-                           + [np.bincount(before, kind, size)
-                              for kind in (counts == 1, counts == 2, counts >= 3)], axis=1)
-        save_array(f"{folder}/contexts-{shard}", context.astype(np.float32))
-        seen, n = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-        dealt = pa.Table.from_batches(_dealt(seen, n, id_starts))
-        stats = [_count_of_counts(counts)] + [[0] * 4] * (dealt.num_rows - 1)
-        return dealt.append_column("stats", pa.array(stats, pa.list_(pa.int64())))
-
-    followed = written(docs.mapInArrow(_counter(pair_keys, lambda: pair_starts), SHARD)
-                       .groupBy("shard").applyInArrow(save_pairs, SHARD + ", stats array<long>"),
-                       "word-continuations")
-
-    def save_continuations(table: pa.Table) -> pa.Table:
-        shard, ids, counts = _gathered(table)
-        spread = np.zeros(starts[shard + 1] - starts[shard], np.uint32)
-        spread[ids.astype(np.int64) - starts[shard]] = counts
-        save_array(f"{folder}/continuations-{shard}", spread)
-        stats = np.array(table["stats"].to_pylist()).sum(axis=0).tolist()
-        kinds = [int((counts == 1).sum()), int((counts == 2).sum()), int((counts >= 3).sum())]
-        return pa.table({"pairs": [int(counts.sum())], "pair_stats": [stats],
-                         "word_stats": [_count_of_counts(counts)], "kinds": [kinds]})
-
-    rows = (followed.groupBy("shard").applyInArrow(
-        save_continuations, "pairs long, pair_stats array<long>, word_stats array<long>, "
-                            "kinds array<long>").collect())
-    pairs = sum(r["pairs"] for r in rows)
+    return {r["shard"] for r in spark.range(0, parts, 1, parts).mapInArrow(list_shorter, SHARD)
+            .groupBy("shard").applyInArrow(save, "shard int").collect()}
+
+
+def _sum_contexts(spark: SparkSession, folder: str, starts: tuple[tuple[int, ...], ...],
+                  preceded: set[int] | None) -> tuple[list[int], list[int], int]:
+    """Settle the counts of all runs of one length and add them up by context.
+
+    ``preceded`` names the files with counts of words before; the longest runs have none.
+    Returns how many runs have each count from one to four, how many have one,
+    two, and three or more, and the sum of all counts.
+    """
+    length = len(starts)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = _runs(folder, starts)
+        for k in (k for batch in batches for k in batch["id"].to_pylist() if k in runs.keys):
+            counts = map_array(f"{folder}/counts-{length}-{k}", _count_type(length))
+            if k in (preceded or ()):
+                # Nothing stands before a run that begins a text; it keeps its own count.
+                before = map_array(f"{folder}/before-{length}-{k}", np.uint32)
+                counts = np.where(before > 0, before, counts)
+            if preceded is not None:
+                save_array(f"{folder}/settled-{length}-{k}", counts.astype(np.uint32))
+            kinds = [counts == 1, counts == 2, counts >= 3]
+            if length > 1:
+                begin, end = runs.contexts[k:k + 2].tolist()
+                context = (runs.keys[k] >> runs.bits).astype(np.int64) - begin
+                sums = [np.bincount(context, kind, end - begin) for kind in (counts, *kinds)]
+                save_array(f"{folder}/contexts-{length}-{k}",
+                           np.stack(sums, axis=1).astype(np.float32))
+            yield pa.RecordBatch.from_pydict({
+                "stats": [_count_of_counts(counts)], "kinds": [[int(x.sum()) for x in kinds]],
+                "total": [int(counts.sum())]})
+
+    parts = len(starts[0]) - 1
+    rows = spark.range(0, parts, 1, parts).mapInArrow(
+        settle, "stats array<long>, kinds array<long>, total long").collect()
+    if not rows:
+        return [0] * 4, [0] * 3, 0
     add = lambda name: np.array([r[name] for r in rows]).sum(axis=0).tolist()
-    by_word = discounts(*add("word_stats"))
-    return KneserNeyModel(folder, starts, total, pairs, discounts(*add("pair_stats")), by_word,
-                          sum(d * n for d, n in zip(by_word, add("kinds"))) / pairs)
+    return add("stats"), add("kinds"), add("total")
+
+
+def fit_model(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
+    """Count every text of ``docs`` (column ``text``) and write the model's arrays.
+
+    A word's chance depends on up to ``order - 1`` words before it.
+    """
+    if order < 2:
+        raise ValueError("order must be 2 or more")
+    spark = docs.sparkSession
+    docs = docs.select("text")
+    folder = new_folder(spark, "language-model")
+    parts = partitions(spark)
+    words, total = _count_runs(docs, folder, 1, parts, lambda d, s: tokens(d, s)[0],
+                               lambda: _range_starts(parts))
+    if not total:
+        return KneserNeyModel(folder, (words,), 0, 0, ((0.5,) * 3,), 1.0)
+    starts, bits = (words,), words[-1].bit_length()
+    for length in range(2, order + 1):
+        if starts[-1][-1] << bits >= 1 << 64:
+            raise ValueError(f"runs of {length} words do not fit 64-bit keys")
+        firsts = _even_starts(starts[-1][-1], parts)[:-1].astype(np.uint64) << np.uint64(bits)
+        found, _ = _count_runs(docs, folder, length, parts, _run_keys(folder, starts),
+                               lambda firsts=firsts: firsts)
+        starts = (*starts, found)
+    by_length = []
+    for length in range(1, order + 1):
+        preceded = _count_words_before(spark, folder, starts[:length + 1]) if length < order \
+            else None
+        by_length.append(_sum_contexts(spark, folder, starts[:length], preceded))
+    cuts = tuple(discounts(*stats) for stats, _, _ in by_length)
+    _, kinds, pairs = by_length[0]
+    return KneserNeyModel(folder, starts, total, pairs, cuts,
+                          sum(d * n for d, n in zip(cuts[0], kinds)) / pairs)
 
 
 class _Scorer:
@@ -254,48 +357,54 @@ class _Scorer:
 
     def __init__(self, model: KneserNeyModel) -> None:
         self.model = model
-        self.words = _words(model.folder, model.starts)
-        shards = [k for k in range(len(model.starts) - 1)
-                  if model.train_tokens and model.starts[k + 1] > model.starts[k]]
-        opened = lambda name, kind: {k: map_array(f"{model.folder}/{name}-{k}", kind)
-                                     for k in shards}
-        self.pairs = opened("pairs", np.uint64)
-        self.pair_counts = opened("pair-counts", np.uint32)
-        self.contexts = {k: v.reshape(-1, 4) for k, v in opened("contexts", np.float32).items()}
-        self.continuations = opened("continuations", np.uint32)
-        self.end_id = int(self.words.find(np.array([END]))[0][0])
-
-    def _by_shard(self, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        cuts = np.searchsorted(ids, self.model.starts).tolist()
-        for k in self.pairs:
-            if cuts[k + 1] > cuts[k]:
-                yield k, cuts[k], cuts[k + 1]
+        self.runs = [_runs(model.folder, model.starts[:n + 1]) for n in range(len(model.starts))]
+        self.words = self.runs[0]
+        self.word_counts = self.words.open("counts", np.int64)
+        self.settled = [*(r.open("settled", np.uint32) for r in self.runs[:-1]),
+                        self.runs[-1].open("counts", np.uint32)] if model.train_tokens else [{}]
+        self.contexts = [{k: v.reshape(-1, 4) for k, v in r.open("contexts", np.float32).items()}
+                         for r in self.runs[1:]]
+        self.end_id = int(self.words.find(np.array([END]))[0])
 
     def _word_chances(self, ids: np.ndarray) -> np.ndarray:
-        """Probability of sorted ids without a context."""
+        """Probability of each id without a context."""
         model = self.model
-        seen = np.zeros(len(ids), np.int64)
-        for k, a, b in self._by_shard(ids):
-            seen[a:b] = self.continuations[k][ids[a:b] - model.starts[k]]
-        left = np.maximum(seen - _discount(seen, model.word_discounts), 0)
+        seen = self.words.values(self.settled[0], ids).astype(np.int64)
+        left = np.maximum(seen - _discount(seen, model.discounts[0]), 0)
         return left / max(model.pairs, 1) + model.word_backoff / (model.vocabulary + 1)
 
-    def log_chances(self, ids: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Log10 probability of each token after the token before it."""
-        model = self.model
-        keys = (before.astype(np.uint64) << np.uint64(32)) | ids.astype(np.uint64)
-        keys, back = np.unique(keys, return_inverse=True)
-        context = (keys >> np.uint64(32)).astype(np.int64)
-        word, place = np.unique(keys & np.uint64(0xFFFFFFFF), return_inverse=True)
-        chance = self._word_chances(word.astype(np.int64))[place]
-        for k, a, b in self._by_shard(context):
-            at, hit = _find(self.pairs[k], keys[a:b])
-            count = np.where(hit, self.pair_counts[k][at], 0).astype(np.int64)
-            about = self.contexts[k][context[a:b] - model.starts[k]].astype(np.float64)
-            left = np.maximum(count - _discount(count, model.pair_discounts), 0)
-            chance[a:b] = (left + about[:, 1:] @ np.array(model.pair_discounts) * chance[a:b]) \
-                / about[:, 0]
-        return np.log10(chance)[back]
+    def _extend(self, n: int, context: np.ndarray, ids: np.ndarray, chance: np.ndarray,
+                ) -> np.ndarray:
+        """Take one more word of context into ``chance``; returns the rank of each run."""
+        runs, by_count = self.runs[n], self.model.discounts[n]
+        known = np.flatnonzero(context >= 0)
+        # No word has the number of the vocabulary's size, so an unseen one is never found.
+        last = np.where(ids[known] < 0, self.model.vocabulary, ids[known])
+        keys, back = np.unique(runs.join(context[known], last), return_inverse=True)
+        rank = np.full(len(keys), -1, np.int64)
+        left, free, total = np.zeros(len(keys)), np.ones(len(keys)), np.ones(len(keys))
+        for k, a, b in runs.slices(keys, runs.firsts):
+            at, hit = _find(runs.keys[k], keys[a:b])
+            rank[a:b] = np.where(hit, at + runs.starts[k], -1)
+            count = np.where(hit, self.settled[n][k][at], 0).astype(np.int64)
+            place = (keys[a:b] >> runs.bits).astype(np.int64) - runs.contexts[k]
+            about = self.contexts[n - 1][k][place].astype(np.float64)
+            followed = about[:, 0] > 0
+            left[a:b] = np.maximum(count - _discount(count, by_count), 0)
+            free[a:b] = np.where(followed, about[:, 1:] @ np.array(by_count), 1)
+            total[a:b] = np.where(followed, about[:, 0], 1)
+        chance[known] = (left[back] + free[back] * chance[known]) / total[back]
+        out = np.full(len(ids), -1, np.int64)
+        out[known] = rank[back]
+        return out
+
+    def log_chances(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Log10 probability of each token after those before it in its text."""
+        chance = self._word_chances(ids)
+        context = _before(ids, first, self.end_id)
+        for n in range(1, len(self.runs)):
+            context = _before(self._extend(n, context, ids, chance), first, -1)
+        return np.log10(chance)
 
 
 @lru_cache(maxsize=2)
@@ -318,9 +427,10 @@ def score_texts(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
         for batch in batches:
             for i, j, data, starts in pieces(batch["text"]):
                 found, first = tokens(data, starts)
-                ids, counts = scorer.words.find(found)
+                ids = scorer.words.find(found)
+                counts = scorer.words.values(scorer.word_counts, ids)
                 base = np.log10((counts + 1) / (model.train_tokens + model.vocabulary + 1))
-                chances = scorer.log_chances(ids, _contexts(ids, first, scorer.end_id))
+                chances = scorer.log_chances(ids, first)
                 at, n = first[:-1], np.diff(first)
                 total = np.add.reduceat(chances, at)
                 columns = [n, np.add.reduceat((counts > 0).astype(np.int64), at),
