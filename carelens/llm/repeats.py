@@ -7,6 +7,11 @@ they travel together as one stretch of text.  Only anchors that occur in
 several texts are followed up, and equal stretches are merged before they are
 shuffled: a passage found everywhere adds one stretch per group of texts.
 
+A passage in very many texts has as many different stretches at its edges, all on
+a few anchors.  The runs of such a crowded anchor are dealt by their own hash
+instead, each once per group of texts with its smallest id, so no task holds the
+anchor as a whole.
+
 Where stretches meet, the suffixes of their texts are put in order.  Starting
 from the empty string, breadth-first backward extension on the Burrows-Wheeler
 transform splits the suffixes into intervals with a common prefix of one, two,
@@ -34,10 +39,13 @@ from carelens.llm.text import EXACT_VALUES, mix, pieces, range_hashes
 
 LEAST = 50
 ANCHOR = 16
+# Stretches on one anchor that a task may hold.
+CROWD = 1 << 13
 BLOCK_BYTES = 1 << 20
 PIECE_BYTES = 1 << 19
 
 _STRETCH = np.dtype([("key", "<u8"), ("doc", "<i8"), ("size", "<u4"), ("several", "?")])
+_RUN = np.dtype([("key", "<u8"), ("anchor", "<u8"), ("doc", "<i8"), ("several", "?")])
 _VERDICT = np.dtype([("key", "<u8"), ("start", "<u4"), ("end", "<u4"), ("doc", "<i8")])
 
 
@@ -106,8 +114,14 @@ def _rows(columns: dict[str, str], rows: list[tuple]) -> pa.Table:
                     list(columns))
 
 
-def _list_anchors(parts: int):
-    """Every anchor of a group of texts once, and whether several of its texts have it."""
+def _list_anchors(parts: int, crowd: int):
+    """Every anchor of a group of texts once, and whether several of its texts have it.
+
+    ``often`` has the place and number of stretches of those that may be crowded.
+    """
+    # What all groups together leave out is half a crowd, or a few stretches per group.
+    least = max(4, crowd // (2 * parts))
+
     def collect(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_numpy()
         found, docs = [], []
@@ -121,58 +135,87 @@ def _list_anchors(parts: int):
         first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]])[:len(anchor)])
         several = (np.maximum.reduceat(doc, first) != np.minimum.reduceat(doc, first)) \
             if len(first) else np.zeros(0, bool)
+        often = np.diff(np.append(first, len(anchor)))
+        often[often < least] = 0
         anchor = anchor[first]
         high = (anchor >> np.uint64(32)).astype("<u4")
         part = table["part"][0].as_py()
-        return _rows({"home": "int32", "part": "int32", "anchors": "binary", "several": "binary"},
-                     [(k, part, high[at].tobytes(), np.packbits(several[at]).tobytes())
+        return _rows({"home": "int32", "part": "int32", "anchors": "binary", "several": "binary",
+                      "often": "binary"},
+                     [(k, part, high[at].tobytes(), np.packbits(several[at]).tobytes(),
+                       np.stack([np.flatnonzero(often[at]), often[at][often[at] > 0]])
+                       .astype("<u4").tobytes())
                       for k, at in _by_home(_home(anchor, parts), parts)])
     return collect
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
+def _shared_anchors(crowd: int):
     """Of the anchors dealt here, those in several texts, sent back to the groups that have them.
 
     Half of an anchor's hash is compared; a chance match only means that a
     stretch is followed up in vain.
     """
-    lists = [np.frombuffer(v.as_py(), "<u4") for v in table["anchors"]]
-    several = [np.unpackbits(np.frombuffer(v.as_py(), np.uint8), count=len(a)).astype(bool)
-               for v, a in zip(table["several"], lists)]
-    every = np.concatenate(lists)
-    order = np.argsort(every, kind="stable")
-    ranked, known = every[order], np.concatenate(several)[order]
-    first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)])
-    sizes = np.diff(np.append(first, len(ranked)))
-    shared = np.empty(len(every), bool)
-    shared[order] = np.repeat((sizes > 1) | np.logical_or.reduceat(known, first), sizes)
-    home, rows, end = table["home"][0].as_py(), [], 0
-    for part, mine in zip(table["part"].to_pylist(), lists):
-        kept = mine[shared[end:end + len(mine)]]
-        end += len(mine)
-        if len(kept):
-            rows.append((part, home, kept.tobytes()))
-    return _rows({"part": "int32", "home": "int32", "anchors": "binary"}, rows)
+    def share(table: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(v.as_py(), "<u4") for v in table["anchors"]]
+        several = [np.unpackbits(np.frombuffer(v.as_py(), np.uint8), count=len(a)).astype(bool)
+                   for v, a in zip(table["several"], lists)]
+        every = np.concatenate(lists)
+        order = np.argsort(every, kind="stable")
+        ranked, known = every[order], np.concatenate(several)[order]
+        first = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[:len(ranked)])
+        sizes = np.diff(np.append(first, len(ranked)))
+        shared = np.empty(len(every), bool)
+        shared[order] = np.repeat((sizes > 1) | np.logical_or.reduceat(known, first), sizes)
+        often = np.zeros(len(every), np.int64)
+        for v, begin in zip(table["often"], np.cumsum([0, *map(len, lists)]).tolist()):
+            place, n = np.frombuffer(v.as_py(), "<u4").reshape(2, -1)
+            often[begin + place.astype(np.int64)] = n
+        crowded = np.empty(len(every), bool)
+        crowded[order] = np.repeat(np.add.reduceat(often[order], first) > crowd, sizes)
+        home, rows, end = table["home"][0].as_py(), [], 0
+        for part, mine in zip(table["part"].to_pylist(), lists):
+            here = shared[end:end + len(mine)]
+            kept, full = mine[here], crowded[end:end + len(mine)][here]
+            end += len(mine)
+            if len(kept):
+                rows.append((part, home, kept.tobytes(), np.packbits(full).tobytes()))
+        return _rows({"part": "int32", "home": "int32", "anchors": "binary", "crowded": "binary"},
+                     rows)
+    return share
 
 
 def _send_stretches(parts: int):
-    """The different stretches around shared anchors, with their smallest id in this group."""
+    """The different stretches around shared anchors, with their smallest id in this group.
+
+    Of crowded anchors it is the different runs.
+    """
     def send(texts: pa.Table, shared: pa.Table) -> pa.Table:
         columns = {"home": "int32", "part": "int32", "stretches": "binary", "anchors": "binary",
-                   "bytes": "binary"}
+                   "bytes": "binary", "runs": "binary"}
         if not texts.num_rows or not shared.num_rows:
             return _rows(columns, [])
-        wanted = np.sort(np.concatenate(
-            [np.frombuffer(v.as_py(), "<u4").astype(np.uint64) | np.uint64(h << 32)
-             for h, v in zip(shared["home"].to_pylist(), shared["anchors"])]))
+        lists = [np.frombuffer(v.as_py(), "<u4").astype(np.uint64) | np.uint64(h << 32)
+                 for h, v in zip(shared["home"].to_pylist(), shared["anchors"])]
+        wanted = np.concatenate(lists)
+        order = np.argsort(wanted)
+        wanted, crowded = wanted[order], np.concatenate(
+            [np.unpackbits(np.frombuffer(v.as_py(), np.uint8), count=len(a)).astype(bool)
+             for v, a in zip(shared["crowded"], lists)])[order]
         ids = texts["doc_id"].to_numpy()
-        found, keys, content = [], [], []
+        found, keys, content, runs = [], [], [], [np.zeros(0, _RUN)]
         for i, _, data, starts in pieces(texts["text"], PIECE_BYTES):
             anchor, row, first, end = anchors(data, starts)
             key = (_home(anchor, parts).astype(np.uint64) << np.uint64(32)) \
                 | (anchor >> np.uint64(32))
             at = np.minimum(np.searchsorted(wanted, key), len(wanted) - 1)
-            hit = np.flatnonzero(wanted[at] == key)
+            hit = np.flatnonzero((wanted[at] == key) & crowded[at])
+            if len(hit):
+                place, of = _runs_of(first[hit], end[hit])
+                run = np.zeros(len(place), _RUN)
+                run["key"] = stretch_keys(data, place, place + LEAST)
+                run["anchor"], run["doc"] = anchor[hit][of], ids[i + row[hit]][of]
+                runs.append(merge_stretches(run)[0])
+            hit = np.flatnonzero((wanted[at] == key) & ~crowded[at])
             stretch = np.zeros(len(hit), _STRETCH)
             stretch["key"] = stretch_keys(data, first[hit], end[hit])
             stretch["doc"] = ids[i + row[hit]]
@@ -187,13 +230,23 @@ def _send_stretches(parts: int):
         merged, kept = merge_stretches(stretch)
         anchor, begin = anchor[kept], begin[kept]
         part = texts["part"][0].as_py()
+        run = merge_stretches(np.concatenate(runs))[0]
         return _rows(columns, [
-            (k, part, merged[at].tobytes(), anchor[at].tobytes(),
-             _cut(data, begin[at], merged["size"][at]).tobytes())
-            for k, at in _by_home(_home(anchor, parts), parts)])
+            *((k, part, merged[at].tobytes(), anchor[at].tobytes(),
+               _cut(data, begin[at], merged["size"][at]).tobytes(), b"")
+              for k, at in _by_home(_home(anchor, parts), parts)),
+            *((k, part, b"", b"", b"", run[at].tobytes())
+              for k, at in _by_home(_home(run["key"], parts), parts))])
     return send
 
 
+def _runs_of(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of some stretches begins, and the stretch that it is in."""
+    n = end - first - LEAST + 1
+    of = np.repeat(np.arange(len(n)), n)
+    return np.arange(len(of)) + (first - (np.cumsum(n) - n))[of], of
+
+
 def stretch_keys(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each stretch's bytes."""
     return mix(range_hashes(data, first, end, EXACT_VALUES) + (end - first).astype(np.uint64))
@@ -312,16 +365,22 @@ def _judge(table: pa.Table) -> pa.Table:
         a = b
     found = np.concatenate(verdicts)
     found = found[np.argsort(found["key"], kind="stable")]
+    runs = [np.frombuffer(v.as_py(), _RUN) for v in table["runs"]]
+    least = merge_stretches(np.concatenate(runs))[0]
     rows = []
-    for part, mine in zip(table["part"].to_pylist(), lists):
+    for part, mine, run in zip(table["part"].to_pylist(), lists, runs):
+        earlier = least["doc"][np.searchsorted(least["key"], run["key"])]
+        wanted = (earlier < run["doc"]) | run["several"]
+        run = run[wanted]
+        run["doc"] = earlier[wanted]
         low, high = (np.searchsorted(found["key"], mine["key"], side) for side in ("left", "right"))
         at = np.repeat(low - (np.cumsum(high - low) - (high - low)), high - low) \
             + np.arange(int((high - low).sum()))
         own = np.repeat(mine, high - low)
         useful = (found["doc"][at] < own["doc"]) | own["several"]
-        if useful.any():
-            rows.append((part, found[at[useful]].tobytes()))
-    return _rows({"part": "int32", "verdicts": "binary"}, rows)
+        if useful.any() or len(run):
+            rows.append((part, found[at[useful]].tobytes(), run.tobytes()))
+    return _rows({"part": "int32", "verdicts": "binary", "runs": "binary"}, rows)
 
 
 def _whole_stretches(stretch: np.ndarray) -> np.ndarray:
@@ -360,9 +419,13 @@ def _remove(texts: pa.Table, found: pa.Table) -> pa.Table:
     verdict = np.concatenate([np.zeros(0, _VERDICT),
                               *(np.frombuffer(v.as_py(), _VERDICT) for v in found["verdicts"])])
     verdict = verdict[np.argsort(verdict["key"], kind="stable")]
+    runs = np.concatenate([np.zeros(0, _RUN),
+                           *(np.frombuffer(v.as_py(), _RUN) for v in found["runs"])])
+    runs = runs[np.argsort(runs["key"], kind="stable")]
+    crowded = np.unique(runs["anchor"])
     ids, rows = texts["doc_id"].to_numpy(), []
     for i, _, data, starts in pieces(texts["text"], PIECE_BYTES):
-        _, row, first, end = anchors(data, starts)
+        anchor, row, first, end = anchors(data, starts)
         change = np.zeros(len(data) + 1, np.int32)
         if len(verdict) and len(first):
             key = stretch_keys(data, first, end)
@@ -373,6 +436,14 @@ def _remove(texts: pa.Table, found: pa.Table) -> pa.Table:
             later = verdict["doc"][at] < doc
             np.add.at(change, origin[later] + verdict["start"][at[later]], 1)
             np.add.at(change, origin[later] + verdict["end"][at[later]] + LEAST - 1, -1)
+        hit = np.flatnonzero(np.isin(anchor, crowded))
+        if len(hit):
+            place, of = _runs_of(first[hit], end[hit])
+            key = stretch_keys(data, place, place + LEAST)
+            at = np.minimum(np.searchsorted(runs["key"], key), len(runs) - 1)
+            later = (runs["key"][at] == key) & (runs["doc"][at] < ids[i + row[hit]][of])
+            np.add.at(change, place[later], 1)
+            np.add.at(change, place[later] + LEAST, -1)
         gone = np.cumsum(change[:-1]) > 0
         opens = gone & ~np.concatenate([[False], gone[:-1]])[:len(gone)]
         for k, (a, b) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
@@ -386,21 +457,25 @@ def _remove(texts: pa.Table, found: pa.Table) -> pa.Table:
                   "n_spans": "int64", "kept_sha256": "string", "kept": "binary"}, rows)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """What is left of each text: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
-    runs), ``kept_sha256`` and the remaining bytes as ``kept``."""
+    runs), ``kept_sha256`` and the remaining bytes as ``kept``.
+
+    Anchors with more than about ``crowd`` stretches are compared run by run.
+    """
     parts = partitions(docs.sparkSession)
     texts = (docs.select("doc_id", "text")
              .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
              .repartition(parts, "part"))
     listed = texts.groupBy("part").applyInArrow(
-        _list_anchors(parts), "home int, part int, anchors binary, several binary")
+        _list_anchors(parts, crowd),
+        "home int, part int, anchors binary, several binary, often binary")
     shared = listed.groupBy("home").applyInArrow(
-        _shared_anchors, "part int, home int, anchors binary")
+        _shared_anchors(crowd), "part int, home int, anchors binary, crowded binary")
     stretches = texts.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
         _send_stretches(parts), "home int, part int, stretches binary, anchors binary, "
-                                "bytes binary")
-    verdicts = stretches.groupBy("home").applyInArrow(_judge, "part int, verdicts binary")
+                                "bytes binary, runs binary")
+    verdicts = stretches.groupBy("home").applyInArrow(_judge, "part int, verdicts binary, runs binary")
     return texts.groupBy("part").cogroup(verdicts.groupBy("part")).applyInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                  "kept binary")

@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from carelens.llm import repeats
 from llm.corpus import SCHEMA, clashing, corpus
@@ -38,6 +39,30 @@ def test_removed_bytes_equal_a_dictionary_of_all_strings(spark, monkeypatch):
     assert result(repeats.remove_repeats(docs)) == brute_force(rows)
 
 
+def test_no_task_holds_a_crowded_anchor(spark, monkeypatch):
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    passage = letters(150)
+    rows = [(i, letters(60) + passage + letters(60), "", "") for i in range(300)]
+    held, judge = [], repeats._smallest_ids
+    monkeypatch.setattr(repeats, "_smallest_ids",
+                        lambda stretch, data: held.append(len(stretch)) or judge(stretch, data))
+    table = pa.table({"doc_id": [r[0] for r in rows], "text": [r[1] for r in rows],
+                      "part": pa.array([0] * len(rows), "int32")})
+    for crowd in (1000, 100):
+        listed = repeats._list_anchors(1, crowd)(table)
+        sent = repeats._send_stretches(1)(table, repeats._shared_anchors(crowd)(listed))
+        found = repeats._remove(table, repeats._judge(sent))
+        want = brute_force(rows)
+        assert {r["doc_id"]: r["kept"] for r in found.to_pylist()} == \
+            {doc: w[-1] for doc, w in want.items()}
+        assert (max(held, default=0) > 100) == (crowd == 1000)
+        held.clear()
+    rows += [(1000 + i, *rest) for i, *rest in corpus()]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    assert result(repeats.remove_repeats(docs, crowd=20)) == brute_force(rows)
+
+
 def test_overlapping_and_touching_repeats(spark):
     rng = random.Random(1)
     letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
