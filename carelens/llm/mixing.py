@@ -136,13 +136,17 @@ def _end_of_budget(queued: DataFrame, finish: list[Column], budget: float, slice
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
-                passes: int = PASSES, seed: str = "mix") -> DataFrame:
-    """The mix itself: the taken rows of ``docs``, repeats included, in order of finish time."""
+                passes: int = PASSES, seed: str = "mix", time: str | None = None) -> DataFrame:
+    """The mix itself: the taken rows of ``docs``, repeats included, in order of finish time.
+
+    ``time`` names a column to add with the finish time, by which the order can
+    be restored after the rows were written.
+    """
     plan = plan_mix(docs, weights, share, passes, seed).filter("times > 0")
     pace = F.col("source_size") / F.col("target")
     turns = plan.select(
         F.col("doc_id").alias("_id"),
         F.explode(F.transform(F.sequence(F.lit(0), F.col("times") - 1),
                               lambda k: F.col("finish") + k * pace)).alias("_time"))
-    return (docs.join(turns, F.col("doc_id") == F.col("_id"))
-            .orderBy("_time", "_id").drop("_time", "_id"))
+    mix = docs.join(turns, F.col("doc_id") == F.col("_id")).orderBy("_time", "_id").drop("_id")
+    return mix.withColumnRenamed("_time", time) if time else mix.drop("_time")

@@ -13,8 +13,8 @@ with all integers little-endian, and the lowest bit of an id first.  A reader
 unpacks whole blocks with numpy, or finds a single document through the block
 offsets.
 
-Texts are dealt by ranges of ``doc_id`` and sorted, one file per range, so the
-files in order hold the corpus in order.
+Texts are dealt by ranges of ``doc_id``, or of other columns, and sorted, one
+file per range, so the files in order hold the corpus in order.
 
 Results for odd input: a null text is its end id alone; repeated ids stay next
 to each other in no defined order; an empty table gives no files and no rows;
@@ -32,6 +32,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -199,13 +200,13 @@ def _encoder(definition: str, by_word: bool) -> TextEncoder:
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, by_word: bool = False,
-                 ) -> DataFrame:
-    """Encode ``docs`` (``doc_id``, ``text``) into files in order of ``doc_id``.
+                 order: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """Encode ``docs`` (``doc_id``, ``text``) into files in the ``order`` of some columns.
 
     ``tokenizer`` is a tokenizer's JSON definition.  Each document ends with
     ``end_id``.  Set ``by_word`` for tokenizers that
     drop white space and never join across it.  Returns one row per file:
-    ``path``, ``first_id`` (smallest ``doc_id``), ``documents``, ``tokens`` and
+    ``path``, ``first_id`` (``doc_id`` of the first document), ``documents``, ``tokens`` and
     ``start`` (tokens in all files before it).
     """
     spark = docs.sparkSession
@@ -218,7 +219,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, by_word: bool = F
             return
         encoder = _encoder(shared.value, by_word)
         first_id = first["doc_id"][0].as_py()
-        path = f"{folder}/{first_id:020d}.tokens"
+        place = TaskContext.get().partitionId()
+        path = f"{folder}/{place:010d}.tokens"
         with new_file(path) as out:
             writer = TokenFileWriter(out, max(encoder.bits, int(end_id).bit_length()))
             while first is not None:
@@ -234,12 +236,12 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, by_word: bool = F
                                  (first_id, len(writer.docs), writer.total))],
             ["path", "first_id", "documents", "tokens"])
 
-    parts = (docs.select("doc_id", "text")
-             .repartitionByRange(partitions(spark), "doc_id").sortWithinPartitions("doc_id"))
+    parts = (docs.select("doc_id", "text", *(c for c in order if c != "doc_id"))
+             .repartitionByRange(partitions(spark), *order).sortWithinPartitions(*order))
     files = written(parts.mapInArrow(write, "path string, first_id long, documents long, "
                                             "tokens long"), "token-files")
     # One short row per file, of which the starts are the running sum.
-    rows = sorted(files.collect(), key=lambda r: r["first_id"])
+    rows = sorted(files.collect(), key=lambda r: r["path"])
     starts = np.concatenate([[0], np.cumsum([r["tokens"] for r in rows])]).tolist()
     return spark.createDataFrame([(*r, s) for r, s in zip(rows, starts)],
                                  "path string, first_id long, documents long, tokens long, "

@@ -1,9 +1,10 @@
 """From raw documents to packed token files, stage by stage.
 
 Each stage takes (spark, docs, data_dir) and returns the documents that it
-keeps, with all their columns; the last returns what the token files hold.
-``run`` writes every stage's result and reads it again, so a later stage
-never repeats the work of an earlier one.
+keeps, with all their columns; the mix adds a column with its order, and the
+last stage returns what the token files hold.  ``run`` writes every stage's
+result and reads it again, so a later stage never repeats the work of an
+earlier one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from carelens.llm.jobs import END_OF_TEXT, read_table, tokenizer_json
 
 # A text that no known language explains better than all others together is rejected.
 LEAST_LANGUAGE_SCORE = 0.5
+# The column by which the token files restore the order of the mix.
+MIX_TIME = "mix_time"
 
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
@@ -53,13 +56,13 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents of every source up to its target, small ones of heavy weight twice."""
-    return mixing.mix_sources(docs)
+    return mixing.mix_sources(docs.drop(MIX_TIME), time=MIX_TIME)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode and pack the mix; one row per document as read back from the files."""
+    """Encode and pack the mix in its order; one row per document as read back from the files."""
     return token_files.read_tokens(token_files.write_tokens(
-        docs, tokenizer_json(), END_OF_TEXT, by_word=True))
+        docs, tokenizer_json(), END_OF_TEXT, by_word=True, order=(MIX_TIME, "doc_id")))
 
 
 STAGES = [

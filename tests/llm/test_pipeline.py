@@ -18,7 +18,8 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     columns = docs.columns
     for name, stage in pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path)).cache()
-        assert docs.columns == columns, name
+        added = [pipeline.MIX_TIME] if name == "source_mix" else []
+        assert docs.columns == columns + added, name
         kept.append({r["doc_id"] for r in docs.collect()})
     letters = {r[0] for r in rows if any(c.isalpha() for c in r[1] or "")}
     assert len(letters - kept[0]) <= 3 and kept[0] <= letters
@@ -27,3 +28,6 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert kept[3] <= kept[2]
     found = pipeline.run(spark, str(tmp_path))
     assert found.count() == docs.count()
+    # The files hold the sources as interleaved by the mix.
+    mixed = [r["doc_id"] for r in docs.orderBy(pipeline.MIX_TIME, "doc_id").collect()]
+    assert [r["doc_id"] for r in found.orderBy("start").collect()] == mixed != sorted(mixed)
