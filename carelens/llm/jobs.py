@@ -1,4 +1,4 @@
-"""Corpus jobs over the ``documents``, ``benchmark`` and ``pages`` tables of a folder.
+"""Corpus jobs over the tables of a folder: texts, benchmark items, web pages and embeddings.
 
 Each job is a function of (spark, data_dir) that applies one operator of this
 package to a whole table and returns one short row per text or page: counts,
@@ -12,11 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm import (decontaminate, language, mixing, perplexity, quality, repeats,
-                          secret_scan, similar_sets, token_files, warc)
+from carelens.llm import (decontaminate, hard_negatives, language, mixing, perplexity, quality,
+                          repeats, secret_scan, similar_sets, token_files, url_filter, vector_codes,
+                          warc)
+from carelens.llm.files import written
+from carelens.operators.joins import join_dimension
 
 END_OF_TEXT = 1
 
+URL_RULES = (
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+    ("block", "net/es/"), ("block", "net/fr/"))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables of a folder."""
@@ -118,3 +125,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def label_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with some labels wrong on purpose.
+
+    Every seventh vector takes the next of ten labels, as noisy labels would have it.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(
+        vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short codes of all vectors, with their errors in total per label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    width, codebooks = vector_codes.fit_codebooks(vectors)
+    coded = written(vector_codes.encode_vectors(vectors, width, codebooks)
+                    .select("vec_id", "label", "code", "error"), "vector-codes")
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_dimension(coded, errors, ["label"], null_safe=True).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL lets it into the corpus, and by which rule."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "block_odds")
