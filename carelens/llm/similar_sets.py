@@ -12,9 +12,12 @@ one of their first shingles.
 The boundary is where the keys of the pairs would cost more than scanning
 the lists, worked out from the number and length of both.
 
-Sets that share a key are not paired with each other.  The most typical set of
-a key leads, all others are sent to it, and each leader's group is checked
-with inverted lists: against the leader first, then only those not linked to
+Most sets that share a key do so by chance.  Their sizes, and how many shingles
+each has left from the shared one on, bound the overlap they can reach; sets
+without a possible partner on a key are dropped there, before any text moves.
+The others are not paired with each other.  The most typical set of a key
+leads, all others are sent to it, and each leader's group is checked with
+inverted lists: against the leader first, then only those not linked to
 it against the rest.  Groups beyond ``GROUP_SHINGLES`` are checked in blocks,
 so no task holds an unbounded group.  Equal sets count once throughout.
 
@@ -33,13 +36,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.files import map_array, new_folder, partitions, save_array, written
+from carelens.llm.files import map_array, new_folder, save_array, written
 from carelens.llm.text import mix, pieces, shingles, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 GROUP_SHINGLES = 2_000_000
 
+# Keys are dealt into shards by how many shingles all sets have.
+SHARD_SHINGLES = 4_000_000
+
 SKETCH = 1 << 22
 SLICE = 1 << 16
 
@@ -47,7 +53,7 @@ SLICE = 1 << 16
 LIGHT_BYTES = 1500
 LIST_COST = 1.0
 
-_OWNER = np.dtype([("set", "<i8"), ("typical", "<u4")])
+_OWNER = np.dtype([("set", "<i8"), ("typical", "<u4"), ("size", "<u4")])
 
 
 def prefix_length(size: int, keys: int = 1, percent: int = PERCENT) -> int:
@@ -140,19 +146,24 @@ def _pair_keys(prefix: np.ndarray) -> np.ndarray:
     return mix(prefix[i] * np.uint64(0x9FB21C651E98DF25) + prefix[j])
 
 
-def set_keys(ordered: np.ndarray, boundary: int) -> np.ndarray:
+def set_keys(ordered: np.ndarray, boundary: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of a set in global order: pairs if light, single shingles if heavy.
 
+    With each single shingle comes its place in the order, with pairs 0; places
+    beyond 65,535 count as that.
+
     Light sets that a heavy one could still be linked to have both.  Sets of
     up to three shingles are only linked to equal ones and have none.
     """
     n = len(ordered)
-    keys = []
+    keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     if 4 <= n <= boundary:
         keys.append(_pair_keys(ordered[:prefix_length(n, 2)]))
+        places.append(np.zeros(len(keys[-1]), np.int64))
     if n >= 4 and 100 * n > PERCENT * boundary:
         keys.append(ordered[:prefix_length(n)])
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        places.append(np.minimum(np.arange(len(keys[-1])), 65535))
+    return np.concatenate(keys), np.concatenate(places).astype("<u2")
 
 
 def choose_boundary(costs: list[tuple[int, float, float]]) -> int:
@@ -201,18 +212,18 @@ def _key_rows(parts: int, sketch: tuple[str, tuple[int, ...]], boundary: int):
                     continue
                 known.add(mark)
                 ordered, typical = _in_order(found, levels)
-                owners.append((mark, typical))
+                owners.append((mark, typical, len(found)))
                 keys.append(set_keys(ordered, boundary))
             if owners:
                 yield from _dealt_keys(np.array(owners, _OWNER), keys, parts)
     return deal
 
 
-def _dealt_keys(owners: np.ndarray, keys: list[np.ndarray], parts: int,
+def _dealt_keys(owners: np.ndarray, keys: list[tuple[np.ndarray, np.ndarray]], parts: int,
                 ) -> Iterator[pa.RecordBatch]:
     """Keys by shard, each shard with the owners that have any there and how many."""
-    key = np.concatenate(keys)
-    owner = np.repeat(np.arange(len(owners)), [len(k) for k in keys])
+    key, place = (np.concatenate(c) for c in zip(*keys))
+    owner = np.repeat(np.arange(len(owners)), [len(k) for k, _ in keys])
     shard = (key >> np.uint64(32)) % np.uint64(parts)
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(parts + 1)).tolist()
@@ -220,33 +231,59 @@ def _dealt_keys(owners: np.ndarray, keys: list[np.ndarray], parts: int,
     for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if b > a:
             some, counts = np.unique(owner[order[a:b]], return_counts=True)
-            rows.append((k, key[order[a:b]].tobytes(), owners[some].tobytes(),
-                         counts.astype("<u4").tobytes()))
+            rows.append((k, key[order[a:b]].tobytes(), place[order[a:b]].tobytes(),
+                         owners[some].tobytes(), counts.astype("<u4").tobytes()))
     if rows:
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows), ("int32", "binary", "binary", "binary"))],
-            ["shard", "keys", "owners", "counts"])
+            [pa.array(c, "binary" if i else "int32") for i, c in enumerate(zip(*rows))],
+            ["shard", "keys", "places", "owners", "counts"])
+
+
+def _several(keys: np.ndarray) -> np.ndarray:
+    """Where sorted keys have an equal neighbour."""
+    same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
+    return np.flatnonzero(same[1:] | same[:-1])
+
+
+def partner_sizes(size: np.ndarray, place: np.ndarray, percent: int = PERCENT,
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes that a set's partners can have if this is the first shingle in common.
+
+    The overlap is then at most what the set has left from there on.
+    """
+    least = -(-size * percent // 100)
+    most = np.minimum(size * 100 // percent, (size - place) * (100 + percent) // percent - size)
+    return least, most
+
+
+def _with_partners(keys: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which rows of sorted keys may have a partner on their key, judged by size and place."""
+    size = owners["size"].astype(np.int64)
+    least, most = partner_sizes(size, places.astype(np.int64))
+    group = np.cumsum(np.concatenate([[False], keys[1:] != keys[:-1]])[:len(keys)]) << 32
+    sizes = np.sort(group + size)
+    partners = np.searchsorted(sizes, group + np.maximum(most, 0), "right") \
+        - np.searchsorted(sizes, group + least, "left")
+    return partners - ((least <= size) & (size <= most)) > 0
 
 
 def _lead(table: pa.Table) -> pa.Table:
     """For every key with several sets: each set with the most typical one as its leader."""
-    keys = np.concatenate([np.frombuffer(v.as_py(), np.uint64) for v in table["keys"]])
+    keys, places = (np.concatenate([np.frombuffer(v.as_py(), kind) for v in table[name]])
+                    for name, kind in (("keys", np.uint64), ("places", "<u2")))
     owners = np.concatenate([np.repeat(np.frombuffer(o.as_py(), _OWNER),
                                        np.frombuffer(n.as_py(), "<u4"))
                              for o, n in zip(table["owners"], table["counts"])])
     order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    same = np.concatenate([[False], keys[1:] == keys[:-1], [False]])
-    shared = np.flatnonzero(same[1:] | same[:-1])
-    keys, owners = keys[shared], owners[order[shared]]
+    order = order[_several(keys[order])]
+    order = order[_with_partners(keys[order], owners[order], places[order])]
+    order = order[_several(keys[order])]
+    keys, owners = keys[order], owners[order]
     order = np.lexsort((owners["set"], -owners["typical"].astype(np.int64), keys))
     keys, members = keys[order], owners["set"][order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
     leaders = np.repeat(members[first], np.diff(np.append(first, len(keys))))
-    other = leaders != members
-    rows = np.stack([leaders[other], members[other]], axis=1)
-    rows = np.unique(np.concatenate([rows, rows[:, [0, 0]]]), axis=0)
-    return pa.table({"leader": rows[:, 0], "member": rows[:, 1]})
+    return pa.table({"leader": leaders, "member": members})
 
 
 def link_group(sets: list[np.ndarray], leader: int) -> np.ndarray:
@@ -343,7 +380,6 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest ``doc_id`` reachable by links)."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    parts = partitions(spark)
     described = written(docs.mapInArrow(
         _describe, "doc_id long, n_shingles long, signature long, slice int, counts binary"),
         "shingle-sets")
@@ -353,12 +389,14 @@ def link_similar(docs: DataFrame) -> DataFrame:
     sketch = (folder, tuple(sorted(r[0] for r in slices.select("slice").distinct().collect())))
     sets = described.filter("slice is null").select("doc_id", "n_shingles", "signature")
     boundary = _boundary(docs, sketch)
+    parts = 1 + (sets.agg(F.sum("n_shingles")).first()[0] or 0) // SHARD_SHINGLES
 
     owners = written(sets.filter("n_shingles > 0").groupBy("signature")
                      .agg(F.min("doc_id").alias("first_id"),
                           F.first("n_shingles").alias("n_shingles")), "set-owners")
     stars = written(docs.mapInArrow(_key_rows(parts, sketch, boundary),
-                                    "shard int, keys binary, owners binary, counts binary")
+                                    "shard int, keys binary, places binary, owners binary, "
+                                    "counts binary")
                     .groupBy("shard").applyInArrow(_lead, "leader long, member long").distinct(),
                     "shingle-leaders")
     links = (docs.join(_groups(stars, owners), docs["doc_id"] == F.col("doc"))

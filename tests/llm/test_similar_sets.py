@@ -89,3 +89,20 @@ def test_prefix_holds_the_common_shingles():
             for k in (1, 2):
                 heads = [x[:similar_sets.prefix_length(len(x), k)] for x in (a, b)]
                 assert len(np.intersect1d(*heads)) >= k
+
+
+def test_linked_sets_may_be_partners_on_their_first_common_shingle():
+    rng = np.random.default_rng(2)
+    tried = 0
+    for _ in range(3000):
+        common, more = int(rng.integers(4, 60)), rng.integers(0, 14, 2)
+        sets = [np.sort(rng.permutation(np.concatenate([np.arange(common) * 7,
+                                                        k + 1 + 7 * rng.permutation(60)[:m]])))
+                for k, m in enumerate(more)]
+        sizes = np.array([len(s) for s in sets])
+        if similar_sets.linked(common, *sizes):
+            tried += 1
+            places = np.array([np.searchsorted(s, 0) for s in sets])
+            least, most = similar_sets.partner_sizes(sizes, places)
+            assert (least <= sizes[::-1]).all() and (sizes[::-1] <= most).all()
+    assert tried > 300
