@@ -155,7 +155,7 @@ def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str
     scores[missing] = _unseen_scores(model, list(unseen))[rows[missing]]
     start = 0
     for k, words in enumerate(found):
-        if any(map(str.isalpha, words)):
+        if any(c.isalpha() for w in words for c in w):
             total = scores[start:start + len(words)].sum(axis=0, dtype=np.float64)
             chance = np.exp(total - total.max())
             top = int(chance.argmax())

@@ -180,7 +180,7 @@ class TextEncoder:
                     self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        split = (t.encode("utf-8").lower().split() for t in texts)
+        split = (t.encode("utf-8").split() for t in texts)
         rows = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
                 for words in split]
         if len(self.known) >= len(self.ends):

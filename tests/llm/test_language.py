@@ -33,6 +33,7 @@ def test_unseen_words_use_their_longest_known_grams():
     model = language._model([("a", "xyx", 4), ("b", "zzz", 4)],
                             [("a", "xy", 4), ("a", "x", 8), ("b", "z", 12), ("b", " z", 4)])
     assert language.score_texts(model, ["xyxy", "zq", "xyx zzz zzz"])[0] == ["a", "b", "b"]
+    assert language.score_texts(model, ["x²", "²", "1 _ 2"])[0] == ["a", "und", "und"]
 
 
 def test_grams_of_short_and_long_words(spark):

@@ -35,7 +35,8 @@ def test_random_access(tmp_path, monkeypatch):
 
 
 def test_files_hold_the_ids_of_whole_texts(spark):
-    rows = corpus() + [(9999, "A|b | C|D ΣΑΣ ΣΑΣ, don't", "", ""), (1, "first", "", "")]
+    rows = corpus() + [(9999, "A|b | C|D ΣΑΣ ΣΑΣ, don't", "", ""),
+                      (9998, "a <|EndOfText|> b <|endoftext|> c<|endoftext|>d", "", ""), (1, "first", "", "")]
     docs = clashing(spark.createDataFrame(rows, SCHEMA)).repartition(4)
     definition = tokenizer_json()
     tokenizer, start = Tokenizer.from_str(definition), 0
