@@ -11,12 +11,13 @@ from carelens.functions.keys import zip5_of_text, zip_form
 from carelens.operators.enrich import zip_income_means
 from carelens.operators.joins import join_dimension
 from carelens.operators.provider import current_provider_years, in_cohort
+from carelens.plans.current_store import merge_deliveries
 from carelens.plans.panel_store import write_panel
 from carelens.plans.sqlparts import (CURRENT_CTE, INCOME_CTE, WITH_PANEL, zip5_of_int_sql,
                                      zip5_sql)
 from carelens.session import workspace
 from carelens.sources.tables import read_table
-from carelens.store import new_run, write_and_read
+from carelens.store import new_run
 
 log = logging.getLogger(__name__)
 
@@ -26,16 +27,16 @@ CURRENT_COLUMNS = ["npi", "year", "source_file", "loaded_at", "total_submitted_c
 
 
 def provider_year_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all deliveries into one row per provider and year, newest winning.
+    """Merge new deliveries into the table of one row per provider and year, newest winning.
 
-    The full winning rows (every input column plus zip5) are written
-    partitioned by year; the result lists the version and charge columns.
-    Re-running on the same or an older set of deliveries yields the same
-    table, since the winner of a key depends only on its versions.
+    The full winning rows (every input column plus zip5) are kept partitioned
+    by year; the result lists the version and charge columns.  Merging the
+    same deliveries again, or in another order, gives the same table, since
+    the winner of a key depends only on its versions.
     """
-    current = current_provider_years(read_table(spark, data_dir, "provider_years"))
-    path = workspace(spark, data_dir, "provider_year_current")
-    return write_and_read(current, path, ["year"], CURRENT_COLUMNS)
+    current, files = merge_deliveries(spark, data_dir)
+    log.info("merged %d new delivery files", files)
+    return current.select(*CURRENT_COLUMNS)
 
 
 PROVIDER_YEAR_CURRENT_SQL = f"WITH {CURRENT_CTE}\nSELECT {', '.join(CURRENT_COLUMNS)} FROM current_py"
