@@ -8,25 +8,55 @@ same deliveries) never adds a row twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.keys import county_code_of, state_code_of, zip5_of_int
 from carelens.operators.dedupe import drop_copies
 from carelens.operators.provider import quarantine_reason, valid_delivery_row, with_zip5
+from carelens.sources.files import list_files, storage_of
 from carelens.sources.schemas import table_schema
 from carelens.store import write_and_read, write_run
 
 
+def layout_fault(found: list[str], wanted: list[str]) -> str | None:
+    """How a file's columns differ from the declared ones; None when they are the same."""
+    if len(found) != len(wanted):
+        missing = [c for c in wanted if c not in found]
+        return f"expected {len(wanted)} columns, found {len(found)}" \
+            + (f"; missing: {', '.join(missing)}" if missing else "")
+    for i, (f, w) in enumerate(zip(found, wanted), start=1):
+        if f != w:
+            return f"column {i} is '{f}', expected '{w}'"
+    return None
+
+
 def check_layout(spark: SparkSession, path: str, name: str) -> None:
-    """Fail, naming the file, when its columns differ from the declared layout."""
-    found = spark.read.parquet(path).schema
-    want = table_schema(name)
-    if len(found) != len(want):
-        raise ValueError(f"{path}: expected {len(want)} columns, found {len(found)}")
-    for i, (f, w) in enumerate(zip(found.fields, want.fields)):
-        if f.name != w.name:
-            raise ValueError(f"{path}: column {i + 1} is '{f.name}', expected '{w.name}'")
+    """Fail, naming the file, when any file's own columns differ from the declared layout.
+
+    Tasks read only the files' footers; of all faults the first by path is reported.
+    """
+    wanted = table_schema(name).fieldNames()
+
+    def faults(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for file in batch["path"].to_pylist():
+                storage, inner = storage_of(file)
+                fault = layout_fault(pq.read_schema(inner, filesystem=storage).names, wanted)
+                if fault:
+                    found.append((file, fault))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[k] for f in found], "string") for k in (0, 1)], ["path", "fault"])
+
+    first = (list_files(spark, path).select("path").mapInArrow(faults, "path string, fault string")
+             .orderBy("path").first())
+    if first:
+        raise ValueError(f"{first['path']}: {first['fault']}")
 
 
 def _quarantine(df: DataFrame, valid, reason, base: str) -> None:

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from carelens.sources.csv import (read_income_files, read_provider_deliveries,
@@ -137,3 +138,34 @@ def test_landing_listing_holds_empty_and_hidden_files(spark, tmp_path):
     found = {r["path"].split(str(tmp_path) + "/")[1]: r["length"]
              for r in list_landing_files(spark, str(tmp_path)).collect()}
     assert found == {"a.csv": 1, "_b": 1, ".c/d.csv": 1, "e/f": 0}
+
+
+def test_one_delivered_file_without_a_column_fails_by_its_own_name(spark, data_root, tmp_path):
+    from carelens.sources.landing import check_layout
+    from carelens.sources.tables import read_table
+    rows = read_table(spark, os.path.join(data_root, "sf0.001"), "provider_years").limit(20).toArrow()
+    folder = tmp_path / "provider_years.parquet"
+    folder.mkdir()
+    for name in ("a", "c", "d"):
+        pq.write_table(rows, folder / f"{name}.parquet")
+    check_layout(spark, str(folder), "provider_years")
+    for bad, found in (("b", rows.drop_columns(["zip"])), ("0", rows.drop_columns(["npi", "year"]))):
+        pq.write_table(found, folder / f"{bad}.parquet")
+        with pytest.raises(ValueError, match=rf"/{bad}\.parquet: .*missing: "):
+            check_layout(spark, str(folder), "provider_years")
+    pq.write_table(rows.rename_columns(["id", *rows.column_names[1:]]), folder / "-.parquet")
+    with pytest.raises(ValueError, match="/-.parquet: column 1 is 'id', expected"):
+        check_layout(spark, str(folder), "provider_years")
+
+
+def test_listing_reaches_every_level(spark, tmp_path):
+    from carelens.sources.files import list_all_files
+    wanted = {}
+    for k, name in enumerate(["top", "a/one", "a/b/c/two", "a/.hidden/three", "d/é x%20", "e/f/_four"]):
+        file = tmp_path / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(b"x" * k)
+        wanted[f"file:{file}"] = k
+    (tmp_path / "empty").mkdir()
+    found = list_all_files(spark, str(tmp_path)).collect()
+    assert {r["path"]: r["length"] for r in found} == wanted
