@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.session import workspace
 from carelens.sources import landing
-from carelens.sources.csv_lines import load_files
+from carelens.sources.csv_lines import load_files, number_lines
 from carelens.sources.files import list_all_files
-from carelens.sources.schemas import INCOME_CSV_FIELDS, PROVIDER_CSV_FIELDS
+from carelens.sources.schemas import (INCOME_CSV_FIELDS, PROVIDER_CSV_FIELDS, STUDY_YEARS,
+                                      provider_delivery_fields)
 from carelens.sources.tables import read_table, table_path
 
 
@@ -92,10 +93,25 @@ def load_provider_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     All columns are written, with the file and its year; the result lists
     identity, charges and score.
     """
-    loaded = load_files(read_table(spark, data_dir, "csv_lines"), "provider",
-                        PROVIDER_CSV_FIELDS, ["npi"],
+    return _load_providers(read_table(spark, data_dir, "csv_lines"), data_dir)
+
+
+def load_provider_folder(spark: SparkSession, data_dir: str, by_position: bool = False) -> DataFrame:
+    """Like ``load_provider_csv``, from the CSV files in a folder.
+
+    With ``by_position`` the columns are named by where they stand in the
+    layout of their year, whatever the header calls them.
+    """
+    names = {year: [n for n, _ in provider_delivery_fields(year) if n != "year"]
+             for year in STUDY_YEARS}
+    return _load_providers(number_lines(spark, data_dir), data_dir, names if by_position else None)
+
+
+def _load_providers(lines: DataFrame, data_dir: str, by_position: dict | None = None) -> DataFrame:
+    spark = lines.sparkSession
+    loaded = load_files(lines, "provider", PROVIDER_CSV_FIELDS, ["npi"],
                         workspace(spark, data_dir, "landed", "provider_csv"),
-                        workspace(spark, data_dir, "rejected", "provider_csv"))
+                        workspace(spark, data_dir, "rejected", "provider_csv"), by_position)
     return loaded.select("file_name", "line_no", "year", "npi", "last_name", "first_name",
                          "credentials", "zip", "provider_type", "total_submitted_charges",
                          "medical_submitted_charges", "avg_hcc_risk_score")
@@ -103,7 +119,17 @@ def load_provider_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_income_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yearly ZIP income CSV files into one table, the year taken from the file name."""
-    return load_files(read_table(spark, data_dir, "csv_lines"), "income", INCOME_CSV_FIELDS,
+    return _load_income(read_table(spark, data_dir, "csv_lines"), data_dir)
+
+
+def load_income_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``load_income_csv``, from the CSV files in a folder."""
+    return _load_income(number_lines(spark, data_dir), data_dir)
+
+
+def _load_income(lines: DataFrame, data_dir: str) -> DataFrame:
+    spark = lines.sparkSession
+    return load_files(lines, "income", INCOME_CSV_FIELDS,
                       [name for name, _ in INCOME_CSV_FIELDS],
                       workspace(spark, data_dir, "landed", "income_csv"),
                       workspace(spark, data_dir, "rejected", "income_csv"))

@@ -5,7 +5,7 @@ import os
 
 from carelens.plans import landing_jobs
 from carelens.sources.csv_lines import load_files
-from carelens.sources.schemas import INCOME_CSV_FIELDS, PROVIDER_CSV_FIELDS
+from carelens.sources.schemas import INCOME_CSV_FIELDS, PROVIDER_CSV_FIELDS, provider_delivery_fields
 from carelens.store import latest_run
 
 FIELDS = [("npi", "bigint"), ("last_name", "string"), ("hcpcs_count", "int"), ("charges", "double")]
@@ -99,3 +99,43 @@ def test_delivered_files_match_pythons_reader(spark, data_root):
         got = [(r["file_name"], r["line_no"]) for r in job(spark, data_dir).collect()]
         assert len(got) == len(set(got)) > 0
         assert set(got) == _expected(spark, data_dir, kind, fields, filled)
+
+
+def _deliver(spark, data_dir, folder):
+    """The lines of a table as files."""
+    files = {}
+    for r in spark.read.parquet(os.path.join(data_dir, "csv_lines.parquet")).collect():
+        files.setdefault(r["file_name"], {})[r["line_no"]] = r["line"]
+    for name, lines in files.items():
+        (folder / name).write_text("".join(f"{lines[n]}\n" for n in sorted(lines)), "utf-8")
+
+
+def test_files_in_a_folder_equal_the_table_of_lines(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    _deliver(spark, data_dir, tmp_path)
+    block = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+        for from_table, from_folder in (
+                (landing_jobs.load_provider_csv, landing_jobs.load_provider_folder),
+                (landing_jobs.load_income_csv, landing_jobs.load_income_folder)):
+            table, folder = (sorted(map(str, rows)) for rows in (
+                from_table(spark, data_dir).collect(), from_folder(spark, str(tmp_path)).collect()))
+            assert table == folder and table
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", block)
+
+
+def test_columns_named_by_position(spark, tmp_path):
+    """Made-up deliveries whose headers say nothing; one has a column too few."""
+    for year, cut in ((2013, 0), (2015, 0), (2014, 1)):
+        names = [n for n, _ in provider_delivery_fields(year) if n != "year"]
+        row = {"npi": "1000000001", "last_name": "Doe", "zip": "02115", "avg_hcc_risk_score": "1.5"}
+        values = [row.get(n, "") for n in names]
+        head = [f"c{i}" for i in range(len(names))]
+        (tmp_path / f"provider_{year}_01.csv").write_text(
+            "\n".join(",".join(x[:len(x) - cut]) for x in (head, values)) + "\n")
+    assert landing_jobs.load_provider_folder(spark, str(tmp_path)).count() == 0
+    found = landing_jobs.load_provider_folder(spark, str(tmp_path), by_position=True).collect()
+    assert sorted((r["year"], r["npi"], r["last_name"], r["zip"], r["avg_hcc_risk_score"])
+                  for r in found) == [(y, 1000000001, "Doe", "02115", 1.5) for y in (2013, 2015)]
