@@ -48,11 +48,19 @@ def latest_run(spark: SparkSession, base: str) -> str | None:
     return max(runs) if runs else None
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a new table at ``path``, which must not exist yet."""
-    if partition_by:
-        # Rows of a partition go to few tasks, and a large one is split again.
-        df = df.hint("rebalance", *partition_by)
+def gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows of each partition in few tasks, those of a large one split again."""
+    return df.hint("rebalance", *partition_by)
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                is_gathered: bool = False) -> None:
+    """Write a new table at ``path``, which must not exist yet.
+
+    Rows are gathered by partition first, unless ``df`` comes so already.
+    """
+    if partition_by and not is_gathered:
+        df = gathered(df, partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -67,19 +75,19 @@ def read_table_back(spark: SparkSession, path: str, schema: StructType,
 
 
 def write_run(df: DataFrame, base: str, partition_by: Sequence[str] = (),
-              note: str = "") -> str:
+              note: str = "", is_gathered: bool = False) -> str:
     """Write ``df`` as a new complete run below ``base``; returns the run folder."""
     path = new_run(base)
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, is_gathered)
     mark_done(df.sparkSession, path, note)
     return path
 
 
 def write_and_read(df: DataFrame, base: str, partition_by: Sequence[str] = (),
-                   columns: Sequence[str] | None = None) -> DataFrame:
+                   columns: Sequence[str] | None = None, is_gathered: bool = False) -> DataFrame:
     """Write ``df`` as a new run and return the written table (lineage cut at the write)."""
     schema = df.schema
-    path = write_run(df, base, partition_by)
+    path = write_run(df, base, partition_by, is_gathered=is_gathered)
     return read_table_back(df.sparkSession, path, schema, columns or schema.fieldNames())
 
 
