@@ -44,7 +44,7 @@ PERCENT = 80
 GROUP_SHINGLES = 2_000_000
 
 # Keys are dealt into shards by how many shingles all sets have.
-SHARD_SHINGLES = 4_000_000
+SHARD_SHINGLES = 1_000_000
 
 SKETCH = 1 << 22
 SLICE = 1 << 16
@@ -123,14 +123,19 @@ def _save_sketch(slices: DataFrame, folder: str) -> None:
     slices.groupBy("slice").applyInArrow(add, "slice int").count()
 
 
-@lru_cache(maxsize=1)
-def _sketch(folder: str, slices: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts above what chance gives every counter, and their rank as one byte."""
+def _counts(folder: str, slices: tuple[int, ...]) -> np.ndarray:
+    """The stored counts of all counters."""
     counts = np.zeros(SKETCH, np.int64)
     for k in slices:
         counts[k * SLICE:(k + 1) * SLICE] = map_array(f"{folder}/counts-{k}", np.int64)
-    levels = (np.log2(1 + counts) * (255 / np.log2(2 + counts.max()))).astype(np.uint8)
-    return np.maximum(counts - counts.mean(), 0), levels
+    return counts
+
+
+@lru_cache(maxsize=1)
+def _levels(folder: str, slices: tuple[int, ...]) -> np.ndarray:
+    """The rank of every counter as one byte, small enough for a worker to keep."""
+    counts = _counts(folder, slices)
+    return (np.log2(1 + counts) * (255 / np.log2(2 + counts.max()))).astype(np.uint8)
 
 
 def _in_order(found: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, int]:
@@ -179,7 +184,9 @@ def choose_boundary(costs: list[tuple[int, float, float]]) -> int:
 def _boundary(docs: DataFrame, sketch: tuple[str, tuple[int, ...]]) -> int:
     """Weigh keys against lists over all short texts."""
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        above, levels = _sketch(*sketch)
+        levels, counts = _levels(*sketch), _counts(*sketch)
+        # What a counter holds beyond its share of chance matches.
+        above = np.maximum(counts - counts.mean(), 0)
         for batch in batches:
             rows = []
             for _, found in _sets(batch["text"]):
@@ -203,7 +210,7 @@ def _boundary(docs: DataFrame, sketch: tuple[str, tuple[int, ...]]) -> int:
 def _key_rows(parts: int, sketch: tuple[str, tuple[int, ...]], boundary: int):
     """A mapInArrow function dealing the keys of every distinct set of a task into shards."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = _sketch(*sketch)[1]
+        levels = _levels(*sketch)
         known: set[int] = set()
         for batch in batches:
             owners, keys = [], []
