@@ -78,7 +78,7 @@ def _findings_of(kind: str) -> Column:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document, as counts by rule and as spans."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    network = secret_scan.fit_network(secret_scan.label_by_rules(docs))
+    network = secret_scan.fit_network(secret_scan.label_examples(docs))
     found = secret_scan.find_secrets(docs, network)
     by_rule = F.filter("findings", lambda f: f["kind"] != secret_scan.LEARNED)
     spans = lambda findings: F.array_join(F.transform(findings, lambda f: F.concat_ws(

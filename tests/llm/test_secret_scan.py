@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from carelens.llm import secret_scan
 from llm.corpus import SCHEMA, clashing, corpus, sentence
 
@@ -46,28 +48,68 @@ def test_rules_equal_their_definition():
         assert secret_scan.rule_findings(text) == rules(text)
 
 
+def unknown_kinds(rng):
+    """Made-up credentials that no rule covers."""
+    mixed = "abcdefghkmnpqrstuvwxyzABCDEFGHKMNPQRSTUVWXYZ0123456789"
+    draw = lambda n: "".join(rng.choices(mixed, k=n))
+    return [f"passphrase {made_up(rng, 'hex')[:18]}", f"pwd: {draw(10)}", f"use ghp_{draw(36)}",
+            f"key='{draw(32)}'", f"blob {draw(300)}=="]
+
+
 def test_network_finds_what_rules_miss(spark):
-    docs = spark.createDataFrame(sample(), SCHEMA)
-    network = secret_scan.fit_network(secret_scan.label_by_rules(docs))
+    docs = spark.createDataFrame(sample(1500), SCHEMA)
+    network = secret_scan.fit_network(secret_scan.label_examples(docs))
     rng = random.Random(77)
-    # An assignment with another keyword, which no rule covers; the value is made up.
-    missed = [(i, f"{sentence(rng)} passphrase {made_up(rng, 'assign')[9:]} {sentence(rng)}", "en", "")
-              for i in range(40)]
-    plain = [(100 + i, f"{sentence(rng)} mail{i}.example.com/{rng.randrange(10**6)} "
-                       f"{sentence(rng)}", "en", "") for i in range(40)]
+    missed = [(i, f"{sentence(rng)} {secret} {sentence(rng)}", "en", "")
+              for i, secret in enumerate(s for _ in range(20) for s in unknown_kinds(rng))]
+    plain = [(1000 + i, f"{sentence(rng)} mail{i}.example.com/{rng.randrange(10**6)} "
+                        f"note: {sentence(rng)}", "en", "") for i in range(100)]
     found = {r["doc_id"]: r["findings"] for r in secret_scan.find_secrets(
         spark.createDataFrame(missed + plain, SCHEMA), network).collect()}
-    assert sum(bool(found[i]) for i in range(40)) >= 36
-    assert sum(bool(found[100 + i]) for i in range(40)) <= 2
+    assert sum(bool(found[i]) for i in range(100)) >= 95
+    assert sum(bool(found[1000 + i]) for i in range(100)) <= 3
+
+
+def test_every_string_that_could_be_a_credential_is_a_candidate():
+    text = 'pwd: k3Hx9_qLz2 login="abcdef" abcdefghijklmnop short pass=p@ss!word#1 QUJDREVGR0g1Mg=='
+    assert [text[a:b] for a, b in secret_scan.candidates(text)] == [
+        "k3Hx9_qLz2", "abcdef", "abcdefghijklmnop", "p@ss!word#1", "QUJDREVGR0g1Mg=="]
+
+
+def test_views_show_all_of_a_candidate_and_its_surroundings():
+    rng = random.Random(3)
+    for size in (1, 47, 48, 49, 96, 500):
+        inner = "".join(rng.choices("abcXYZ019", k=size))
+        text = f"é before {inner} after"
+        codes, owner = secret_scan.views(text, [(0, 1), (9, 9 + size)])
+        marked = codes[owner == 1] >= secret_scan.ALPHABET
+        plain = codes[owner == 1] % secret_scan.ALPHABET
+        room = slice(secret_scan.CONTEXT, secret_scan.CONTEXT + secret_scan.ROOM)
+        assert bytes(plain[:, room][marked[:, room]]).decode() == inner
+        assert bytes(plain[0, secret_scan.CONTEXT - 7:secret_scan.CONTEXT]) == b"before "
+        assert marked[0].sum() == min(size, secret_scan.WIDTH - secret_scan.CONTEXT)
+
+
+def test_unlabelled_credentials_are_not_taught_as_harmless():
+    rng = random.Random(8)
+    token = lambda: "".join(rng.choices("ABCDEFGHJK0123456789", k=30))
+    texts = [f"{row[1]} {token() if i % 10 == 0 else 'shing'} {sentence(rng)}"
+             for i, row in enumerate(sample(1000))]
+    codes, labels, strings = zip(*(r for t in texts for r in secret_scan.examples_of(t)))
+    network = secret_scan.train_network(
+        np.array([list(c) for c in codes], np.uint8), np.array(labels, float),
+        np.array(strings) % 5 == 0)
+    found = [secret_scan.judge_candidates(network, f"the {token()} shing", []) for _ in range(50)]
+    assert sum(map(bool, found)) >= 45
 
 
 def test_odd_texts_keep_the_rules_findings(spark):
     rows = corpus() + sample(60)
     docs = clashing(spark.createDataFrame(rows, SCHEMA))
-    for network in (None, secret_scan.fit_network(secret_scan.label_by_rules(docs))):
+    for network in (None, secret_scan.fit_network(secret_scan.label_examples(docs))):
         found = secret_scan.find_secrets(docs, network)
         assert found.count() == len(rows)
         for r in found.collect():
             sure = [(f["start"], f["end"], f["kind"]) for f in r["findings"] if f["kind"] != "model"]
             assert sure == rules(r["text"] or "")
-    assert secret_scan.fit_network(secret_scan.label_by_rules(docs.limit(0))) is None
+    assert secret_scan.fit_network(secret_scan.label_examples(docs.limit(0))) is None
