@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.keys import zip5_of_text
+from carelens.functions.keys import zip5_of_int, zip5_of_text
 from carelens.operators.enrich import (CARBON_MONOXIDE, county_annual_means,
                                        distinct_readings, spread_to_zips, zip_income_means)
 from carelens.operators.joins import join_counted, join_dimension, materialize
+from carelens.operators.nearest_site import nearest_sites, site_annual_means
 from carelens.operators.provider import in_cohort
 from carelens.operators.profile import value_counts
 from carelens.operators.stats import pearson
@@ -111,6 +112,48 @@ def provider_panel_air(spark: SparkSession, data_dir: str) -> DataFrame:
 PROVIDER_PANEL_AIR_SQL = WITH_PANEL_AIR + "SELECT npi, year, zip5, co_mean FROM panel_air"
 
 
+def provider_nearest_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel enriched with the same-year CO mean of the monitor nearest to the ZIP.
+
+    Providers in counties without a monitor stay in the study: no panel row is
+    lost, and ``distance_km`` tells how far the reading was taken.  The site is
+    null where the ZIP has no place or no monitor measured that year.
+    """
+    panel = load_panel(spark, data_dir)
+    # At most 100,000 five-digit ZIPs, whatever the data volume.
+    zips = (read_table(spark, data_dir, "zip_crosswalk")
+            .select(zip5_of_int("zip").alias("zip5"), "lat", "lng").where(F.col("zip5").isNotNull()))
+    places = panel.select("zip5", "year").distinct().join(F.broadcast(zips), "zip5")
+    sites = site_annual_means(read_table(spark, data_dir, "co_daily"), CARBON_MONOXIDE)
+    nearest = nearest_sites(places, sites).withColumnRenamed("mean", "co_mean")
+    enriched = join_dimension(panel, nearest, ["zip5", "year"], "left")
+    written = write_and_read(enriched, workspace(spark, data_dir, "provider_nearest_air"), ["year"])
+    return written.select("npi", "year", "zip5", "site_latitude", "site_longitude", "distance_km",
+                          "co_mean")
+
+
+PROVIDER_NEAREST_AIR_SQL = WITH_PANEL + f""",
+sites AS (
+  SELECT CAST(year(date_local) AS INTEGER) AS year, latitude, longitude, avg(arithmetic_mean) AS co_mean
+  FROM (SELECT DISTINCT * FROM co_daily WHERE parameter_name = 'Carbon monoxide')
+  WHERE arithmetic_mean IS NOT NULL AND NOT isnan(arithmetic_mean)
+    AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+  GROUP BY 1, 2, 3),
+places AS (SELECT {zip5_of_int_sql('zip')} AS zip5, lat, lng FROM zip_crosswalk
+           WHERE lat BETWEEN -90 AND 90 AND lng BETWEEN -180 AND 180),
+pairs AS (
+  SELECT z.zip5, s.*, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(s.latitude - z.lat) / 2), 2)
+           + cos(radians(z.lat)) * cos(radians(s.latitude))
+           * pow(sin(radians(s.longitude - z.lng) / 2), 2)))) AS distance_km
+  FROM places z CROSS JOIN sites s),
+nearest AS (
+  SELECT * FROM pairs QUALIFY row_number() OVER (
+    PARTITION BY zip5, year ORDER BY distance_km, latitude, longitude) = 1)
+SELECT p.npi, p.year, p.zip5, n.latitude AS site_latitude, n.longitude AS site_longitude,
+       n.distance_km, n.co_mean
+FROM panel p LEFT JOIN nearest n ON n.zip5 = p.zip5 AND n.year = p.year"""
+
+
 def provider_panel_hap(spark: SparkSession, data_dir: str,
                        pollutant: str = DEFAULT_HAP_POLLUTANT) -> DataFrame:
     """The panel enriched with one hazardous pollutant's same-year county mean."""
