@@ -5,7 +5,8 @@ every training text.  The model is a set of sorted arrays in the shared working
 folder: word hashes with their counts, and per length the runs, each keyed by
 the rank of its words but the last and the id of the last.  Workers memory-map
 these files and look whole batches up at once, so a worker's own memory does
-not grow with the corpus.
+not grow with the corpus.  Counts take one byte each, as nearly all are small;
+larger ones are listed beside them.
 
 A text's tokens are its words (runs of bytes other than ASCII white space, A-Z
 lower-cased) and one end mark, which is also the context of the first word.
@@ -43,6 +44,8 @@ ORDER = 3
 
 SHARD = "shard int, keys binary, counts binary"
 
+_LARGE = np.dtype([("place", "<i8"), ("count", "<i8")])
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
@@ -64,6 +67,50 @@ class KneserNeyModel:
         return self.starts[0][-1]
 
 
+def save_counts(path: str, counts: np.ndarray) -> None:
+    """Write counts as bytes; those of 255 and more go to a list of their own."""
+    save_array(path, np.minimum(counts, 255).astype(np.uint8))
+    at = np.flatnonzero(counts >= 255)
+    large = np.empty(len(at), _LARGE)
+    large["place"], large["count"] = at, counts[at]
+    save_array(f"{path}-large", large)
+
+
+class Counts:
+    """Mapped counts written by ``save_counts``, read by place."""
+
+    def __init__(self, path: str) -> None:
+        self.small, self.large = map_array(path, np.uint8), map_array(f"{path}-large", _LARGE)
+
+    def __getitem__(self, at: np.ndarray) -> np.ndarray:
+        out = self.small[at].astype(np.int64)
+        large = out == 255
+        if large.any():
+            out[large] = self.large["count"][np.searchsorted(self.large["place"], at[large])]
+        return out
+
+    def all(self) -> np.ndarray:
+        """Every count in order."""
+        out = self.small.astype(np.int64)
+        out[self.large["place"]] = self.large["count"]
+        return out
+
+
+def pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, then all second ones and so on.
+
+    The high bytes of small numbers are then long runs of zeros, which the
+    shuffle's compression removes.
+    """
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+
+
+def unpack_numbers(packed: bytes, kind: type) -> np.ndarray:
+    """The numbers given to ``pack_numbers``."""
+    rows = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(rows.T).view(kind).ravel()
+
+
 def tokens(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Token hashes with an end mark after each row's words, and each row's first token."""
     words, offsets = word_hashes(data, starts)
@@ -77,14 +124,15 @@ def _range_starts(parts: int) -> np.ndarray:
 
 
 def _dealt(keys: np.ndarray, counts: np.ndarray, firsts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sorted keys with counts as one row per range that has any."""
+    """Sorted keys, as differences, with counts: one row per range that has any."""
     cuts = np.append(np.searchsorted(keys, firsts), len(keys)).tolist()
-    rows = [(k, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
-            for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-    for shard, key, count in rows:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([shard], "int32"), pa.array([key], "binary"), pa.array([count], "binary")],
-            ["shard", "keys", "counts"])
+    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if b > a:
+            steps = np.diff(keys[a:b], prepend=np.uint64(0))
+            packed = [pack_numbers(steps), pack_numbers(counts[a:b].astype(np.uint32))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([shard], "int32"), *(pa.array([v], "binary") for v in packed)],
+                ["shard", "keys", "counts"])
 
 
 def _counter(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
@@ -106,8 +154,8 @@ def _counter(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
 
 def _gathered(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
     """A shard's number and its keys with counts summed over the tasks."""
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
-    counts = [np.frombuffer(n.as_py(), np.uint32).astype(np.int64) for n in table["counts"]]
+    keys = [np.cumsum(unpack_numbers(k.as_py(), np.uint64)) for k in table["keys"]]
+    counts = [unpack_numbers(n.as_py(), np.uint32).astype(np.int64) for n in table["counts"]]
     return table["shard"][0].as_py(), *sum_by_key(keys, counts)
 
 
@@ -151,12 +199,12 @@ class _Runs:
             self.firsts = self.contexts[:-1].astype(np.uint64) << self.bits
         else:
             self.firsts = _range_starts(self.parts)
-        self.keys = self.open("keys", np.uint64)
+        self.keys = {k: map_array(f"{folder}/keys-{self.length}-{k}", np.uint64)
+                     for k in np.flatnonzero(np.diff(self.starts)).tolist()}
 
-    def open(self, name: str, kind: type) -> dict[int, np.ndarray]:
-        """One array per file that holds any run."""
-        return {k: map_array(f"{self.folder}/{name}-{self.length}-{k}", kind)
-                for k in np.flatnonzero(np.diff(self.starts)).tolist()}
+    def counts(self, name: str) -> dict[int, Counts]:
+        """The counts called ``name``, one set per file that holds any run."""
+        return {k: Counts(f"{self.folder}/{name}-{self.length}-{k}") for k in self.keys}
 
     def slices(self, keys: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The files that sorted keys or ranks fall into, with the range of each."""
@@ -172,10 +220,10 @@ class _Runs:
             ranks[a:b] = np.where(hit, at + self.starts[k], -1)
         return ranks[back]
 
-    def values(self, arrays: dict[int, np.ndarray], ranks: np.ndarray) -> np.ndarray:
+    def values(self, arrays: dict[int, np.ndarray | Counts], ranks: np.ndarray) -> np.ndarray:
         """What arrays in order of rank hold for some ranks; 0 for -1."""
         unique, back = np.unique(ranks, return_inverse=True)
-        out = np.zeros(len(unique), next(iter(arrays.values())).dtype if arrays else np.int64)
+        out = np.zeros(len(unique), np.uint64 if arrays is self.keys else np.int64)
         for k, a, b in self.slices(unique, self.starts[:-1]):
             out[a:b] = arrays[k][unique[a:b] - self.starts[k]]
         return out[back]
@@ -229,9 +277,9 @@ def _run_keys(folder: str, starts: tuple[tuple[int, ...], ...]):
     return keys_of
 
 
-def _count_type(length: int) -> type:
-    """What holds the counts of runs of one length: only single words are ever so common."""
-    return np.int64 if length == 1 else np.uint32
+def _settled(length: int) -> str:
+    """What the counts that the model uses are called; single words also keep their own."""
+    return "settled" if length == 1 else "counts"
 
 
 def _count_runs(docs: DataFrame, folder: str, length: int, parts: int, keys_of, firsts,
@@ -240,8 +288,7 @@ def _count_runs(docs: DataFrame, folder: str, length: int, parts: int, keys_of,
     def save(table: pa.Table) -> pa.Table:
         shard, keys, counts = _gathered(table)
         save_array(f"{folder}/keys-{length}-{shard}", keys)
-        save_array(f"{folder}/counts-{length}-{shard}",
-                   counts.astype(_count_type(length)))
+        save_counts(f"{folder}/counts-{length}-{shard}", counts)
         return pa.table({"shard": pa.array([shard], "int32"), "runs": [len(keys)],
                          "total": [int(counts.sum())]})
 
@@ -254,10 +301,11 @@ def _count_runs(docs: DataFrame, folder: str, length: int, parts: int, keys_of,
 
 
 def _count_words_before(spark: SparkSession, folder: str, starts: tuple[tuple[int, ...], ...],
-                        ) -> set[int]:
-    """For all runs one word shorter than the longest of ``starts``, the different words before.
+                        ) -> None:
+    """Settle the counts of runs one word shorter than the longest of ``starts``.
 
-    Returns the files that have any.
+    They become the number of different words before.  Nothing stands before a
+    run that begins a text; it keeps its own count.  Doing it twice changes nothing.
     """
     parts, length = len(starts[0]) - 1, len(starts) - 1
 
@@ -268,50 +316,44 @@ def _count_words_before(spark: SparkSession, folder: str, starts: tuple[tuple[in
             yield from _dealt(ranks.astype(np.uint64), n, runs.shorter.starts[:-1].astype(np.uint64))
 
     def save(table: pa.Table) -> pa.Table:
-        shard, ranks, counts = _gathered(table)
-        spread = np.zeros(starts[-2][shard + 1] - starts[-2][shard], np.uint32)
-        spread[ranks.astype(np.int64) - starts[-2][shard]] = counts
-        save_array(f"{folder}/before-{length}-{shard}", spread)
+        shard, ranks, before = _gathered(table)
+        counts = Counts(f"{folder}/counts-{length}-{shard}").all()
+        counts[ranks.astype(np.int64) - starts[-2][shard]] = before
+        save_counts(f"{folder}/{_settled(length)}-{length}-{shard}", counts)
         return pa.table({"shard": pa.array([shard], "int32")})
 
-    return {r["shard"] for r in spark.range(0, parts, 1, parts).mapInArrow(list_shorter, SHARD)
-            .groupBy("shard").applyInArrow(save, "shard int").collect()}
+    (spark.range(0, parts, 1, parts).mapInArrow(list_shorter, SHARD)
+     .groupBy("shard").applyInArrow(save, "shard int").collect())
 
 
 def _sum_contexts(spark: SparkSession, folder: str, starts: tuple[tuple[int, ...], ...],
-                  preceded: set[int] | None) -> tuple[list[int], list[int], int]:
-    """Settle the counts of all runs of one length and add them up by context.
+                  ) -> tuple[list[int], list[int], int]:
+    """Add up the settled counts of all runs of one length by context.
 
-    ``preceded`` names the files with counts of words before; the longest runs have none.
     Returns how many runs have each count from one to four, how many have one,
     two, and three or more, and the sum of all counts.
     """
     length = len(starts)
 
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = _runs(folder, starts)
         for k in (k for batch in batches for k in batch["id"].to_pylist() if k in runs.keys):
-            counts = map_array(f"{folder}/counts-{length}-{k}", _count_type(length))
-            if k in (preceded or ()):
-                # Nothing stands before a run that begins a text; it keeps its own count.
-                before = map_array(f"{folder}/before-{length}-{k}", np.uint32)
-                counts = np.where(before > 0, before, counts)
-            if preceded is not None:
-                save_array(f"{folder}/settled-{length}-{k}", counts.astype(np.uint32))
+            counts = Counts(f"{folder}/{_settled(length)}-{length}-{k}").all()
             kinds = [counts == 1, counts == 2, counts >= 3]
             if length > 1:
                 begin, end = runs.contexts[k:k + 2].tolist()
                 context = (runs.keys[k] >> runs.bits).astype(np.int64) - begin
-                sums = [np.bincount(context, kind, end - begin) for kind in (counts, *kinds)]
-                save_array(f"{folder}/contexts-{length}-{k}",
-                           np.stack(sums, axis=1).astype(np.float32))
+                sums = np.empty((end - begin, 4), np.int64)
+                for i, kind in enumerate((counts, *kinds)):
+                    sums[:, i] = np.bincount(context, kind, end - begin)
+                save_counts(f"{folder}/contexts-{length}-{k}", sums.ravel())
             yield pa.RecordBatch.from_pydict({
                 "stats": [_count_of_counts(counts)], "kinds": [[int(x.sum()) for x in kinds]],
                 "total": [int(counts.sum())]})
 
     parts = len(starts[0]) - 1
     rows = spark.range(0, parts, 1, parts).mapInArrow(
-        settle, "stats array<long>, kinds array<long>, total long").collect()
+        add_up, "stats array<long>, kinds array<long>, total long").collect()
     if not rows:
         return [0] * 4, [0] * 3, 0
     add = lambda name: np.array([r[name] for r in rows]).sum(axis=0).tolist()
@@ -343,9 +385,9 @@ def fit_model(docs: DataFrame, order: int = ORDER) -> KneserNeyModel:
         starts = (*starts, found)
     by_length = []
     for length in range(1, order + 1):
-        preceded = _count_words_before(spark, folder, starts[:length + 1]) if length < order \
-            else None
-        by_length.append(_sum_contexts(spark, folder, starts[:length], preceded))
+        if length < order:
+            _count_words_before(spark, folder, starts[:length + 1])
+        by_length.append(_sum_contexts(spark, folder, starts[:length]))
     cuts = tuple(discounts(*stats) for stats, _, _ in by_length)
     _, kinds, pairs = by_length[0]
     return KneserNeyModel(folder, starts, total, pairs, cuts,
@@ -359,17 +401,15 @@ class _Scorer:
         self.model = model
         self.runs = [_runs(model.folder, model.starts[:n + 1]) for n in range(len(model.starts))]
         self.words = self.runs[0]
-        self.word_counts = self.words.open("counts", np.int64)
-        self.settled = [*(r.open("settled", np.uint32) for r in self.runs[:-1]),
-                        self.runs[-1].open("counts", np.uint32)] if model.train_tokens else [{}]
-        self.contexts = [{k: v.reshape(-1, 4) for k, v in r.open("contexts", np.float32).items()}
-                         for r in self.runs[1:]]
+        self.word_counts = self.words.counts("counts")
+        self.settled = [r.counts(_settled(r.length)) for r in self.runs]
+        self.contexts = [r.counts("contexts") for r in self.runs[1:]]
         self.end_id = int(self.words.find(np.array([END]))[0])
 
     def _word_chances(self, ids: np.ndarray) -> np.ndarray:
         """Probability of each id without a context."""
         model = self.model
-        seen = self.words.values(self.settled[0], ids).astype(np.int64)
+        seen = self.words.values(self.settled[0], ids)
         left = np.maximum(seen - _discount(seen, model.discounts[0]), 0)
         return left / max(model.pairs, 1) + model.word_backoff / (model.vocabulary + 1)
 
@@ -386,9 +426,9 @@ class _Scorer:
         for k, a, b in runs.slices(keys, runs.firsts):
             at, hit = _find(runs.keys[k], keys[a:b])
             rank[a:b] = np.where(hit, at + runs.starts[k], -1)
-            count = np.where(hit, self.settled[n][k][at], 0).astype(np.int64)
+            count = np.where(hit, self.settled[n][k][at], 0)
             place = (keys[a:b] >> runs.bits).astype(np.int64) - runs.contexts[k]
-            about = self.contexts[n - 1][k][place].astype(np.float64)
+            about = self.contexts[n - 1][k][4 * place[:, None] + np.arange(4)]
             followed = about[:, 0] > 0
             left[a:b] = np.maximum(count - _discount(count, by_count), 0)
             free[a:b] = np.where(followed, about[:, 1:] @ np.array(by_count), 1)

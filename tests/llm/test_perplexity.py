@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from carelens.llm import perplexity
@@ -89,3 +90,16 @@ def test_without_training_text(spark):
     assert perplexity.score_texts(docs.limit(0), perplexity.fit_model(docs)).count() == 0
     model = perplexity.fit_model(docs.filter("text is null"))
     assert perplexity.score_texts(docs, model).filter("score < 0").count() == 2
+
+
+def test_counts_of_any_size(spark, tmp_path):
+    counts = np.array([0, 1, 254, 255, 256, 1 << 40, 3])
+    perplexity.save_counts(f"{tmp_path}/counts", counts)
+    found = perplexity.Counts(f"{tmp_path}/counts")
+    assert found.all().tolist() == counts.tolist()
+    assert found[np.array([[5, 0], [3, 2]])].tolist() == [[1 << 40, 0], [255, 254]]
+    texts = [f"{'a b ' * 300}w{i} c" for i in range(300)]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts)], SCHEMA)
+    want, *_ = brute_force(texts, texts, 3)
+    scores = perplexity.score_texts(docs, perplexity.fit_model(docs)).orderBy("doc_id").collect()
+    assert [r["score"] for r in scores] == pytest.approx([w[-1] for w in want], rel=1e-9)
