@@ -17,7 +17,7 @@ from pyspark.ml.classification import (LogisticRegression, MultilayerPerceptronC
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.operators import profile as prof
@@ -38,6 +38,9 @@ SPLIT_SEED = 1234
 TRAIN_WEIGHT = 0.8
 FOREST_SIZES = [(1, 1), (4, 5), (10, 10)]
 METRIC_SCHEMA = "model string, metric string, value double"
+# A fit keeps about 2 KB of each encoded row, twenty times what the row takes in
+# the panel's files, so partitions are sized by rows and not by file size.
+ROWS_PER_PARTITION = 50_000
 
 
 @dataclass
@@ -62,6 +65,29 @@ class Prepared:
         self.test.unpersist()
 
 
+def in_even_partitions(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, of about ``rows`` rows, in equal partitions of at most ``ROWS_PER_PARTITION``.
+
+    Every pass of a fit waits for its largest partition, so their number is a
+    multiple of the tasks that run at once.  Rows are dealt and sorted by key:
+    seeded fits draw by partition and position, and so repeat.  A table that
+    fits into one partition stays as it is.
+    """
+    if rows <= ROWS_PER_PARTITION:
+        return df
+    at_once = df.sparkSession.sparkContext.defaultParallelism
+    waves = -(-rows // (ROWS_PER_PARTITION * at_once))
+    return df.repartition(waves * at_once, "npi", "year").sortWithinPartitions("npi", "year")
+
+
+def encoded_sides(encoder: PipelineModel, train: DataFrame, test: DataFrame, label: Column,
+                  train_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows with features and label, persisted for the passes of a fit."""
+    return tuple(in_even_partitions(encoder.transform(side).select("npi", "year", "features", label),
+                                    train_rows).persist(StorageLevel.MEMORY_AND_DISK)
+                 for side in (train, test))
+
+
 def prepare_rows(panel: DataFrame, extra_numeric: tuple[str, ...] = (),
                  exclude_numeric: tuple[str, ...] = (),
                  sparse: set[str] | None = None) -> Prepared:
@@ -82,12 +108,10 @@ def prepare_rows(panel: DataFrame, extra_numeric: tuple[str, ...] = (),
         F.col("entity_code").isNotNull() & F.col("provider_type").isNotNull())
     train_raw = rows.where(F.col("split") == "train")
     test_raw = rows.where(F.col("split") == "test")
-    _, cuts = exact_cuts(train_raw, SCORE, TERTILES)
+    train_rows, cuts = exact_cuts(train_raw, SCORE, TERTILES)
     label = tier_of(SCORE, cuts).cast("double").alias("label")
     encoder, slots = fit_encoder(train_raw, CATEGORICAL, numeric)
-    keep = ["npi", "year", "features", label]
-    train = encoder.transform(train_raw).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    test = encoder.transform(test_raw).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = encoded_sides(encoder, train_raw, test_raw, label, train_rows)
     return Prepared(train, test, encoder, slots, numeric, cuts)
 
 
@@ -272,12 +296,10 @@ def predict_next_year_tier(spark: SparkSession, data_dir: str, test_year: int =
         F.col("entity_code").isNotNull() & F.col("provider_type").isNotNull())
     train_raw = rows.where(F.col("year") < test_year)
     test_raw = rows.where(F.col("year") == test_year)
-    _, cuts = exact_cuts(train_raw, "next_score", TERTILES)
+    train_rows, cuts = exact_cuts(train_raw, "next_score", TERTILES)
     label = tier_of("next_score", cuts).cast("double").alias("label")
     encoder, slots = fit_encoder(train_raw, CATEGORICAL, numeric)
-    keep = ["npi", "year", "features", label]
-    train = encoder.transform(train_raw).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    test = encoder.transform(test_raw).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    train, test = encoded_sides(encoder, train_raw, test_raw, label, train_rows)
     prepared = Prepared(train, test, encoder, slots, numeric, cuts)
     try:
         model = _forest(prepared, 4, 5)

@@ -74,3 +74,26 @@ def test_outlier_thresholds_are_exact(spark, small):
         assert flagged <= len(d) // 100
         if len(d) == 1:
             assert flagged == 0
+
+
+def test_training_partitions_are_bounded_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(risk_jobs, "ROWS_PER_PARTITION", 500, raising=False)
+    panel = spark.range(10_000).select(
+        "id", F.col("id").alias("npi"), F.lit(2014).alias("year"),
+        F.concat(F.lit("e"), F.col("id") % 2).alias("entity_code"),
+        F.concat(F.lit("t"), F.col("id") % 3).alias("provider_type"),
+        (F.col("id") % 97 / 50).alias("avg_hcc_risk_score"),
+        (F.col("id") % 89).cast("double").alias("services_count")).drop("id")
+
+    def partitions(shape):
+        prepared = risk_jobs.prepare_rows(shape, sparse=set())
+        try:
+            return prepared.train.select("npi").rdd.glom().map(lambda p: [r.npi for r in p]).collect()
+        finally:
+            prepared.release()
+
+    dealt = partitions(panel.coalesce(1))
+    assert 7_500 < sum(map(len, dealt)) < 8_500
+    assert max(map(len, dealt)) < 650  # 500 on average at most, dealt by hash
+    # seeded fits draw by partition and position: the files' layout must not matter
+    assert dealt == partitions(panel.orderBy(F.desc("npi")))
