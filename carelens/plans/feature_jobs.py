@@ -14,7 +14,7 @@ from carelens.plans.profile_jobs import panel_for_passes
 from carelens.plans.panel_store import load_panel
 from carelens.plans.sqlparts import WITH_PANEL
 from carelens.session import workspace
-from carelens.store import gathered, write_and_read
+from carelens.store import widen_and_read
 
 
 def encode_provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,8 @@ def encode_provider_features(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder, slots = fit_encoder(rows, CATEGORICAL, numeric)
     save_model(spark, encoder, model_base(spark, data_dir, "panel_encoder"),
                {"slots": slots, "numeric": numeric})
-    # Rows are gathered by year before each becomes dozens of slots.
-    flat = flatten_slots(encoder.transform(gathered(rows, ["year"])), slots)
-    return write_and_read(flat, workspace(spark, data_dir, "provider_features"), ["year"],
-                          ["npi", "year", "slot", "feature", "value"], is_gathered=True)
+    return widen_and_read(rows, lambda part: flatten_slots(encoder.transform(part), slots),
+                          workspace(spark, data_dir, "provider_features"))
 
 
 def keyed_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1,

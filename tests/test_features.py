@@ -1,7 +1,13 @@
+import os
+
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from carelens.operators.features import LeakError, check_no_leak, encoder_pipeline, fit_encoder
+from carelens.plans import feature_jobs, panel_store
+from carelens.store import widen_and_read
 
 
 def test_index_order_and_dropped_last(spark):
@@ -28,3 +34,28 @@ def test_leak_guard():
         check_no_leak(["services_count", "avg_hcc_risk_score"])
     with pytest.raises(LeakError):
         encoder_pipeline(["entity_code"], ["tier"])
+
+
+def test_feature_rows_are_not_sorted_by_year(spark, data_root, monkeypatch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    panel = panel_store.load_panel(spark, data_dir)
+
+    def sorts(*_):
+        raise AssertionError("a partitioned write sorts every feature row")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", sorts)
+    flat = feature_jobs.encode_provider_features(spark, data_dir)
+    slots = flat.select("slot").distinct().count()
+    kept = panel.where("entity_code IS NOT NULL AND provider_type IS NOT NULL")
+    got = flat.groupBy("year").count().collect()
+    assert {r[0]: r[1] for r in got} == {y: n * slots for y, n in kept.groupBy("year").count().collect()}
+
+
+@pytest.mark.parametrize("years", [[2012, 2013, None], []])
+def test_widened_rows_are_partitioned_by_year(spark, tmp_path, years):
+    rows = spark.createDataFrame([(i, y) for i, y in enumerate(years)], "npi long, year int")
+    widen = lambda df: df.select("npi", "year", F.explode(F.sequence(F.lit(0), F.lit(2))).alias("slot"))
+    table = widen_and_read(rows, widen, str(tmp_path / "out"))
+    want = {(i, y, s) for i, y in enumerate(years) for s in range(3)}
+    assert table.columns == ["npi", "year", "slot"]
+    assert table.count() == len(want) and set(map(tuple, table.collect())) == want
