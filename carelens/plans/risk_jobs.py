@@ -253,7 +253,8 @@ def compare_air_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     from carelens.plans.air_jobs import load_panel_air
     panel = panel_for_passes(spark, data_dir)
     sparse = set(prof.sparse_column_names(panel))
-    panel_air = load_panel_air(spark, data_dir, panel).checkpoint(eager=True)
+    panel_air = in_even_partitions(load_panel_air(spark, data_dir, panel),
+                                   panel.count()).checkpoint(eager=True)
     without = prepare_rows(panel_air, exclude_numeric=("co_mean",), sparse=sparse)
     try:
         m0 = _forest(without, 4, 5)

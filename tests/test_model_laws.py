@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators import kmeans as km
 from carelens.plans import risk_jobs, segment_jobs
+from carelens.plans.panel_store import load_panel
 
 
 @pytest.fixture(scope="module")
@@ -97,3 +98,23 @@ def test_training_partitions_are_bounded_by_rows(spark, monkeypatch):
     assert max(map(len, dealt)) < 650  # 500 on average at most, dealt by hash
     # seeded fits draw by partition and position: the files' layout must not matter
     assert dealt == partitions(panel.orderBy(F.desc("npi")))
+
+
+def test_enriched_panel_is_kept_in_partitions_bounded_by_rows(spark, small, monkeypatch):
+    monkeypatch.setattr(risk_jobs, "ROWS_PER_PARTITION", 20, raising=False)
+    panel = load_panel(spark, small)
+    frame, kept = type(panel), []
+    checkpoint = frame.checkpoint
+
+    def noted(df, eager=True):
+        out = checkpoint(df, eager)
+        if {"npi", "co_mean"} <= set(out.columns):
+            kept.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(frame, "checkpoint", noted)
+    values = {(r.model, r.metric): r.value
+              for r in risk_jobs.compare_air_enrichment(spark, small).collect()}
+    assert len(kept) == 1 and kept[0] >= panel.count() / 20
+    for metric in ("train_rows", "test_rows"):
+        assert values["with_co", metric] == values["without_co", metric] > 0
