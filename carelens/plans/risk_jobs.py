@@ -311,15 +311,23 @@ def predict_next_year_tier(spark: SparkSession, data_dir: str, test_year: int =
 
 
 def risk_classifier_neural(spark: SparkSession, data_dir: str, hidden: int = 16) -> DataFrame:
-    """A one-hidden-layer perceptron for the risk tier, features scaled to unit deviation."""
+    """A one-hidden-layer perceptron for the risk tier, features scaled to unit deviation.
+
+    The fit keeps its own copy of the rows for its hundreds of short passes.
+    The scaled rows are checkpointed first, so that no task of a pass carries
+    the plan that made them, and the encoded ones leave the memory to that copy.
+    """
     prepared = prepare_rows(panel_for_passes(spark, data_dir))
     try:
         scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=False,
                                 withStd=True).fit(prepared.train)
+        scaled = scaler.transform(prepared.train).select("scaled", "label").checkpoint(eager=True)
+        prepared.counts()
+        prepared.train.unpersist()
         width = len(prepared.slots)
         mlp = MultilayerPerceptronClassifier(layers=[width, hidden, 3], seed=SEED, maxIter=200,
                                              featuresCol="scaled")
-        model = mlp.fit(scaler.transform(prepared.train))
+        model = mlp.fit(scaled)
         save_model(spark, PipelineModel(stages=list(prepared.encoder.stages) + [scaler, model]),
                    model_base(spark, data_dir, "risk_neural"), _info(prepared))
         predictions = model.transform(scaler.transform(prepared.test))

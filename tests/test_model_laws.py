@@ -118,3 +118,35 @@ def test_enriched_panel_is_kept_in_partitions_bounded_by_rows(spark, small, monk
     assert len(kept) == 1 and kept[0] >= panel.count() / 20
     for metric in ("train_rows", "test_rows"):
         assert values["with_co", metric] == values["without_co", metric] > 0
+
+
+def test_network_passes_carry_no_plan_and_share_no_memory(spark, monkeypatch):
+    panel = spark.range(400).select(
+        F.col("id").alias("npi"), F.lit(2014).alias("year"),
+        F.concat(F.lit("e"), F.col("id") % 2).alias("entity_code"),
+        F.concat(F.lit("t"), F.col("id") % 3).alias("provider_type"),
+        (F.col("id") % 97 / 50).alias("avg_hcc_risk_score"),
+        (F.col("id") % 89).cast("double").alias("services_count"))
+    prepare_rows, kept, seen = risk_jobs.prepare_rows, [], []
+
+    def prepare(*args):
+        kept.append(prepare_rows(*args))
+        return kept[0]
+
+    class Reached(Exception):
+        pass
+
+    def fit(self, rows):
+        seen.append((rows._jdf.queryExecution().optimizedPlan().toString(),
+                     kept[0].train.storageLevel.useMemory, rows.count()))
+        raise Reached
+
+    monkeypatch.setattr(risk_jobs, "panel_for_passes", lambda *args: panel)
+    monkeypatch.setattr(risk_jobs, "prepare_rows", prepare)
+    monkeypatch.setattr(risk_jobs.MultilayerPerceptronClassifier, "fit", fit)
+    with pytest.raises(Reached):
+        risk_jobs.risk_classifier_neural(spark, "unused")
+    [(plan, encoded_in_memory, rows)] = seen
+    assert "InMemoryRelation" not in plan and "LogicalRDD" in plan
+    assert not encoded_in_memory
+    assert rows == kept[0].counts()[0] > 250
